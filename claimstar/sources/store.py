@@ -168,8 +168,14 @@ class Warehouse:
             fields.append(StructField("service_year", IntegerType(), True))
         return StructType(fields)
 
-    def stored_rows(self, table: str, years: Iterable[int] | None = None) -> DataFrame:
-        """Visible rows with the storage columns ``batch`` (and ``service_year``)."""
+    def stored_rows(
+        self, table: str, years: Iterable[int] | None = None, min_year: int | None = None
+    ) -> DataFrame:
+        """Visible rows with the storage columns ``batch`` (and ``service_year``).
+
+        ``years`` / ``min_year`` select service-year partitions of the fact tables,
+        so a year filter skips whole directories instead of scanning them.
+        """
         schema = self._stored_schema(table)
         batches = self.visible_batches(table)
         if not batches:
@@ -180,14 +186,17 @@ class Warehouse:
             .option("basePath", tdir)
             .parquet(*[f"{tdir}/batch={b}" for b in batches])
         )
-        if years is not None and table in PARTITIONED_BY_SERVICE_YEAR:
-            df = df.where(F.col("service_year").isin([int(y) for y in years]))
+        if table in PARTITIONED_BY_SERVICE_YEAR:
+            if years is not None:
+                df = df.where(F.col("service_year").isin([int(y) for y in years]))
+            if min_year is not None:
+                df = df.where(F.col("service_year") >= int(min_year))
         return df
 
-    def table(self, table: str, years: Iterable[int] | None = None) -> DataFrame:
+    def table(self, table: str, years: Iterable[int] | None = None, min_year: int | None = None) -> DataFrame:
         """Published contents of a warehouse table (optionally only some service years)."""
         cols = WAREHOUSE_SCHEMAS[table].fieldNames()
-        return self.stored_rows(table, years).select(*cols)
+        return self.stored_rows(table, years, min_year).select(*cols)
 
     # -- writes ----------------------------------------------------------------------
 
