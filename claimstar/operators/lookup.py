@@ -78,7 +78,7 @@ def lookup_or_unknown(
 
 def new_rows_only(stage: DataFrame, loaded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``stage`` whose ``keys`` are not already in ``loaded``."""
-    return stage.join(loaded.select(*keys), list(keys), "left_anti")
+    return stage.join(loaded.select(*keys), list(keys), "left_anti").select(*stage.columns)
 
 
 def route_rejects(stage: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
