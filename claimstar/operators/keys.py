@@ -9,7 +9,9 @@ done per range partition: rows are range-partitioned and sorted on the order
 columns, each partition's size is counted, and a row's key is the running size
 of the partitions before it plus its position inside its own partition. The
 range-partitioned rows are checkpointed first so both passes see exactly the
-same partitions, also after a lost executor.
+same partitions, also after a lost executor; a caller whose input is already
+materialized can skip that, as the partitioner then sees identical input in
+both passes.
 """
 
 from __future__ import annotations

@@ -92,7 +92,8 @@ def dlq_rows(staged: DataFrame, detail: str, stage_columns: list[str], start_aft
         *[c for c in ("claim_line_number",) if c in staged.columns],
     )
     order = ["claim_id"] + (["claim_line_number"] if "claim_line_number" in bad.columns else [])
-    keyed = assign_keys(bad, "dlq_id", order, start_after)
+    # ``staged`` is materialized, so the numbering needs no checkpoint of its own.
+    keyed = assign_keys(bad, "dlq_id", order, start_after, checkpoint=False)
     return keyed.select(*DLQ_CLAIM_LOAD.fieldNames())
 
 
@@ -121,7 +122,7 @@ def load_fact_claim(
     staged = staged.select(*HEADER_STAGE_COLUMNS).checkpoint(eager=True)
 
     good = staged.where(F.col("error_type").isNull()).drop("error_type")
-    facts = assign_keys(good, "claim_key", ["claim_id"], max_key(fact, "claim_key"))
+    facts = assign_keys(good, "claim_key", ["claim_id"], max_key(fact, "claim_key"), checkpoint=False)
     facts = facts.withColumn("etl_loaded_at", F.lit(load_ts).cast("timestamp_ntz")).select(
         *[F.col(f.name).cast(f.dataType) for f in FACT_CLAIM.fields]
     )
@@ -214,7 +215,9 @@ def load_fact_claim_line(
     staged = staged.drop("procedure_code", "diagnosis_code").checkpoint(eager=True)
 
     good = staged.where(F.col("error_type").isNull()).drop("error_type")
-    facts = assign_keys(good, "claim_line_key", ["claim_id", "claim_line_number"], max_key(fact_line, "claim_line_key"))
+    facts = assign_keys(
+        good, "claim_line_key", ["claim_id", "claim_line_number"], max_key(fact_line, "claim_line_key"), checkpoint=False
+    )
     facts = facts.withColumn("etl_loaded_at", F.lit(load_ts).cast("timestamp_ntz")).select(
         *[F.col(f.name).cast(f.dataType) for f in FACT_CLAIM_LINE.fields]
     )
@@ -227,7 +230,9 @@ def load_fact_claim_line(
         F.lit(load_ts).cast("timestamp_ntz").alias("created_at"),
         F.col("_ln").alias("claim_line_number"),
     )
-    rejects = assign_keys(bad, "dlq_id", ["claim_id", "claim_line_number"], max_key(dlq, "dlq_id")).select(
+    rejects = assign_keys(
+        bad, "dlq_id", ["claim_id", "claim_line_number"], max_key(dlq, "dlq_id"), checkpoint=False
+    ).select(
         *DLQ_CLAIM_LOAD.fieldNames()
     )
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -34,6 +35,10 @@ STEPS = (
     "fact_claim_line",
 )
 
+# Steps of one wave only read tables that earlier waves publish, so a wave's
+# steps run as concurrent Spark jobs; waves run in order.
+WAVES = (STEPS[:6], ("fact_claim",), ("fact_claim_line",))
+
 AUDIT_SCHEMA = StructType(
     [
         StructField("step", StringType(), False),
@@ -147,14 +152,22 @@ def load_warehouse(
     if not wh.commits():
         init_warehouse(spark, wh)
     load_id = load_id_for(as_of, load_ts)
-    audit = []
-    for step in STEPS:
-        done = wh.step_commits(load_id, step)
-        if done:
-            written, rejected = int(done[0]["rows_written"]), int(done[0]["rows_rejected"])
-        else:
-            written, rejected = _run_step(wh, src, step, load_id, as_of, load_ts, calendar)
-        audit.append((step, written, rejected))
+    counts: dict[str, tuple[int, int]] = {}
+    for wave in WAVES:
+        pending = []
+        for step in wave:
+            done = wh.step_commits(load_id, step)
+            if done:
+                counts[step] = (int(done[0]["rows_written"]), int(done[0]["rows_rejected"]))
+            else:
+                pending.append(step)
+        with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+            futures = {
+                step: pool.submit(_run_step, wh, src, step, load_id, as_of, load_ts, calendar) for step in pending
+            }
+            for step, future in futures.items():
+                counts[step] = future.result()
+    audit = [(step, *counts[step]) for step in STEPS]
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 

@@ -27,6 +27,8 @@ import hashlib
 import os
 import re
 import tempfile
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Iterable
 
@@ -119,6 +121,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: list[Row] | None = None
+        self._log_files: int | None = None
+        # Steps may publish from several threads; the log append and sequence are serialized.
+        self._lock = threading.RLock()
 
     # -- commit log ------------------------------------------------------------------
 
@@ -126,14 +131,30 @@ class Warehouse:
     def log_path(self) -> str:
         return f"{self.root}/commit_log"
 
+    def _count_log_files(self) -> int | None:
+        """Number of committed log files, via the Hadoop file system of the log path."""
+        try:
+            jvm = self.spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(self.log_path)
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            if not fs.exists(path):
+                return 0
+            return sum(1 for st in fs.listStatus(path) if st.getPath().getName().endswith(".parquet"))
+        except Exception:
+            return None
+
     def commits(self) -> list[Row]:
-        if self._commits is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.log_path).collect()
-            except AnalysisException:
-                rows = []
-            self._commits = sorted(rows, key=lambda r: r["seq"])
-        return self._commits
+        """The commit log, re-read whenever another writer has appended to it."""
+        with self._lock:
+            files = self._count_log_files()
+            if self._commits is None or files is None or files != self._log_files:
+                try:
+                    rows = self.spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.log_path).collect()
+                except AnalysisException:
+                    rows = []
+                self._commits = sorted(rows, key=lambda r: r["seq"])
+                self._log_files = files
+            return self._commits
 
     def step_commits(self, load_id: str, step: str) -> list[Row]:
         return [r for r in self.commits() if r["load_id"] == load_id and r["step"] == step]
@@ -228,20 +249,24 @@ class Warehouse:
         for w in writes:
             if w.table not in WAREHOUSE_SCHEMAS:
                 raise KeyError(f"unknown warehouse table {w.table}")
-            self._write_batch(w, batch)
-        seq = max((r["seq"] for r in self.commits()), default=0) + 1
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [
-            (seq, load_id, step, w.table, batch, w.mode, int(rows_written), int(rows_rejected), watermark, now)
-            for w in writes
-        ] or [(seq, load_id, step, None, None, None, int(rows_written), int(rows_rejected), watermark, now)]
-        (
-            self.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self.log_path)
-        )
-        self._commits = None
+        # The table writes are independent Spark jobs; run them side by side.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(writes), 8))) as pool:
+            for f in [pool.submit(self._write_batch, w, batch) for w in writes]:
+                f.result()
+        with self._lock:
+            seq = max((r["seq"] for r in self.commits()), default=0) + 1
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            rows = [
+                (seq, load_id, step, w.table, batch, w.mode, int(rows_written), int(rows_rejected), watermark, now)
+                for w in writes
+            ] or [(seq, load_id, step, None, None, None, int(rows_written), int(rows_rejected), watermark, now)]
+            (
+                self.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA)
+                .coalesce(1)
+                .write.mode("append")
+                .parquet(self.log_path)
+            )
+            self._commits = None
 
     def init_tables(self, tables: dict[str, DataFrame], load_id: str = "init") -> None:
         """Publish initial contents (unknown rows, empty facts) for a fresh warehouse."""
