@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from claimstar.operators.keys import assign_keys
 from claimstar.operators.lookup import incremental_slice, lookup_or_unknown, new_rows_only
 from claimstar.operators.sampling import sample_exact as sample_rows
-from claimstar.plans import analytics, dimensions, quality, summary
+from claimstar.plans import analytics, dimensions, generate, quality, summary
 from claimstar.plans.facts import HEADER_ERROR_DETAIL, LINE_ERROR_DETAIL
 from claimstar.plans import warehouse as loads
 from claimstar.plans.warehouse import DEFAULT_AS_OF, midnight
@@ -137,6 +137,16 @@ def replay_warehouse_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.replay_warehouse_loads(spark, _src(spark, source_dir), wh, REPLAY_DATES)
 
 
+def replay_dim_member_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Member dimension with all versions after Type 2 loads at each of ``REPLAY_DATES``."""
+    return loads.replay_dimension(spark, _src(spark, source_dir), "dim_member", REPLAY_DATES)
+
+
+def replay_dim_provider_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provider dimension with all versions after Type 2 loads at each of ``REPLAY_DATES``."""
+    return loads.replay_dimension(spark, _src(spark, source_dir), "dim_provider", REPLAY_DATES)
+
+
 # --- staging and lookups -------------------------------------------------------------------
 
 
@@ -317,3 +327,68 @@ def open_plan_rows_per_member(spark: SparkSession, source_dir: str) -> DataFrame
 
 def source_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.source_constraint_violations(spark, _src(spark, source_dir))
+
+
+# --- synthetic data ---------------------------------------------------------------------------
+
+
+def _like(df: DataFrame, template: DataFrame) -> DataFrame:
+    """``df`` with the columns and types of ``template``."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in template.schema.fields])
+
+
+def generate_members(spark: SparkSession, source_dir: str, scale: float = 1.0, seed: int = 42) -> DataFrame:
+    """Synthetic members at ``scale`` in the layout of the extract's member table."""
+    return _like(generate.generate_members(spark, scale, seed), _src(spark, source_dir).members)
+
+
+def generate_providers(spark: SparkSession, source_dir: str, scale: float = 1.0, seed: int = 42) -> DataFrame:
+    """Synthetic providers at ``scale`` in the layout of the extract's provider table."""
+    return _like(generate.generate_providers(spark, scale, seed), _src(spark, source_dir).providers)
+
+
+def generate_claims(
+    spark: SparkSession, source_dir: str, scale: float = 1.0, seed: int = 42, as_of: dt.date = generate.GENERATION_DATE
+) -> DataFrame:
+    """Synthetic claim headers drawn over the extract's members and providers."""
+    src = _src(spark, source_dir)
+    return _like(generate.generate_claims(spark, src.members, src.providers, scale, seed, as_of), src.claims)
+
+
+def allocate_claim_lines(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """Lines for every claim header of the extract, with evenly split amounts and drawn codes."""
+    src = _src(spark, source_dir)
+    return generate.allocate_claim_lines(src.claims, src.procedure_codes, src.diagnosis_codes, seed)
+
+
+def generate_histories(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """Plan and network histories generated for the extract's members and providers, as one
+    long table: ``history`` ('member_plan' or 'provider_network'), row id, entity id, the
+    plan or network status, and the validity dates."""
+    src = _src(spark, source_dir)
+    plans, network = generate.generate_histories(src.members, src.providers, seed)
+    return plans.select(
+        F.lit("member_plan").alias("history"),
+        F.col("member_plan_id").alias("history_id"),
+        F.col("member_id").alias("entity_id"),
+        F.col("plan_id").alias("value"),
+        "effective_date",
+        "end_date",
+    ).unionByName(
+        network.select(
+            F.lit("provider_network").alias("history"),
+            F.col("provider_network_id").alias("history_id"),
+            F.col("provider_id").alias("entity_id"),
+            F.col("network_status").alias("value"),
+            "effective_date",
+            "end_date",
+        )
+    )
+
+
+def generate_source_data(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """A whole synthetic extract as large as the given one (scale = its claims / 2,000,000);
+    returns the row count of each generated table."""
+    claims = _src(spark, source_dir).claims.count()
+    data = generate.generate_source_data(spark, claims / generate.CLAIMS_PER_SCALE, seed)
+    return quality.source_row_counts(data)

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from claimstar.operators.constraints import ConstraintViolation
 from claimstar.plans import dimensions as dims
 from claimstar.plans.calendar import CALENDAR_END, CALENDAR_START, build_dim_date
 from claimstar.plans.facts import load_fact_claim, load_fact_claim_line
@@ -186,6 +187,32 @@ def replay_warehouse_loads(
     return spark.createDataFrame(rows, REPLAY_AUDIT_SCHEMA)
 
 
+def replay_dimension(spark: SparkSession, src: SourceTables, table: str, load_dates: Sequence[dt.date]) -> DataFrame:
+    """A Type 2 dimension (``dim_member`` or ``dim_provider``) after loading it at each date in
+    turn from its unknown row, each load seeing the extract as it stood then.
+
+    A load that fails its constraint check (for example closing a version with no
+    business date) stops the replay; the result is the state before it. Each
+    state is checkpointed, which keeps the plan short however many dates there are.
+    """
+    dim = dims.unknown_only(spark, table)
+    for day in load_dates:
+        seen = src.as_seen_at(day)
+        if table == "dim_member":
+            staged = dims.stage_members(seen.members, seen.member_plan_history, seen.plan_types)
+            new_dim, _ = dims.load_dim_member(dim, staged, day)
+        else:
+            staged = dims.stage_providers(seen.providers, seen.provider_network_history)
+            new_dim, _ = dims.load_dim_provider(dim, staged, day)
+        new_dim = new_dim.checkpoint(eager=True)
+        try:
+            dims.check_dimension(new_dim, table)
+        except ConstraintViolation:
+            break
+        dim = new_dim
+    return dim
+
+
 def line_watermark(wh: Warehouse) -> str | None:
     """The watermark the latest committed line load used."""
     marks = [r["watermark"] for r in wh.commits() if r["step"] == "fact_claim_line" and r["watermark"]]
