@@ -26,6 +26,7 @@ from claimstar.plans import analytics, dimensions, generate, quality, summary
 from claimstar.plans.facts import HEADER_ERROR_DETAIL, LINE_ERROR_DETAIL
 from claimstar.plans import warehouse as loads
 from claimstar.plans.warehouse import DEFAULT_AS_OF, midnight
+from claimstar.streaming import claims_stream
 from claimstar.sources.source import SOURCE_TABLES, SourceTables, table_path
 from claimstar.sources.store import Warehouse, default_warehouse_root
 
@@ -392,3 +393,38 @@ def generate_source_data(spark: SparkSession, source_dir: str, seed: int = 42) -
     claims = _src(spark, source_dir).claims.count()
     data = generate.generate_source_data(spark, claims / generate.CLAIMS_PER_SCALE, seed)
     return quality.source_row_counts(data)
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+
+def stream_sink(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> claims_stream.ClaimStreamSink:
+    """The streaming target for ``source_dir``, resolving against the warehouse dimensions at ``as_of``."""
+    dims = warehouse_for(spark, source_dir, as_of)
+    root = default_warehouse_root(
+        spark, source_dir, f"stream|{as_of}|{_code_fingerprint()}|{_source_fingerprint(source_dir)}"
+    )
+    return claims_stream.ClaimStreamSink(Warehouse(spark, root), dims, as_of)
+
+
+def stream_fact_claim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header facts after streaming every claim file of ``source_dir``."""
+    sink = stream_sink(spark, source_dir)
+    claims_stream.stream_claims(spark, source_dir, sink)
+    return sink.target.table("fact_claim")
+
+
+def stream_fact_claim_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line facts after streaming the claims and then the claim lines of ``source_dir``."""
+    sink = stream_sink(spark, source_dir)
+    claims_stream.stream_claims(spark, source_dir, sink)
+    claims_stream.stream_claim_lines(spark, source_dir, sink)
+    sink.flush()
+    return sink.target.table("fact_claim_line")
+
+
+def stream_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly summary as maintained by the header stream."""
+    sink = stream_sink(spark, source_dir)
+    claims_stream.stream_claims(spark, source_dir, sink)
+    return summary.read_monthly_summary(sink.target)

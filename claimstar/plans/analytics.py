@@ -269,7 +269,16 @@ def monthly_volume_trend(wh: Warehouse, as_of: dt.date, months: int = 24, window
         .groupBy(year_month("service_date").alias("year_month"))
         .agg(F.count(F.lit(1)).alias("claim_count"), F.sum("total_paid").cast(D22).alias("paid_amount"))
     )
-    # One row per month: this window is small whatever the fact volume.
+    return rolling_months(monthly, window)
+
+
+def rolling_months(monthly: DataFrame, window: int = 3) -> DataFrame:
+    """Add moving means of ``claim_count`` and ``paid_amount`` over month rows.
+
+    The frame is ``window`` rows, not calendar months: months without claims
+    are not rows, and the first rows average fewer values. There is one row
+    per month, so this window is small whatever the fact volume.
+    """
     frame = Window.orderBy("year_month").rowsBetween(-(window - 1), 0)
     rolled = monthly.select(
         "year_month",
@@ -282,7 +291,7 @@ def monthly_volume_trend(wh: Warehouse, as_of: dt.date, months: int = 24, window
     return rolled.select(
         "year_month",
         F.col("claim_count").cast(LongType()).alias("claim_count"),
-        "paid_amount",
+        F.col("paid_amount").cast(D22).alias("paid_amount"),
         round_div_long("_sc", "_rows").alias("rolling_3mo_claims"),
         round_div(F.col("_sp").cast(DecimalType(24, 2)), "_rows", 2).cast(D22).alias("rolling_3mo_paid"),
     ).orderBy("year_month")

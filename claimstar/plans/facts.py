@@ -120,7 +120,16 @@ def load_fact_claim(
     hwm = watermark(fact) if hwm is None else hwm
     staged = stage_claims(incremental_slice(claims, hwm), dim_member, dim_provider)
     staged = staged.select(*HEADER_STAGE_COLUMNS).checkpoint(eager=True)
+    return split_staged_claims(staged, fact, dim_date, dlq, load_ts, hwm)
 
+
+def split_staged_claims(
+    staged: DataFrame, fact: DataFrame, dim_date: DataFrame, dlq: DataFrame, load_ts: dt.datetime, hwm: dt.date
+) -> FactLoad:
+    """Key the loadable staged claims and the rejects, then check them before publishing.
+
+    ``staged`` must be materialized: both outputs and the checks read it.
+    """
     good = staged.where(F.col("error_type").isNull()).drop("error_type")
     facts = assign_keys(good, "claim_key", ["claim_id"], max_key(fact, "claim_key"), checkpoint=False)
     facts = facts.withColumn("etl_loaded_at", F.lit(load_ts).cast("timestamp_ntz")).select(
@@ -159,6 +168,13 @@ def stage_claim_lines(
         fact_line.select("claim_id", F.col("claim_line_number").alias("line_number")),
         ["claim_id", "line_number"],
     )
+    return attach_line_keys(lines, fact_claim, dim_procedure, dim_diagnosis)
+
+
+def attach_line_keys(
+    lines: DataFrame, fact_claim: DataFrame, dim_procedure: DataFrame, dim_diagnosis: DataFrame
+) -> DataFrame:
+    """Source lines with their header's ``claim_key`` (NULL gives MISSING_CLAIM) and code keys."""
     headers = fact_claim.select("claim_id", "claim_key")
     staged = lines.join(headers, "claim_id", "left")
     staged = lookup_or_unknown(
@@ -213,7 +229,16 @@ def load_fact_claim_line(
     hwm = watermark(fact_line) if hwm is None else hwm
     staged = stage_claim_lines(claim_lines, claims, fact_line, fact_claim, dim_procedure, dim_diagnosis, hwm)
     staged = staged.drop("procedure_code", "diagnosis_code").checkpoint(eager=True)
+    return split_staged_lines(staged, fact_line, dim_date, dlq, load_ts, hwm)
+
 
+def split_staged_lines(
+    staged: DataFrame, fact_line: DataFrame, dim_date: DataFrame, dlq: DataFrame, load_ts: dt.datetime, hwm: dt.date
+) -> FactLoad:
+    """Key the loadable staged lines and the MISSING_CLAIM rejects, then check them.
+
+    ``staged`` must be materialized: both outputs and the checks read it.
+    """
     good = staged.where(F.col("error_type").isNull()).drop("error_type")
     facts = assign_keys(
         good, "claim_line_key", ["claim_id", "claim_line_number"], max_key(fact_line, "claim_line_key"), checkpoint=False
@@ -254,6 +279,9 @@ __all__ = [
     "dlq_rows",
     "load_fact_claim",
     "load_fact_claim_line",
+    "attach_line_keys",
+    "split_staged_claims",
+    "split_staged_lines",
     "stage_claim_lines",
     "stage_claims",
 ]

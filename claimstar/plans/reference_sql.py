@@ -25,6 +25,7 @@ WAREHOUSE_QUERIES = {
     "cohort_first_year",
     "provider_ytd_cumulative",
     "refresh_monthly_summary",
+    "stream_monthly_summary",
     "fact_claim_fk_valid",
     "fact_claim_paid_vs_allowed",
     "dim_member_scd2_integrity",

@@ -288,6 +288,16 @@ MONTHLY_SUMMARY = _schema(
     ("rolling_3mo_paid", DecimalType(22, 2), True),
 )
 
+# State kept by the streaming loads: lines waiting for their header, and claim
+# totals per service day from which the monthly summary is recomputed.
+PENDING_CLAIM_LINES = CLAIM_LINES
+
+DAILY_CLAIM_TOTALS = _schema(
+    ("service_date", DateType(), False),
+    ("claim_count", LongType(), False),
+    ("paid_amount", DecimalType(22, 2), True),
+)
+
 WAREHOUSE_SCHEMAS: dict[str, StructType] = {
     "dim_date": DIM_DATE,
     "dim_plan": DIM_PLAN,
@@ -299,6 +309,8 @@ WAREHOUSE_SCHEMAS: dict[str, StructType] = {
     "fact_claim_line": FACT_CLAIM_LINE,
     "dlq_claim_load": DLQ_CLAIM_LOAD,
     "mv_monthly_claims_summary": MONTHLY_SUMMARY,
+    "pending_claim_lines": PENDING_CLAIM_LINES,
+    "daily_claim_totals": DAILY_CLAIM_TOTALS,
 }
 
 # Fact tables are stored partitioned by service year so that year filters prune files.

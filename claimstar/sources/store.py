@@ -95,6 +95,14 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def default_warehouse_root(spark: SparkSession, source_dir: str, tag: str = "") -> str:
     """A warehouse folder under the shared folder, one per source directory and tag."""
     digest = hashlib.sha1(f"{os.path.abspath(source_dir)}|{tag}".encode()).hexdigest()[:16]
