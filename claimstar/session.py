@@ -19,7 +19,12 @@ JOB_SETTINGS = {
 }
 
 
-def get_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "claimstar") -> SparkSession:
+def get_session(
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app: str = "claimstar",
+    settings: dict[str, str] | None = None,
+) -> SparkSession:
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -27,6 +32,8 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (settings or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
