@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
 from claimstar.functions.columns import round_div, round_div_long, year_month
-from claimstar.operators.joins import broadcast_if_small
 from claimstar.sources.store import Warehouse
 
 PAID = "Paid"
@@ -66,7 +65,7 @@ def top_providers_yoy(wh: Warehouse, as_of: dt.date, n: int = 20) -> DataFrame:
         .groupBy("provider_key", F.year("service_date").alias("yr"))
         .agg(F.sum("total_paid").alias("paid"))
     )
-    providers = broadcast_if_small(wh.table("dim_provider").select("provider_key", "provider_name", "specialty"))
+    providers = wh.dimension("dim_provider", "provider_key", "provider_name", "specialty")
     per_name = (
         per_key.join(providers, "provider_key")
         .groupBy("provider_name", "specialty", "yr")
@@ -110,9 +109,7 @@ def diagnosis_category_spend(wh: Warehouse, as_of: dt.date, approx: bool = False
     """
     y = as_of.year
     lines = wh.table("fact_claim_line", years=[y]).where(F.year("service_date") == y)
-    diagnoses = broadcast_if_small(
-        wh.table("dim_diagnosis").select("diagnosis_key", "diagnosis_category", "icd_chapter")
-    )
+    diagnoses = wh.dimension("dim_diagnosis", "diagnosis_key", "diagnosis_category", "icd_chapter")
     distinct_claims = (
         F.approx_count_distinct("claim_id", 0.01) if approx else F.count_distinct("claim_id")
     ).cast(LongType())
@@ -197,7 +194,7 @@ def denial_rate_by_specialty(wh: Warehouse, as_of: dt.date, min_claims: int = 10
             F.sum(F.when(denied, F.col("total_billed"))).alias("db"),
         )
     )
-    providers = broadcast_if_small(wh.table("dim_provider").select("provider_key", "specialty"))
+    providers = wh.dimension("dim_provider", "provider_key", "specialty")
     grouped = (
         per_provider.join(providers, "provider_key")
         .groupBy("specialty", "claim_type")
@@ -231,7 +228,7 @@ def network_cost_comparison(wh: Warehouse, as_of: dt.date, approx: bool = False)
     reduced = facts.groupBy(
         F.year("service_date").cast(IntegerType()).alias("year_number"), "member_key", "provider_key"
     ).agg(F.count(F.lit(1)).alias("n"), F.sum("total_paid").alias("paid"))
-    providers = broadcast_if_small(wh.table("dim_provider").select("provider_key", "network_status"))
+    providers = wh.dimension("dim_provider", "provider_key", "network_status")
     members = wh.table("dim_member").select("member_key", "member_id")
     distinct_members = (
         F.approx_count_distinct("member_id", 0.01) if approx else F.count_distinct("member_id")
@@ -365,7 +362,7 @@ def provider_ytd_cumulative(
     running = Window.partitionBy("provider_key").orderBy("service_date").rowsBetween(Window.unboundedPreceding, 0)
     ytd = daily.withColumn("ytd_cumulative_paid", F.sum("daily_paid").over(running).cast(DecimalType(32, 2)))
     kept = ytd.where(F.col("ytd_cumulative_paid") > F.lit(floor))
-    providers = broadcast_if_small(wh.table("dim_provider").select("provider_key", "provider_name", "specialty"))
+    providers = wh.dimension("dim_provider", "provider_key", "provider_name", "specialty")
     return (
         kept.join(providers, "provider_key")
         .select(

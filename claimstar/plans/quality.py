@@ -23,7 +23,6 @@ from claimstar.operators.constraints import (
     union_all,
     unique_violations,
 )
-from claimstar.operators.joins import broadcast_if_small
 from claimstar.sources.schemas import SOURCE_EXTRA_UNIQUE_KEYS, SOURCE_FOREIGN_KEYS, SOURCE_SCHEMAS
 from claimstar.sources.source import SOURCE_TABLES, SourceTables
 from claimstar.sources.store import Warehouse
@@ -92,14 +91,14 @@ def fact_line_claim_fk(wh: Warehouse) -> DataFrame:
 def orphan_procedure_codes(wh: Warehouse) -> DataFrame:
     """Line facts resolved to a real procedure (not the unknown key -1)."""
     lines = wh.table("fact_claim_line").select("procedure_key")
-    keys = broadcast_if_small(wh.table("dim_procedure").select("procedure_key").distinct())
+    keys = wh.dimension("dim_procedure", "procedure_key")
     return _summed_check("orphan_procedure_codes", lines.join(keys, "procedure_key"), F.col("procedure_key") != -1)
 
 
 def provider_anachronistic_claims(wh: Warehouse) -> DataFrame:
     """Header facts whose service date is not before their provider version's start."""
     fc = wh.table("fact_claim").select("provider_key", "service_date")
-    starts = broadcast_if_small(wh.table("dim_provider").select("provider_key", "effective_start"))
+    starts = wh.dimension("dim_provider", "provider_key", "effective_start")
     joined = fc.join(starts, "provider_key")
     return _summed_check(
         "provider_anachronistic_claims", joined, F.col("service_date") >= F.col("effective_start")

@@ -44,6 +44,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from claimstar.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from claimstar.sources.schemas import PARTITIONED_BY_SERVICE_YEAR, WAREHOUSE_SCHEMAS, nullable
 
 COMMIT_LOG_SCHEMA = StructType(
@@ -58,6 +59,7 @@ COMMIT_LOG_SCHEMA = StructType(
         StructField("rows_rejected", LongType(), True),
         StructField("watermark", StringType(), True),
         StructField("committed_at", TimestampNTZType(), True),
+        StructField("table_rows", LongType(), True),
     ]
 )
 
@@ -229,7 +231,26 @@ class Warehouse:
 
     # -- writes ----------------------------------------------------------------------
 
-    def _write_batch(self, write: TableWrite, batch: str) -> None:
+    def table_rows(self, table: str) -> int | None:
+        """Rows of the published table, from the counts recorded at each commit."""
+        visible = set(self.visible_batches(table))
+        counts = [r["table_rows"] for r in self.commits() if r["table_name"] == table and r["batch"] in visible]
+        if not visible:
+            return 0
+        if not counts or any(c is None for c in counts):
+            return None
+        return int(sum(counts))
+
+    def dimension(self, table: str, *cols: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+        """Columns of a table, marked for broadcast when its recorded size is at most
+        ``max_rows``; the size is known from the commit log, so no job runs to check it."""
+        df = self.table(table).select(*cols) if cols else self.table(table)
+        rows = self.table_rows(table)
+        if rows is None:
+            return broadcast_if_small(df, max_rows)
+        return F.broadcast(df) if rows <= max_rows else df
+
+    def _write_batch(self, write: TableWrite, batch: str) -> int:
         df = write.df.select(*WAREHOUSE_SCHEMAS[write.table].fieldNames())
         keys = CLUSTER_KEYS.get(write.table, [])
         writer_df = df
@@ -242,6 +263,8 @@ class Warehouse:
             if keys:
                 writer_df = writer_df.sortWithinPartitions(*keys)
             writer_df.write.mode("overwrite").parquet(path)
+        # Counting the written files reads only their footers' row counts.
+        return self.spark.read.schema(self._stored_schema(write.table)).option("basePath", self.table_dir(write.table)).parquet(path).count()
 
     def publish(
         self,
@@ -259,15 +282,14 @@ class Warehouse:
                 raise KeyError(f"unknown warehouse table {w.table}")
         # The table writes are independent Spark jobs; run them side by side.
         with ThreadPoolExecutor(max_workers=max(1, min(len(writes), 8))) as pool:
-            for f in [pool.submit(self._write_batch, w, batch) for w in writes]:
-                f.result()
+            written = [f.result() for f in [pool.submit(self._write_batch, w, batch) for w in writes]]
         with self._lock:
             seq = max((r["seq"] for r in self.commits()), default=0) + 1
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             rows = [
-                (seq, load_id, step, w.table, batch, w.mode, int(rows_written), int(rows_rejected), watermark, now)
-                for w in writes
-            ] or [(seq, load_id, step, None, None, None, int(rows_written), int(rows_rejected), watermark, now)]
+                (seq, load_id, step, w.table, batch, w.mode, int(rows_written), int(rows_rejected), watermark, now, int(n))
+                for w, n in zip(writes, written)
+            ] or [(seq, load_id, step, None, None, None, int(rows_written), int(rows_rejected), watermark, now, None)]
             (
                 self.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA)
                 .coalesce(1)
