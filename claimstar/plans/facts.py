@@ -111,31 +111,46 @@ def load_fact_claim(
     dlq: DataFrame,
     load_ts: dt.datetime,
     hwm: dt.date | None = None,
+    key_after: int | None = None,
+    dlq_after: int | None = None,
 ) -> FactLoad:
     """Stage claims processed after the watermark and split them into facts and rejects.
 
+    ``hwm``, ``key_after`` and ``dlq_after`` (watermark, largest claim key, largest
+    DLQ id) are scanned from ``fact`` and ``dlq`` when not given; the warehouse load
+    passes them from its commit log instead.
+
     Raises :class:`ConstraintViolation` when a claim is already loaded, matches two
     versions, falls outside the calendar or breaks a not-null column.
     """
     hwm = watermark(fact) if hwm is None else hwm
     staged = stage_claims(incremental_slice(claims, hwm), dim_member, dim_provider)
     staged = staged.select(*HEADER_STAGE_COLUMNS).checkpoint(eager=True)
-    return split_staged_claims(staged, fact, dim_date, dlq, load_ts, hwm)
+    return split_staged_claims(staged, fact, dim_date, dlq, load_ts, hwm, key_after, dlq_after)
 
 
 def split_staged_claims(
-    staged: DataFrame, fact: DataFrame, dim_date: DataFrame, dlq: DataFrame, load_ts: dt.datetime, hwm: dt.date
+    staged: DataFrame,
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dlq: DataFrame,
+    load_ts: dt.datetime,
+    hwm: dt.date,
+    key_after: int | None = None,
+    dlq_after: int | None = None,
 ) -> FactLoad:
     """Key the loadable staged claims and the rejects, then check them before publishing.
 
     ``staged`` must be materialized: both outputs and the checks read it.
     """
     good = staged.where(F.col("error_type").isNull()).drop("error_type")
-    facts = assign_keys(good, "claim_key", ["claim_id"], max_key(fact, "claim_key"), checkpoint=False)
+    key_after = max_key(fact, "claim_key") if key_after is None else key_after
+    dlq_after = max_key(dlq, "dlq_id") if dlq_after is None else dlq_after
+    facts = assign_keys(good, "claim_key", ["claim_id"], key_after, checkpoint=False)
     facts = facts.withColumn("etl_loaded_at", F.lit(load_ts).cast("timestamp_ntz")).select(
         *[F.col(f.name).cast(f.dataType) for f in FACT_CLAIM.fields]
     )
-    rejects = dlq_rows(staged, HEADER_ERROR_DETAIL, HEADER_STAGE_COLUMNS, max_key(dlq, "dlq_id"), load_ts)
+    rejects = dlq_rows(staged, HEADER_ERROR_DETAIL, HEADER_STAGE_COLUMNS, dlq_after, load_ts)
 
     require_valid(
         "fact_claim",
@@ -222,6 +237,8 @@ def load_fact_claim_line(
     dlq: DataFrame,
     load_ts: dt.datetime,
     hwm: dt.date | None = None,
+    key_after: int | None = None,
+    dlq_after: int | None = None,
 ) -> FactLoad:
     """Stage new lines of claims processed after the line watermark; lines whose header
     is not in ``fact_claim`` become MISSING_CLAIM rejects. Raises on a NULL in a
@@ -229,20 +246,27 @@ def load_fact_claim_line(
     hwm = watermark(fact_line) if hwm is None else hwm
     staged = stage_claim_lines(claim_lines, claims, fact_line, fact_claim, dim_procedure, dim_diagnosis, hwm)
     staged = staged.drop("procedure_code", "diagnosis_code").checkpoint(eager=True)
-    return split_staged_lines(staged, fact_line, dim_date, dlq, load_ts, hwm)
+    return split_staged_lines(staged, fact_line, dim_date, dlq, load_ts, hwm, key_after, dlq_after)
 
 
 def split_staged_lines(
-    staged: DataFrame, fact_line: DataFrame, dim_date: DataFrame, dlq: DataFrame, load_ts: dt.datetime, hwm: dt.date
+    staged: DataFrame,
+    fact_line: DataFrame,
+    dim_date: DataFrame,
+    dlq: DataFrame,
+    load_ts: dt.datetime,
+    hwm: dt.date,
+    key_after: int | None = None,
+    dlq_after: int | None = None,
 ) -> FactLoad:
     """Key the loadable staged lines and the MISSING_CLAIM rejects, then check them.
 
     ``staged`` must be materialized: both outputs and the checks read it.
     """
     good = staged.where(F.col("error_type").isNull()).drop("error_type")
-    facts = assign_keys(
-        good, "claim_line_key", ["claim_id", "claim_line_number"], max_key(fact_line, "claim_line_key"), checkpoint=False
-    )
+    key_after = max_key(fact_line, "claim_line_key") if key_after is None else key_after
+    dlq_after = max_key(dlq, "dlq_id") if dlq_after is None else dlq_after
+    facts = assign_keys(good, "claim_line_key", ["claim_id", "claim_line_number"], key_after, checkpoint=False)
     facts = facts.withColumn("etl_loaded_at", F.lit(load_ts).cast("timestamp_ntz")).select(
         *[F.col(f.name).cast(f.dataType) for f in FACT_CLAIM_LINE.fields]
     )
@@ -255,9 +279,7 @@ def split_staged_lines(
         F.lit(load_ts).cast("timestamp_ntz").alias("created_at"),
         F.col("_ln").alias("claim_line_number"),
     )
-    rejects = assign_keys(
-        bad, "dlq_id", ["claim_id", "claim_line_number"], max_key(dlq, "dlq_id"), checkpoint=False
-    ).select(
+    rejects = assign_keys(bad, "dlq_id", ["claim_id", "claim_line_number"], dlq_after, checkpoint=False).select(
         *DLQ_CLAIM_LOAD.fieldNames()
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from claimstar.operators.constraints import ConstraintViolation
+from claimstar.operators.lookup import EPOCH
 from claimstar.plans import dimensions as dims
 from claimstar.plans.calendar import CALENDAR_END, CALENDAR_START, build_dim_date
 from claimstar.plans.facts import load_fact_claim, load_fact_claim_line
@@ -122,12 +123,18 @@ def _run_step(
         result = load_fact_claim(
             wh.table("fact_claim"), src.claims, wh.table("dim_member"), wh.table("dim_provider"),
             wh.table("dim_date"), wh.table("dlq_claim_load"), load_ts,
+            hwm=wh.loaded_through("fact_claim") or EPOCH,
+            key_after=wh.max_key("fact_claim"),
+            dlq_after=wh.max_key("dlq_claim_load"),
         )
     else:
         result = load_fact_claim_line(
             wh.table("fact_claim_line"), src.claim_lines, src.claims, wh.table("fact_claim"),
             wh.table("dim_procedure"), wh.table("dim_diagnosis"), wh.table("dim_date"),
             wh.table("dlq_claim_load"), load_ts,
+            hwm=wh.loaded_through("fact_claim_line") or EPOCH,
+            key_after=wh.max_key("fact_claim_line"),
+            dlq_after=wh.max_key("dlq_claim_load"),
         )
     wh.publish(
         load_id,

@@ -60,9 +60,23 @@ COMMIT_LOG_SCHEMA = StructType(
         StructField("watermark", StringType(), True),
         StructField("committed_at", TimestampNTZType(), True),
         StructField("table_rows", LongType(), True),
+        StructField("max_key", LongType(), True),
+        StructField("max_loaded_at", TimestampNTZType(), True),
     ]
 )
 
+# Surrogate key of each keyed table; its largest value is recorded with every commit.
+KEY_COLUMNS = {
+    "dim_plan": "plan_key",
+    "dim_diagnosis": "diagnosis_key",
+    "dim_procedure": "procedure_key",
+    "dim_member": "member_key",
+    "dim_provider": "provider_key",
+    "fact_claim": "claim_key",
+    "fact_claim_line": "claim_line_key",
+    "dlq_claim_load": "dlq_id",
+}
+
 # Columns each table is sorted by inside its files, so min/max statistics prune
 # scans on the usual access keys.
 CLUSTER_KEYS = {
@@ -241,6 +255,22 @@ class Warehouse:
             return None
         return int(sum(counts))
 
+    def _batch_stats(self, table: str, field: str) -> list:
+        visible = set(self.visible_batches(table))
+        return [r[field] for r in self.commits() if r["table_name"] == table and r["batch"] in visible]
+
+    def max_key(self, table: str) -> int:
+        """Largest surrogate key of a table (0 when empty), from the commit log, not a scan."""
+        values = self._batch_stats(table, "max_key")
+        if any(v is None for v in values) and self.table_rows(table):
+            return max(int(self.table(table).agg(F.max(KEY_COLUMNS[table])).first()[0] or 0), 0)
+        return max([int(v) for v in values if v is not None] + [0])
+
+    def loaded_through(self, table: str) -> dt.date | None:
+        """Day of the latest ``etl_loaded_at`` in a fact table, from the commit log."""
+        values = [v for v in self._batch_stats(table, "max_loaded_at") if v is not None]
+        return max(values).date() if values else None
+
     def dimension(self, table: str, *cols: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
         """Columns of a table, marked for broadcast when its recorded size is at most
         ``max_rows``; the size is known from the commit log, so no job runs to check it."""
@@ -250,7 +280,7 @@ class Warehouse:
             return broadcast_if_small(df, max_rows)
         return F.broadcast(df) if rows <= max_rows else df
 
-    def _write_batch(self, write: TableWrite, batch: str) -> int:
+    def _write_batch(self, write: TableWrite, batch: str) -> tuple[int, int | None, dt.datetime | None]:
         df = write.df.select(*WAREHOUSE_SCHEMAS[write.table].fieldNames())
         keys = CLUSTER_KEYS.get(write.table, [])
         writer_df = df
@@ -263,8 +293,18 @@ class Warehouse:
             if keys:
                 writer_df = writer_df.sortWithinPartitions(*keys)
             writer_df.write.mode("overwrite").parquet(path)
-        # Counting the written files reads only their footers' row counts.
-        return self.spark.read.schema(self._stored_schema(write.table)).option("basePath", self.table_dir(write.table)).parquet(path).count()
+        # One pass over the written files (two columns at most) records the batch's
+        # size, largest key and latest load time, so later loads need no scan for them.
+        written = self.spark.read.schema(self._stored_schema(write.table)).option(
+            "basePath", self.table_dir(write.table)
+        ).parquet(path)
+        key = KEY_COLUMNS.get(write.table)
+        stats = [F.count(F.lit(1)).alias("n")]
+        stats.append(F.max(key).cast(LongType()).alias("k") if key else F.lit(None).cast(LongType()).alias("k"))
+        has_loaded = "etl_loaded_at" in written.columns
+        stats.append(F.max("etl_loaded_at").alias("t") if has_loaded else F.lit(None).cast("timestamp_ntz").alias("t"))
+        row = written.agg(*stats).first()
+        return int(row["n"]), row["k"], row["t"]
 
     def publish(
         self,
@@ -287,9 +327,13 @@ class Warehouse:
             seq = max((r["seq"] for r in self.commits()), default=0) + 1
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             rows = [
-                (seq, load_id, step, w.table, batch, w.mode, int(rows_written), int(rows_rejected), watermark, now, int(n))
-                for w, n in zip(writes, written)
-            ] or [(seq, load_id, step, None, None, None, int(rows_written), int(rows_rejected), watermark, now, None)]
+                (seq, load_id, step, w.table, batch, w.mode, int(rows_written), int(rows_rejected), watermark, now,
+                 n, k, t)
+                for w, (n, k, t) in zip(writes, written)
+            ] or [
+                (seq, load_id, step, None, None, None, int(rows_written), int(rows_rejected), watermark, now,
+                 None, None, None)
+            ]
             (
                 self.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA)
                 .coalesce(1)
