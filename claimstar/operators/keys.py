@@ -8,10 +8,11 @@ A global ``row_number`` would pull every row into one task, so the numbering is
 done per range partition: rows are range-partitioned and sorted on the order
 columns, each partition's size is counted, and a row's key is the running size
 of the partitions before it plus its position inside its own partition. The
-range-partitioned rows are checkpointed first so both passes see exactly the
-same partitions, also after a lost executor; a caller whose input is already
-materialized can skip that, as the partitioner then sees identical input in
-both passes.
+range-partitioned rows, with their partition index and position already
+computed, are checkpointed first: both passes then read the same stored values,
+whatever adaptive execution does to the partitions of either pass and also
+after a lost executor. Without that, the counting pass and the numbering pass
+may see differently coalesced partitions and hand out the same key twice.
 """
 
 from __future__ import annotations
@@ -38,7 +39,6 @@ def assign_keys(
     start_after: int = 0,
     *,
     num_partitions: int | None = None,
-    checkpoint: bool = True,
 ) -> DataFrame:
     """Add ``key`` = start_after + 1, 2, ... in ``order_by`` order, without a single-task sort."""
     spark = df.sparkSession
@@ -49,8 +49,7 @@ def assign_keys(
         .withColumn("_kpid", F.spark_partition_id())
         .withColumn("_kmid", F.monotonically_increasing_id())
     )
-    if checkpoint:
-        ordered = ordered.checkpoint(eager=True)
+    ordered = ordered.checkpoint(eager=True)
     sizes = ordered.groupBy("_kpid").agg(F.count(F.lit(1)).alias("_kn"))
     offsets = sizes.select(
         "_kpid",

@@ -92,8 +92,7 @@ def dlq_rows(staged: DataFrame, detail: str, stage_columns: list[str], start_aft
         *[c for c in ("claim_line_number",) if c in staged.columns],
     )
     order = ["claim_id"] + (["claim_line_number"] if "claim_line_number" in bad.columns else [])
-    # ``staged`` is materialized, so the numbering needs no checkpoint of its own.
-    keyed = assign_keys(bad, "dlq_id", order, start_after, checkpoint=False)
+    keyed = assign_keys(bad, "dlq_id", order, start_after)
     return keyed.select(*DLQ_CLAIM_LOAD.fieldNames())
 
 
@@ -146,7 +145,7 @@ def split_staged_claims(
     good = staged.where(F.col("error_type").isNull()).drop("error_type")
     key_after = max_key(fact, "claim_key") if key_after is None else key_after
     dlq_after = max_key(dlq, "dlq_id") if dlq_after is None else dlq_after
-    facts = assign_keys(good, "claim_key", ["claim_id"], key_after, checkpoint=False)
+    facts = assign_keys(good, "claim_key", ["claim_id"], key_after)
     facts = facts.withColumn("etl_loaded_at", F.lit(load_ts).cast("timestamp_ntz")).select(
         *[F.col(f.name).cast(f.dataType) for f in FACT_CLAIM.fields]
     )
@@ -266,7 +265,7 @@ def split_staged_lines(
     good = staged.where(F.col("error_type").isNull()).drop("error_type")
     key_after = max_key(fact_line, "claim_line_key") if key_after is None else key_after
     dlq_after = max_key(dlq, "dlq_id") if dlq_after is None else dlq_after
-    facts = assign_keys(good, "claim_line_key", ["claim_id", "claim_line_number"], key_after, checkpoint=False)
+    facts = assign_keys(good, "claim_line_key", ["claim_id", "claim_line_number"], key_after)
     facts = facts.withColumn("etl_loaded_at", F.lit(load_ts).cast("timestamp_ntz")).select(
         *[F.col(f.name).cast(f.dataType) for f in FACT_CLAIM_LINE.fields]
     )
@@ -279,7 +278,7 @@ def split_staged_lines(
         F.lit(load_ts).cast("timestamp_ntz").alias("created_at"),
         F.col("_ln").alias("claim_line_number"),
     )
-    rejects = assign_keys(bad, "dlq_id", ["claim_id", "claim_line_number"], dlq_after, checkpoint=False).select(
+    rejects = assign_keys(bad, "dlq_id", ["claim_id", "claim_line_number"], dlq_after).select(
         *DLQ_CLAIM_LOAD.fieldNames()
     )
 

@@ -207,3 +207,12 @@ def test_calendar_iso_parts_and_holidays(spark):
 def test_decimal_schema_of_money_sums(spark):
     df = spark.createDataFrame([(D("1.10"),)], StructType([StructField("x", DecimalType(12, 2))]))
     assert df.agg(F.sum("x")).schema.fields[0].dataType == DecimalType(22, 2)
+
+
+def test_assign_keys_stay_unique_when_adaptive_execution_coalesces(spark):
+    # Many small range partitions get coalesced by adaptive execution; keys must still be distinct.
+    df = spark.range(20_000).selectExpr("concat('C', lpad(cast(id as string), 6, '0')) as claim_id", "id % 7 as g")
+    staged = df.where("g != 3").checkpoint(eager=True)
+    keys = [r.k for r in assign_keys(staged, "k", ["claim_id"], 100, num_partitions=64).select("k").collect()]
+    assert len(keys) == len(set(keys)) == staged.count()
+    assert min(keys) == 101 and max(keys) == 100 + len(keys)

@@ -29,3 +29,14 @@ def test_source_queries_match_on_odd_tables(spark, data_dir, name):
     """The odd tables repeat rows and keys and carry NULLs; source-level queries still agree."""
     folder = f"{data_dir}/odd"
     assert diff(getattr(jobs, name)(spark, folder), folder, REFERENCE[name]) is None
+
+
+@pytest.mark.parametrize(
+    "table,key", [("fact_claim", "claim_key"), ("fact_claim_line", "claim_line_key"), ("dlq_claim_load", "dlq_id"),
+                  ("dim_member", "member_key"), ("dim_provider", "provider_key")]
+)
+def test_surrogate_keys_are_distinct_and_dense(spark, data_dir, table, key):
+    wh = jobs.warehouse_for(spark, f"{data_dir}/sf0.01")
+    keys = [r[0] for r in wh.table(table).where(f"{key} > 0").select(key).collect()]
+    assert len(keys) == len(set(keys))
+    assert sorted(keys) == list(range(1, len(keys) + 1))
