@@ -15,7 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.operators.joins import broadcast_if_small
+from claimstar.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+
+# A key counts as hot only above this many rows, whatever its share.
+HOT_KEY_MIN_ROWS = 100_000
 
 EPOCH = dt.date(1970, 1, 1)
 
@@ -31,6 +34,20 @@ def incremental_slice(src: DataFrame, hwm: dt.date, processed: str = "processed_
     return src.where(F.col(processed) > F.lit(hwm))
 
 
+def hot_keys(rows: DataFrame, key: str, min_rows: int | None = None) -> list:
+    """Keys holding more than ``1 / shuffle partitions`` of ``rows`` (and at least ``min_rows``).
+
+    The per-key count is pre-aggregated map-side, and fewer keys than there are
+    shuffle partitions can pass the share test, so the list brought to the
+    driver is small whatever the data volume.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = rows.count()
+    threshold = max(min_rows or HOT_KEY_MIN_ROWS, total // partitions + 1, 1)
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[key] for r in counts.where(F.col("_n") >= threshold).select(key).collect()]
+
+
 def point_in_time_lookup(
     rows: DataFrame,
     dim: DataFrame,
@@ -41,13 +58,18 @@ def point_in_time_lookup(
     start: str = "effective_start",
     end: str = "effective_end",
     broadcast_max_rows: int | None = None,
+    hot_key_min_rows: int | None = None,
 ) -> DataFrame:
     """Left-join each row to the dimension version whose [start, end] holds ``on_date``.
 
     Both ends are inclusive and rows without a version are kept with NULLs in
     ``take``. The equality on the natural key drives a hash or sort-merge join
-    with the date range as a residual condition, never a nested loop. The
-    dimension is broadcast only after its size is checked.
+    with the date range as a residual condition, never a nested loop.
+
+    A dimension whose size passes the check is broadcast. A larger one is
+    joined by shuffle, except for hot keys (each holding more than one
+    partition's share of ``rows``): their rows join a broadcast of just their
+    own versions, so no single task receives a hot key's rows.
     """
     d = dim.select(
         F.col(natural_key).alias("_pit_key"),
@@ -55,13 +77,25 @@ def point_in_time_lookup(
         F.col(end).alias("_pit_end"),
         *[F.col(c) for c in take],
     )
-    d = broadcast_if_small(d) if broadcast_max_rows is None else broadcast_if_small(d, broadcast_max_rows)
     cond = (
         (F.col(natural_key) == F.col("_pit_key"))
         & (F.col(on_date) >= F.col("_pit_start"))
         & (F.col(on_date) <= F.col("_pit_end"))
     )
-    return rows.join(d, cond, "left").drop("_pit_key", "_pit_start", "_pit_end")
+    limit = BROADCAST_MAX_ROWS if broadcast_max_rows is None else broadcast_max_rows
+    if d.limit(limit + 1).count() <= limit:
+        joined = rows.join(F.broadcast(d), cond, "left")
+    else:
+        hot = hot_keys(rows, natural_key, hot_key_min_rows)
+        if hot:
+            is_hot = F.col(natural_key).isin(hot)
+            hot_versions = F.broadcast(d.where(F.col("_pit_key").isin(hot)))
+            joined = rows.where(is_hot).join(hot_versions, cond, "left").unionByName(
+                rows.where(~is_hot | F.col(natural_key).isNull()).join(d, cond, "left")
+            )
+        else:
+            joined = rows.join(d, cond, "left")
+    return joined.drop("_pit_key", "_pit_start", "_pit_end")
 
 
 def lookup_or_unknown(

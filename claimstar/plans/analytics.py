@@ -313,12 +313,18 @@ def cohort_first_year(wh: Warehouse, min_year: int = 2022, months: int = 12, app
     # Every version key of an eligible member, with its enrollment window: a
     # dimension-sized join, so the fact side needs one join only.
     eligible_keys = dim.select("member_key", "member_id").join(cohort_members, "member_id")
-    facts = wh.table("fact_claim", min_year=min_year).select("member_key", "service_date")
-    in_window = facts.join(eligible_keys, "member_key").where(
+    # Claims per member version and day first: a member with a huge number of claims
+    # reaches the join as at most one row per service day.
+    daily = (
+        wh.table("fact_claim", min_year=min_year)
+        .groupBy("member_key", "service_date")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    in_window = daily.join(eligible_keys, "member_key").where(
         (F.col("service_date") >= F.col("enrollment_date"))
         & (F.col("service_date") <= F.add_months(F.col("enrollment_date"), months))
     )
-    per_member = in_window.groupBy("member_id", "enrollment_date").agg(F.count(F.lit(1)).alias("claims"))
+    per_member = in_window.groupBy("member_id", "enrollment_date").agg(F.sum("_n").alias("claims"))
     median = (
         F.percentile_approx("claims", 0.5, 10000).cast(DoubleType())
         if approx

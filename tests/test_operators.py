@@ -216,3 +216,22 @@ def test_assign_keys_stay_unique_when_adaptive_execution_coalesces(spark):
     keys = [r.k for r in assign_keys(staged, "k", ["claim_id"], 100, num_partitions=64).select("k").collect()]
     assert len(keys) == len(set(keys)) == staged.count()
     assert min(keys) == 101 and max(keys) == 100 + len(keys)
+
+
+def test_point_in_time_lookup_splits_hot_keys_and_matches_the_plain_join(spark):
+    # One member holds most claims; with broadcasting disabled the hot member is joined apart.
+    claims = spark.range(3000).selectExpr(
+        "concat('C', cast(id as string)) as claim_id",
+        "case when id % 10 < 7 then 'HOT' else concat('M', cast(id % 50 as string)) end as member_id",
+        "date_add(date'2025-01-01', cast(id % 300 as int)) as service_date",
+    )
+    versions = [("HOT", d("2024-01-01"), d("2025-03-31"), 1), ("HOT", d("2025-04-01"), d("9999-12-31"), 2)]
+    versions += [(f"M{i}", d("2025-02-01"), d("9999-12-31"), 10 + i) for i in range(50)]
+    dim = spark.createDataFrame(versions, "member_id string, effective_start date, effective_end date, member_key long")
+    split = point_in_time_lookup(
+        claims, dim, natural_key="member_id", on_date="service_date", take=["member_key"],
+        broadcast_max_rows=0, hot_key_min_rows=10,
+    )
+    plain = point_in_time_lookup(claims, dim, natural_key="member_id", on_date="service_date", take=["member_key"])
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    assert split.count() == 3000
