@@ -22,7 +22,7 @@ from claimstar.operators.lookup import EPOCH
 from claimstar.plans import dimensions as dims
 from claimstar.plans.calendar import CALENDAR_END, CALENDAR_START, build_dim_date
 from claimstar.plans.facts import load_fact_claim, load_fact_claim_line
-from claimstar.sources.schemas import DIM_DATE, DLQ_CLAIM_LOAD, FACT_CLAIM, FACT_CLAIM_LINE
+from claimstar.sources.schemas import WAREHOUSE_SCHEMAS
 from claimstar.sources.source import SourceTables
 from claimstar.sources.store import TableWrite, Warehouse
 
@@ -62,24 +62,23 @@ def load_id_for(as_of: dt.date, load_ts: dt.datetime) -> str:
     return f"load-{as_of.isoformat()}-{load_ts.strftime('%Y%m%dT%H%M%S')}"
 
 
-def init_warehouse(spark: SparkSession, wh: Warehouse) -> None:
-    """Publish a fresh warehouse: unknown rows in the dimensions, empty calendar and facts."""
-    def empty(schema: StructType) -> DataFrame:
-        return spark.createDataFrame([], schema)
-
-    wh.init_tables(
-        {
-            "dim_date": empty(DIM_DATE),
-            "dim_plan": dims.unknown_only(spark, "dim_plan"),
-            "dim_diagnosis": dims.unknown_only(spark, "dim_diagnosis"),
-            "dim_procedure": dims.unknown_only(spark, "dim_procedure"),
-            "dim_member": dims.unknown_only(spark, "dim_member"),
-            "dim_provider": dims.unknown_only(spark, "dim_provider"),
-            "fact_claim": empty(FACT_CLAIM),
-            "fact_claim_line": empty(FACT_CLAIM_LINE),
-            "dlq_claim_load": empty(DLQ_CLAIM_LOAD),
-        }
-    )
+def init_warehouse(spark: SparkSession, wh: Warehouse, reset: bool = False) -> None:
+    """Publish a fresh warehouse: unknown rows in the dimensions, empty calendar and facts.
+
+    With ``reset``, an existing warehouse is emptied the same way by a new replace
+    commit of every table; earlier batches stay on disk but are no longer visible.
+    """
+    if wh.commits() and not reset:
+        return
+
+    def empty(table: str) -> DataFrame:
+        return spark.createDataFrame([], WAREHOUSE_SCHEMAS[table])
+
+    tables = {name: empty(name) for name in WAREHOUSE_SCHEMAS}
+    for name in ("dim_plan", "dim_diagnosis", "dim_procedure", "dim_member", "dim_provider"):
+        tables[name] = dims.unknown_only(spark, name)
+    load_id = f"init-{len(wh.load_ids())}" if reset else "init"
+    wh.init_tables(tables, load_id)
 
 
 def _run_step(

@@ -181,7 +181,11 @@ class Warehouse:
             return self._commits
 
     def step_commits(self, load_id: str, step: str) -> list[Row]:
-        return [r for r in self.commits() if r["load_id"] == load_id and r["step"] == step]
+        """Commits of a step since the warehouse was last initialized."""
+        commits = self.commits()
+        inits = [r["seq"] for r in commits if r["step"] == "init_warehouse"]
+        since = max(inits) if inits else 0
+        return [r for r in commits if r["seq"] >= since and r["load_id"] == load_id and r["step"] == step]
 
     def load_ids(self) -> list[str]:
         seen: list[str] = []

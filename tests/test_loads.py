@@ -209,3 +209,16 @@ def test_replay_keeps_versions_and_reports_each_load(spark, scratch):
     assert rows[(d("2025-03-31"), "dim_date")] == (0, 0)
     assert rows[(d("2025-02-28"), "fact_claim")] == (0, 0)
     assert wh.table("dim_member").where(F.col("is_current")).count() == 2
+
+
+def test_reset_empties_the_warehouse_without_deleting_files(spark, scratch):
+    src, wh = build(spark, scratch, BASE)
+    loads.load_warehouse(spark, src, wh, d("2025-03-31"))
+    batches_before = len(wh.visible_batches("fact_claim"))
+    loads.init_warehouse(spark, wh, reset=True)
+    assert wh.table("fact_claim").count() == 0 and wh.table("dim_member").count() == 1
+    assert batches_before >= 1
+    fresh = Warehouse(spark, wh.root)
+    again = audit(loads.load_warehouse(spark, src, fresh, d("2025-03-31")))
+    # Commits from before the reset do not count, so the same load runs again in full.
+    assert again["fact_claim"] == (2, 3) and fresh.table("fact_claim").count() == 2
