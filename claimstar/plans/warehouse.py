@@ -71,10 +71,7 @@ def init_warehouse(spark: SparkSession, wh: Warehouse, reset: bool = False) -> N
     if wh.commits() and not reset:
         return
 
-    def empty(table: str) -> DataFrame:
-        return spark.createDataFrame([], WAREHOUSE_SCHEMAS[table])
-
-    tables = {name: empty(name) for name in WAREHOUSE_SCHEMAS}
+    tables: dict[str, DataFrame | None] = {name: None for name in WAREHOUSE_SCHEMAS}
     for name in ("dim_plan", "dim_diagnosis", "dim_procedure", "dim_member", "dim_provider"):
         tables[name] = dims.unknown_only(spark, name)
     load_id = f"init-{len(wh.load_ids())}" if reset else "init"
@@ -115,7 +112,8 @@ def _run_step(
         # Materialize the new version once: the checks, the count and the write share it.
         new_dim = new_dim.checkpoint(eager=True)
         dims.check_dimension(new_dim, step)
-        n = new_dim.count() - current.count()
+        before = wh.table_rows(step)
+        n = new_dim.count() - (current.count() if before is None else before)
         wh.publish(load_id, step, [TableWrite(step, new_dim)], rows_written=n)
         return n, 0
     if step == "fact_claim":

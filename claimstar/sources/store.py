@@ -131,10 +131,13 @@ def _safe(text: str) -> str:
 
 @dataclass(frozen=True)
 class TableWrite:
-    """One table write inside a publish: ``mode`` is ``replace`` or ``append``."""
+    """One table write inside a publish: ``mode`` is ``replace`` or ``append``.
+
+    A ``df`` of None replaces the table with no rows without writing any file.
+    """
 
     table: str
-    df: DataFrame
+    df: DataFrame | None
     mode: str = "replace"
 
 
@@ -200,8 +203,8 @@ class Warehouse:
             if r["table_name"] != table:
                 continue
             if r["mode"] == "replace":
-                batches = [r["batch"]]
-            elif r["batch"] not in batches:
+                batches = [r["batch"]] if r["batch"] else []
+            elif r["batch"] and r["batch"] not in batches:
                 batches.append(r["batch"])
         return batches
 
@@ -285,6 +288,8 @@ class Warehouse:
         return F.broadcast(df) if rows <= max_rows else df
 
     def _write_batch(self, write: TableWrite, batch: str) -> tuple[int, int | None, dt.datetime | None]:
+        if write.df is None:
+            return 0, None, None
         df = write.df.select(*WAREHOUSE_SCHEMAS[write.table].fieldNames())
         keys = CLUSTER_KEYS.get(write.table, [])
         writer_df = df
@@ -331,8 +336,8 @@ class Warehouse:
             seq = max((r["seq"] for r in self.commits()), default=0) + 1
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             rows = [
-                (seq, load_id, step, w.table, batch, w.mode, int(rows_written), int(rows_rejected), watermark, now,
-                 n, k, t)
+                (seq, load_id, step, w.table, batch if w.df is not None else None, w.mode, int(rows_written),
+                 int(rows_rejected), watermark, now, n, k, t)
                 for w, (n, k, t) in zip(writes, written)
             ] or [
                 (seq, load_id, step, None, None, None, int(rows_written), int(rows_rejected), watermark, now,
