@@ -149,7 +149,12 @@ def latest_network_status_per_provider(history: DataFrame) -> DataFrame:
 def stage_members(members: DataFrame, history: DataFrame, plans: DataFrame) -> DataFrame:
     """Each member with its latest plan, the plan's name and type, and its business date."""
     latest = latest_plan_per_member(history)
-    plan_attrs = broadcast_if_small(plans.select("plan_id", "plan_name", "plan_type").dropDuplicates(["plan_id"]))
+    # A repeated plan id resolves to one deterministic row, so no member is staged twice.
+    plan_attrs = broadcast_if_small(
+        plans.groupBy("plan_id")
+        .agg(F.max(F.struct("plan_name", "plan_type")).alias("_p"))
+        .select("plan_id", "_p.plan_name", "_p.plan_type")
+    )
     staged = members.join(latest, "member_id", "left").join(plan_attrs, "plan_id", "left")
     return staged.select(
         "member_id", "first_name", "last_name", "date_of_birth", "gender", "state", "zip_code",
