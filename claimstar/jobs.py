@@ -326,6 +326,14 @@ def open_plan_rows_per_member(spark: SparkSession, source_dir: str) -> DataFrame
     return quality.open_plan_rows_per_member(_src(spark, source_dir).member_plan_history)
 
 
+def resubmitted_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.resubmitted_claims(_src(spark, source_dir).claims)
+
+
+def repeated_claim_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.repeated_claim_lines(_src(spark, source_dir).claim_lines)
+
+
 def source_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.source_constraint_violations(spark, _src(spark, source_dir))
 

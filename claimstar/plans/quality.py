@@ -271,3 +271,63 @@ def source_constraint_violations(spark: SparkSession, src: SourceTables) -> Data
     for table, col, target, target_col in SOURCE_FOREIGN_KEYS:
         parts.append(foreign_key_violations(table, src.get(table), col, src.get(target), target_col))
     return union_all(spark, parts)
+
+
+# --- repeated billing in the extract ------------------------------------------------------
+
+# What a submission consists of: who, by whom, when, and the amount billed. Allowed
+# and paid amounts are adjudication results and may differ between copies.
+RESUBMISSION_KEY = ["member_id", "provider_id", "service_date", "total_billed"]
+
+
+def resubmitted_claims(claims: DataFrame) -> DataFrame:
+    """Groups of two or more claims with the same member, provider, service date and
+    billed amount: resubmissions under a new id. One row per group with its size,
+    the earliest claim (by processed date, then id), the processing span, the number
+    of copies denied and the total paid across copies. Aggregated per group, so a
+    large group never becomes a list in one row."""
+    first = F.struct("processed_date", "claim_id")
+    return (
+        claims.groupBy(*RESUBMISSION_KEY)
+        .agg(
+            F.count(F.lit(1)).cast(LongType()).alias("claim_count"),
+            F.min(first).alias("_first"),
+            F.max("processed_date").alias("last_processed"),
+            F.count_if(F.col("claim_status") == "Denied").cast(LongType()).alias("denied_copies"),
+            F.sum("total_paid").cast(DecimalType(22, 2)).alias("paid_across_copies"),
+        )
+        .where(F.col("claim_count") > 1)
+        .select(
+            *RESUBMISSION_KEY,
+            "claim_count",
+            F.col("_first.claim_id").alias("first_claim_id"),
+            F.col("_first.processed_date").alias("first_processed"),
+            "last_processed",
+            "denied_copies",
+            "paid_across_copies",
+        )
+    )
+
+
+LINE_REPEAT_COLUMNS = ["procedure_code", "diagnosis_code", "place_of_service", "units", "billed_amount", "allowed_amount", "paid_amount"]
+
+
+def repeated_claim_lines(claim_lines: DataFrame) -> DataFrame:
+    """Lines that repeat the line numbered just before them on the same claim (same
+    codes, place, units and amounts, NULLs equal): likely double billing. An
+    equi-join on (claim id, line number - 1), so no claim's lines meet in one task."""
+    previous = claim_lines.select(
+        F.col("claim_id").alias("_cid"),
+        (F.col("line_number") + 1).alias("_next"),
+        F.col("claim_line_id").alias("previous_line_id"),
+        *[F.col(c).alias(f"_p_{c}") for c in LINE_REPEAT_COLUMNS],
+    )
+    same = F.lit(True)
+    for c in LINE_REPEAT_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    joined = claim_lines.join(
+        previous, (F.col("claim_id") == F.col("_cid")) & (F.col("line_number") == F.col("_next")), "inner"
+    )
+    return joined.where(same).select(
+        "claim_id", "line_number", "claim_line_id", "previous_line_id", "procedure_code", "billed_amount", "paid_amount"
+    )

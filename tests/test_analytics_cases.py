@@ -188,3 +188,31 @@ def test_threshold_uses_the_unrounded_rate(spark, scratch, failing, rate, status
     wh.publish("case", "facts", [TableWrite("fact_claim", facts)])
     row = [r for r in quality.quality_report(wh).collect() if r.check_name == "provider_anachronistic_claims"][0]
     assert (row.total_rows_evaluated, row.pass_rate_pct, row.status) == (100_000, rate, status)
+
+
+def test_resubmissions_and_repeated_lines_on_awkward_rows(spark):
+    from claimstar.plans.quality import repeated_claim_lines, resubmitted_claims
+    from claimstar.sources.schemas import SOURCE_SCHEMAS
+
+    def claim(cid, processed, status="Paid", billed="10.00"):
+        return (cid, "M1", "P1", d("2026-01-05"), d(processed), "Professional", status, None,
+                D(billed), D("8.00"), D("5.00"), D("1.00"), 1, None)
+
+    claims = spark.createDataFrame(
+        [claim("C3", "2026-02-01", "Denied"), claim("C1", "2026-01-10"), claim("C2", "2026-01-10", "Denied"),
+         claim("C9", "2026-01-11", billed="10.01")],
+        SOURCE_SCHEMAS["claims"],
+    )
+    (row,) = resubmitted_claims(claims).collect()
+    assert (row.claim_count, row.first_claim_id, row.last_processed, row.denied_copies) == (3, "C1", d("2026-02-01"), 2)
+
+    def line(lid, n, proc, units="1.00"):
+        return (lid, "C1", n, d("2026-01-05"), proc, None, "11", None if units is None else D(units),
+                D("3.00"), D("2.00"), D("1.00"), D("0.00"))
+
+    lines = spark.createDataFrame(
+        [line(1, 1, None, None), line(2, 2, None, None), line(3, 3, "99213"), line(4, 5, "99213")],
+        SOURCE_SCHEMAS["claim_lines"],
+    )
+    # Line 2 repeats line 1 (NULL codes and units count as equal); line 5 has no line 4 before it.
+    assert [(r.line_number, r.previous_line_id) for r in repeated_claim_lines(lines).collect()] == [(2, 1)]
