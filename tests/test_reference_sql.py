@@ -40,3 +40,57 @@ def test_surrogate_keys_are_distinct_and_dense(spark, data_dir, table, key):
     keys = [r[0] for r in wh.table(table).where(f"{key} > 0").select(key).collect()]
     assert len(keys) == len(set(keys))
     assert sorted(keys) == list(range(1, len(keys) + 1))
+
+
+APPROXIMATE = {
+    "approx_network_cost_comparison": ("network_cost_comparison", ["year_number", "network_status"], "unique_members"),
+    "approx_diagnosis_category_spend": ("diagnosis_category_spend", ["diagnosis_category", "icd_chapter"], "claim_count"),
+    "approx_member_utilization_by_plan": ("member_utilization_by_plan", ["plan_type", "year_month"], "member_count"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(APPROXIMATE))
+def test_approximate_distinct_counts_stay_within_five_percent(spark, data_dir, name):
+    exact_name, keys, counted = APPROXIMATE[name]
+    folder = f"{data_dir}/sf0.01"
+    approx = {tuple(r[k] for k in keys): r for r in getattr(jobs, name)(spark, folder).collect()}
+    exact = {tuple(r[k] for k in keys): r for r in getattr(jobs, exact_name)(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    for key, row in exact.items():
+        want, got = row[counted], approx[key][counted]
+        if want is None:
+            assert got is None
+        else:
+            assert abs(got - want) <= 0.05 * want
+        for col in row.__fields__:
+            if col != counted and not col.startswith(("paid_per", "claims_per")):
+                assert approx[key][col] == row[col]
+
+
+def test_approximate_median_rank_error_is_within_one_percent(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_dir}/sf0.01"
+    approx = {r.cohort_year: r for r in jobs.approx_cohort_median(spark, folder).collect()}
+    exact = {r.cohort_year: r for r in jobs.cohort_first_year(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    wh = jobs.warehouse_for(spark, folder)
+    members = wh.table("dim_member")
+    current = members.where(F.col("is_current") & (F.year("enrollment_date") >= 2022)).select("member_id", "enrollment_date")
+    keys = members.select("member_key", "member_id").join(current, "member_id")
+    counts = (
+        wh.table("fact_claim").join(keys, "member_key")
+        .where((F.col("service_date") >= F.col("enrollment_date"))
+               & (F.col("service_date") <= F.add_months("enrollment_date", 12)))
+        .groupBy("member_id", "enrollment_date").count()
+        .select(F.trunc("enrollment_date", "year").alias("cohort"), "count")
+        .collect()
+    )
+    for cohort, row in exact.items():
+        values = [r["count"] for r in counts if r["cohort"] == cohort]
+        v = approx[cohort].median_claims
+        below = sum(1 for x in values if x < v)
+        above = sum(1 for x in values if x > v)
+        size = row.cohort_size
+        assert len(values) == size and approx[cohort].cohort_size == size
+        assert below <= 0.51 * size and above <= 0.51 * size
