@@ -1,0 +1 @@
+"""Column expressions shared by loads and analytics, all built from Spark functions."""

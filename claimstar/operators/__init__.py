@@ -1,0 +1 @@
+"""Generic operators: keys, slowly changing dimensions, lookups, constraints, sampling."""

@@ -1,0 +1 @@
+"""Warehouse jobs: calendar, dimension and fact loads, analytics, quality checks, synthetic data."""

@@ -1,0 +1 @@
+"""Schemas, typed reads of the extract, and the versioned warehouse store."""

@@ -1,0 +1 @@
+"""Structured Streaming loads of claim headers and lines."""
