@@ -32,10 +32,6 @@ def year_month(d: str | Column) -> Column:
     return F.date_format(col(d), "yyyy-MM")
 
 
-def year_start(year: int) -> Column:
-    return F.lit(dt.date(year, 1, 1))
-
-
 def differs(a: str | Column, b: str | Column) -> Column:
     """Null-safe inequality: NULL vs NULL is equal, NULL vs a value differs."""
     return ~col(a).eqNullSafe(col(b))

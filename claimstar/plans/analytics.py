@@ -31,7 +31,8 @@ PAID = "Paid"
 DENIED = "Denied"
 ALERT_FLAG = "ALERT: >$1M YTD"
 
-D22 = DecimalType(22, 2)
+# Type of a sum of money columns: Spark widens decimal(12,2) sums to decimal(22,2).
+SUM_MONEY = DecimalType(22, 2)
 
 
 def add_months(day: dt.date, months: int) -> dt.date:
@@ -47,7 +48,7 @@ def _paid(df: DataFrame) -> DataFrame:
     return df.where(F.col("claim_status") == PAID)
 
 
-# --- A1 ---------------------------------------------------------------------------------
+# --- top providers year over year --------------------------------------------------------
 
 
 def top_providers_yoy(wh: Warehouse, as_of: dt.date, n: int = 20) -> DataFrame:
@@ -69,7 +70,7 @@ def top_providers_yoy(wh: Warehouse, as_of: dt.date, n: int = 20) -> DataFrame:
     per_name = (
         per_key.join(providers, "provider_key")
         .groupBy("provider_name", "specialty", "yr")
-        .agg(F.sum("paid").cast(D22).alias("paid"))
+        .agg(F.sum("paid").cast(SUM_MONEY).alias("paid"))
     )
     cy = per_name.where(F.col("yr") == y).select("provider_name", "specialty", F.col("paid").alias("cy_paid"))
     py = per_name.where(F.col("yr") == y - 1).select(
@@ -98,7 +99,7 @@ def top_providers_yoy(wh: Warehouse, as_of: dt.date, n: int = 20) -> DataFrame:
     return result.orderBy(*order)
 
 
-# --- A2 ---------------------------------------------------------------------------------
+# --- diagnosis category spend ------------------------------------------------------------
 
 
 def diagnosis_category_spend(wh: Warehouse, as_of: dt.date, approx: bool = False) -> DataFrame:
@@ -118,7 +119,7 @@ def diagnosis_category_spend(wh: Warehouse, as_of: dt.date, approx: bool = False
         .groupBy("diagnosis_category", "icd_chapter")
         .agg(
             distinct_claims.alias("claim_count"),
-            F.sum("paid_amount").cast(D22).alias("total_paid"),
+            F.sum("paid_amount").cast(SUM_MONEY).alias("total_paid"),
             F.count(F.lit(1)).alias("_lines"),
         )
     )
@@ -132,7 +133,7 @@ def diagnosis_category_spend(wh: Warehouse, as_of: dt.date, approx: bool = False
     ).orderBy(F.col("total_paid").desc(), "diagnosis_category", "icd_chapter")
 
 
-# --- A3 ---------------------------------------------------------------------------------
+# --- member utilization by plan ----------------------------------------------------------
 
 
 def member_utilization_by_plan(wh: Warehouse, as_of: dt.date, approx: bool = False) -> DataFrame:
@@ -177,7 +178,7 @@ def member_utilization_by_plan(wh: Warehouse, as_of: dt.date, approx: bool = Fal
     ).orderBy(F.col("year_month").asc_nulls_last(), F.col("plan_type").asc_nulls_last())
 
 
-# --- A4 ---------------------------------------------------------------------------------
+# --- denial rate by specialty ------------------------------------------------------------
 
 
 def denial_rate_by_specialty(wh: Warehouse, as_of: dt.date, min_claims: int = 100) -> DataFrame:
@@ -201,7 +202,7 @@ def denial_rate_by_specialty(wh: Warehouse, as_of: dt.date, min_claims: int = 10
         .agg(
             F.sum("n").cast(LongType()).alias("total_claims"),
             F.sum("d").cast(LongType()).alias("denied_claims"),
-            F.coalesce(F.sum("db"), F.lit(decimal.Decimal("0.00"))).cast(D22).alias("denied_billed_amount"),
+            F.coalesce(F.sum("db"), F.lit(decimal.Decimal("0.00"))).cast(SUM_MONEY).alias("denied_billed_amount"),
         )
         .where(F.col("total_claims") > min_claims)
     )
@@ -217,7 +218,7 @@ def denial_rate_by_specialty(wh: Warehouse, as_of: dt.date, min_claims: int = 10
     ).orderBy(F.col("denial_rate_pct").desc_nulls_first(), "specialty", "claim_type")
 
 
-# --- A5 ---------------------------------------------------------------------------------
+# --- network cost comparison -------------------------------------------------------------
 
 
 def network_cost_comparison(wh: Warehouse, as_of: dt.date, approx: bool = False) -> DataFrame:
@@ -240,7 +241,7 @@ def network_cost_comparison(wh: Warehouse, as_of: dt.date, approx: bool = False)
         .agg(
             distinct_members.alias("unique_members"),
             F.sum("n").cast(LongType()).alias("claim_count"),
-            F.sum("paid").cast(D22).alias("total_paid"),
+            F.sum("paid").cast(SUM_MONEY).alias("total_paid"),
         )
     )
     return grouped.select(
@@ -253,7 +254,7 @@ def network_cost_comparison(wh: Warehouse, as_of: dt.date, approx: bool = False)
     ).orderBy("year_number", F.col("network_status").asc_nulls_last())
 
 
-# --- A6 ---------------------------------------------------------------------------------
+# --- monthly volume trend ----------------------------------------------------------------
 
 
 def monthly_volume_trend(wh: Warehouse, as_of: dt.date, months: int = 24, window: int = 3) -> DataFrame:
@@ -264,7 +265,7 @@ def monthly_volume_trend(wh: Warehouse, as_of: dt.date, months: int = 24, window
         wh.table("fact_claim", min_year=start.year)
         .where(F.col("service_date") >= F.lit(start))
         .groupBy(year_month("service_date").alias("year_month"))
-        .agg(F.count(F.lit(1)).alias("claim_count"), F.sum("total_paid").cast(D22).alias("paid_amount"))
+        .agg(F.count(F.lit(1)).alias("claim_count"), F.sum("total_paid").cast(SUM_MONEY).alias("paid_amount"))
     )
     return rolling_months(monthly, window)
 
@@ -288,13 +289,13 @@ def rolling_months(monthly: DataFrame, window: int = 3) -> DataFrame:
     return rolled.select(
         "year_month",
         F.col("claim_count").cast(LongType()).alias("claim_count"),
-        F.col("paid_amount").cast(D22).alias("paid_amount"),
+        F.col("paid_amount").cast(SUM_MONEY).alias("paid_amount"),
         round_div_long("_sc", "_rows").alias("rolling_3mo_claims"),
-        round_div(F.col("_sp").cast(DecimalType(24, 2)), "_rows", 2).cast(D22).alias("rolling_3mo_paid"),
+        round_div(F.col("_sp").cast(DecimalType(24, 2)), "_rows", 2).cast(SUM_MONEY).alias("rolling_3mo_paid"),
     ).orderBy("year_month")
 
 
-# --- A7 ---------------------------------------------------------------------------------
+# --- first-year cohorts ------------------------------------------------------------------
 
 
 def cohort_first_year(wh: Warehouse, min_year: int = 2022, months: int = 12, approx: bool = False) -> DataFrame:
@@ -343,7 +344,7 @@ def cohort_first_year(wh: Warehouse, min_year: int = 2022, months: int = 12, app
     ).orderBy("cohort_year")
 
 
-# --- A8 ---------------------------------------------------------------------------------
+# --- provider year-to-date ---------------------------------------------------------------
 
 
 def provider_ytd_cumulative(
@@ -363,7 +364,7 @@ def provider_ytd_cumulative(
         _paid(wh.table("fact_claim", years=[y]))
         .where(F.year("service_date") == y)
         .groupBy("provider_key", "service_date")
-        .agg(F.sum("total_paid").cast(D22).alias("daily_paid"))
+        .agg(F.sum("total_paid").cast(SUM_MONEY).alias("daily_paid"))
     )
     running = Window.partitionBy("provider_key").orderBy("service_date").rowsBetween(Window.unboundedPreceding, 0)
     ytd = daily.withColumn("ytd_cumulative_paid", F.sum("daily_paid").over(running).cast(DecimalType(32, 2)))

@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType
 from claimstar.functions.columns import OPEN_END, UNKNOWN_START, later_of
 from claimstar.operators.constraints import ConstraintViolation, require_valid
 from claimstar.operators.joins import broadcast_if_small
+from claimstar.operators.keys import with_unknown_member
 from claimstar.operators.scd import latest_per_key, multiple_current_rows, scd1_upsert, scd2_merge
 from claimstar.sources.schemas import (
     DIM_DIAGNOSIS,
@@ -66,14 +67,11 @@ DIM_SCHEMAS = {
 def unknown_only(spark: SparkSession, table: str) -> DataFrame:
     """A dimension holding only its unknown row: the state of a fresh warehouse."""
     schema = DIM_SCHEMAS[table]
-    row = UNKNOWN_ROWS[table]
-    values = []
-    for f in schema.fields:
-        v = row.get(f.name)
-        if isinstance(f.dataType, DecimalType) and v is not None:
-            v = decimal.Decimal(v)
-        values.append(v)
-    return spark.createDataFrame([tuple(values)], schema)
+    row = {
+        k: decimal.Decimal(v) if isinstance(schema[k].dataType, DecimalType) and v is not None else v
+        for k, v in UNKNOWN_ROWS[table].items()
+    }
+    return with_unknown_member(spark.createDataFrame([], schema), row)
 
 
 # --- Type 1 ---------------------------------------------------------------------------

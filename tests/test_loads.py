@@ -83,7 +83,7 @@ def test_first_load_routes_rejects_and_links_lines(spark, scratch):
     got = audit(loads.load_warehouse(spark, src, wh, d("2025-03-31")))
     assert got["dim_date"] == (4018, 0)
     assert got["dim_member"] == (2, 0) and got["dim_provider"] == (2, 0)
-    # C1 predates M1's only version (T1); C3's provider P2 has no history, so it starts at as_of.
+    # C1 predates M1's only version; C3's provider P2 has no history, so its version starts at as_of.
     assert got["fact_claim"] == (2, 3)
     assert got["fact_claim_line"] == (3, 1)
     dlq = {r.claim_id: r for r in wh.table("dlq_claim_load").collect()}
@@ -156,8 +156,10 @@ def test_second_load_versions_members_and_honours_watermark(spark, scratch):
     )
     assert versions == [("PA", d("2025-01-01"), d("2025-06-30"), False), ("PB", d("2025-07-01"), d("9999-12-31"), True)]
     loaded = {r.claim_id for r in wh2.table("fact_claim").collect()}
-    # C7 was processed on the first load's watermark day, so it is never picked up (T7).
+    # C7 was processed on the first load's watermark day, so it is never picked up.
     assert "C6" in loaded and "C7" not in loaded
+    # The second line load started from the first load's day.
+    assert loads.line_watermark(wh2) == "2025-03-01"
 
 
 def test_reloaded_claim_aborts_and_publishes_nothing(spark, scratch):
