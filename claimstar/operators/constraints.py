@@ -61,10 +61,16 @@ def unique_violations(table: str, df: DataFrame, cols: Sequence[str]) -> DataFra
 
 
 def foreign_key_violations(table: str, df: DataFrame, col: str, target: DataFrame, target_col: str) -> DataFrame:
-    """Rows whose non-NULL ``col`` is absent from ``target.target_col`` (exact match)."""
+    """Rows whose non-NULL ``col`` is absent from ``target.target_col`` (exact match).
+
+    The referencing rows are first counted per value (combined map-side), so the
+    anti-join sees one row per distinct value: a value carried by a large share
+    of the rows cannot overload one task.
+    """
     keys = target.select(F.col(target_col).alias("_fk")).distinct()
-    missing = df.select(col).where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_fk"), "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast(LongType()).alias("violations")).select(
+    per_value = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+    missing = per_value.join(keys, F.col(col) == F.col("_fk"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast(LongType()).alias("violations")).select(
         F.lit(table).alias("table_name"),
         F.lit("foreign_key").alias("rule"),
         F.lit(col).alias("columns"),
