@@ -224,3 +224,26 @@ def test_reset_empties_the_warehouse_without_deleting_files(spark, scratch):
     again = audit(loads.load_warehouse(spark, src, fresh, d("2025-03-31")))
     # Commits from before the reset do not count, so the same load runs again in full.
     assert again["fact_claim"] == (2, 3) and fresh.table("fact_claim").count() == 2
+
+
+def test_crash_between_writing_files_and_committing_leaves_nothing_visible(spark, scratch, monkeypatch):
+    src, wh = build(spark, scratch, BASE)
+    real_publish = Warehouse.publish
+
+    def write_then_crash(self, load_id, step, writes, *args, **kwargs):
+        if step == "fact_claim":
+            for w in writes:
+                self._write_batch(w, f"{load_id}.{step}")
+            raise RuntimeError("driver lost before the commit")
+        return real_publish(self, load_id, step, writes, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "publish", write_then_crash)
+    with pytest.raises(RuntimeError):
+        loads.load_warehouse(spark, src, wh, d("2025-03-31"))
+    monkeypatch.setattr(Warehouse, "publish", real_publish)
+    after_crash = Warehouse(spark, wh.root)
+    assert after_crash.table("fact_claim").count() == 0 and after_crash.table("dlq_claim_load").count() == 0
+    resumed = audit(loads.load_warehouse(spark, src, after_crash, d("2025-03-31")))
+    assert resumed["fact_claim"] == (2, 3) and resumed["fact_claim_line"] == (3, 1)
+    ids = [r.claim_id for r in after_crash.table("fact_claim").collect()]
+    assert sorted(ids) == ["C2", "C5"]
