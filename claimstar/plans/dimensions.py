@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from claimstar.functions.columns import OPEN_END, UNKNOWN_START, later_of
-from claimstar.operators.constraints import ConstraintViolation, require_valid
+from claimstar.operators.constraints import (
+    ConstraintViolation,
+    not_null_violations,
+    require_valid,
+    union_all,
+    unique_violations,
+)
 from claimstar.operators.joins import broadcast_if_small
 from claimstar.operators.keys import with_unknown_member
-from claimstar.operators.scd import latest_per_key, multiple_current_rows, scd1_upsert, scd2_merge
+from claimstar.operators.scd import latest_per_key, scd1_upsert, scd2_merge
 from claimstar.sources.schemas import (
     DIM_DIAGNOSIS,
     DIM_MEMBER,
@@ -179,14 +185,17 @@ def stage_providers(providers: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _check_type2(dim: DataFrame, table: str, natural_key: str) -> None:
-    dupes = multiple_current_rows(dim, natural_key)
-    if not dupes.isEmpty():
-        raise ConstraintViolation(f"{table}: a {natural_key} has more than one current row")
-    require_valid(
-        table,
-        dim,
-        not_null=[f.name for f in DIM_SCHEMAS[table].fields if not f.nullable],
-    )
+    """Not-null columns, unique surrogate keys and one current row per natural key,
+    counted in one job."""
+    surrogate = DIM_SCHEMAS[table].fields[0].name
+    parts = [
+        not_null_violations(table, dim, [f.name for f in DIM_SCHEMAS[table].fields if not f.nullable]),
+        unique_violations(table, dim, [surrogate]),
+        unique_violations(f"{table} (current rows)", dim.where(F.col("is_current")), [natural_key]),
+    ]
+    bad = union_all(dim.sparkSession, parts).where(F.col("violations") > 0).collect()
+    if bad:
+        raise ConstraintViolation("; ".join(f"{r['table_name']}: {r['rule']}({r['columns']}) x{r['violations']}" for r in bad))
 
 
 def load_dim_member(dim: DataFrame, staged: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:

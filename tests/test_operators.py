@@ -13,7 +13,7 @@ from claimstar.operators.constraints import check_table
 from claimstar.operators.keys import assign_keys
 from claimstar.operators.lookup import new_rows_only, point_in_time_lookup, route_rejects
 from claimstar.operators.sampling import sample_exact
-from claimstar.operators.scd import latest_per_key, scd2_merge
+from claimstar.operators.scd import latest_per_key, multiple_current_rows, scd2_merge
 from claimstar.plans.calendar import build_dim_date
 
 from conftest import d
@@ -234,3 +234,11 @@ def test_point_in_time_lookup_splits_hot_keys_and_matches_the_plain_join(spark):
     plain = point_in_time_lookup(claims, dim, natural_key="member_id", on_date="service_date", take=["member_key"])
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
     assert split.count() == 3000
+
+
+def test_multiple_current_rows_reports_only_keys_with_two_or_more(spark):
+    dim = spark.createDataFrame(
+        [(1, "M1", True), (2, "M1", True), (3, "M2", True), (4, "M2", False), (5, "M3", False)],
+        "member_key long, member_id string, is_current boolean",
+    )
+    assert [(r.member_id, r.current_rows) for r in multiple_current_rows(dim, "member_id").collect()] == [("M1", 2)]
