@@ -94,3 +94,25 @@ def test_approximate_median_rank_error_is_within_one_percent(spark, data_dir):
         size = row.cohort_size
         assert len(values) == size and approx[cohort].cohort_size == size
         assert below <= 0.51 * size and above <= 0.51 * size
+
+
+@pytest.mark.parametrize("name,key", [("replay_dim_member_history", "member_id"), ("replay_dim_provider_history", "provider_id")])
+def test_replayed_versions_have_one_current_row_and_do_not_overlap(spark, data_dir, name, key):
+    from pyspark.sql import functions as F
+
+    dim = getattr(jobs, name)(spark, f"{data_dir}/sf0.001").where(F.col(key) != "N/A")
+    per_key = dim.groupBy(key).agg(F.count_if("is_current").alias("current"))
+    assert per_key.where(F.col("current") != 1).count() == 0
+    # Non-empty versions of one key never share a day; a same-date change leaves an empty interval.
+    real = dim.where(F.col("effective_start") <= F.col("effective_end")).select(
+        key, "effective_start", "effective_end", F.monotonically_increasing_id().alias("v")
+    ).checkpoint(eager=True)
+    a, b = real.alias("a"), real.alias("b")
+    overlaps = a.join(
+        b,
+        (F.col(f"a.{key}") == F.col(f"b.{key}"))
+        & (F.col("a.v") < F.col("b.v"))
+        & (F.col("a.effective_start") <= F.col("b.effective_end"))
+        & (F.col("b.effective_start") <= F.col("a.effective_end")),
+    )
+    assert overlaps.count() == 0
