@@ -116,3 +116,31 @@ def test_replayed_versions_have_one_current_row_and_do_not_overlap(spark, data_d
         & (F.col("b.effective_start") <= F.col("a.effective_end")),
     )
     assert overlaps.count() == 0
+
+
+def test_line_code_keys_map_back_to_each_lines_own_code(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_dir}/sf0.01"
+    keys = jobs.line_code_keys(spark, folder)
+    lines = spark.read.parquet(f"{folder}/claim_lines.parquet").select("claim_line_id", "procedure_code", "diagnosis_code")
+    assert keys.count() == lines.count() == keys.select("claim_line_id").distinct().count()
+    wh = jobs.warehouse_for(spark, folder)
+    procs = wh.table("dim_procedure").select("procedure_key", F.col("procedure_code").alias("_pc"))
+    diags = wh.table("dim_diagnosis").select("diagnosis_key", F.col("diagnosis_code").alias("_dc"))
+    known_p = spark.read.parquet(f"{folder}/procedure_codes.parquet").select(F.col("procedure_code").alias("_kp"))
+    known_d = spark.read.parquet(f"{folder}/diagnosis_codes.parquet").select(F.col("diagnosis_code").alias("_kd"))
+    joined = (
+        lines.join(keys, "claim_line_id")
+        .join(procs, "procedure_key", "left")
+        .join(diags, "diagnosis_key", "left")
+        .join(known_p, F.col("procedure_code") == F.col("_kp"), "left")
+        .join(known_d, F.col("diagnosis_code") == F.col("_kd"), "left")
+    )
+    wrong = joined.where(
+        ((F.col("procedure_key") == -1) != F.col("_kp").isNull())
+        | ((F.col("procedure_key") != -1) & (F.col("_pc") != F.col("procedure_code")))
+        | ((F.col("diagnosis_key") == -1) != F.col("_kd").isNull())
+        | ((F.col("diagnosis_key") != -1) & (F.col("_dc") != F.col("diagnosis_code")))
+    )
+    assert wrong.count() == 0
