@@ -144,3 +144,13 @@ def test_line_code_keys_map_back_to_each_lines_own_code(spark, data_dir):
         | ((F.col("diagnosis_key") != -1) & (F.col("_dc") != F.col("diagnosis_code")))
     )
     assert wrong.count() == 0
+
+
+def test_assigned_surrogate_keys_are_distinct_above_the_maximum_and_stable(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    first = {r.member_id: r.member_key for r in jobs.assign_surrogate_keys(spark, folder).collect()}
+    second = {r.member_id: r.member_key for r in jobs.assign_surrogate_keys(spark, folder, max_key=1000).collect()}
+    members = spark.read.parquet(f"{folder}/members.parquet").count()
+    assert len(first) == members and len(set(first.values())) == members
+    assert min(first.values()) == 1001 and max(first.values()) == 1000 + members
+    assert first == second
