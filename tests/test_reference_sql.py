@@ -154,3 +154,25 @@ def test_assigned_surrogate_keys_are_distinct_above_the_maximum_and_stable(spark
     assert len(first) == members and len(set(first.values())) == members
     assert min(first.values()) == 1001 and max(first.values()) == 1000 + members
     assert first == second
+
+
+def test_header_rejects_partition_the_staged_claims_and_carry_the_staged_row(spark, data_dir):
+    import json
+
+    folder = f"{data_dir}/sf0.01"
+    rejects = jobs.claim_load_rejects(spark, folder).collect()
+    loaded = {r.claim_id for r in jobs.load_fact_claim(spark, folder).select("claim_id").collect()}
+    rejected = [r.claim_id for r in rejects]
+    staged = spark.read.parquet(f"{folder}/claims.parquet").count()
+    assert len(rejected) == len(set(rejected)) and not loaded & set(rejected)
+    assert len(loaded) + len(rejected) == staged
+    fields = {
+        "claim_id", "date_key", "member_key", "provider_key", "service_date", "processed_date", "claim_type",
+        "claim_status", "denial_reason", "total_billed", "total_allowed", "total_paid", "member_liability",
+        "line_count", "error_type",
+    }
+    for r in rejects:
+        payload = json.loads(r.source_payload)
+        assert set(payload) == fields and payload["error_type"] == r.error_type and payload["claim_id"] == r.claim_id
+        assert r.error_type in ("MISSING_MEMBER", "MISSING_PROVIDER")
+        assert (payload["member_key"] is None) == (r.error_type == "MISSING_MEMBER")
