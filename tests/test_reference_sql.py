@@ -176,3 +176,19 @@ def test_header_rejects_partition_the_staged_claims_and_carry_the_staged_row(spa
         assert set(payload) == fields and payload["error_type"] == r.error_type and payload["claim_id"] == r.claim_id
         assert r.error_type in ("MISSING_MEMBER", "MISSING_PROVIDER")
         assert (payload["member_key"] is None) == (r.error_type == "MISSING_MEMBER")
+
+
+def test_line_rejects_and_line_facts_cover_every_source_line_once(spark, data_dir):
+    import json
+
+    folder = f"{data_dir}/sf0.01"
+    rejects = jobs.claim_line_load_rejects(spark, folder).collect()
+    facts = jobs.load_fact_claim_line(spark, folder).select("claim_id", "claim_line_number").collect()
+    loaded = {(r.claim_id, r.claim_line_number) for r in facts}
+    rejected = [(json.loads(r.source_payload)["claim_id"], json.loads(r.source_payload)["claim_line_number"]) for r in rejects]
+    source = spark.read.parquet(f"{folder}/claim_lines.parquet").count()
+    assert len(loaded) == len(facts) and len(rejected) == len(set(rejected)) and not loaded & set(rejected)
+    assert len(loaded) + len(rejected) == source
+    for r in rejects:
+        payload = json.loads(r.source_payload)
+        assert r.error_type == "MISSING_CLAIM" and payload["claim_key"] is None and payload["claim_id"] == r.claim_id
