@@ -192,3 +192,13 @@ def test_line_rejects_and_line_facts_cover_every_source_line_once(spark, data_di
     for r in rejects:
         payload = json.loads(r.source_payload)
         assert r.error_type == "MISSING_CLAIM" and payload["claim_key"] is None and payload["claim_id"] == r.claim_id
+
+
+def test_sample_exact_draws_unchanged_member_rows_reproducibly(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    members = {tuple(r) for r in spark.read.parquet(f"{folder}/members.parquet").collect()}
+    a = [tuple(r) for r in jobs.sample_exact(spark, folder).collect()]
+    b = [tuple(r) for r in jobs.sample_exact(spark, folder).collect()]
+    c = [tuple(r) for r in jobs.sample_exact(spark, folder, seed=7).collect()]
+    assert len(a) == 1000 and len(set(a)) == 1000 and set(a) <= members
+    assert sorted(a) == sorted(b) and sorted(a) != sorted(c)
