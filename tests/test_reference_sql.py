@@ -202,3 +202,15 @@ def test_sample_exact_draws_unchanged_member_rows_reproducibly(spark, data_dir):
     c = [tuple(r) for r in jobs.sample_exact(spark, folder, seed=7).collect()]
     assert len(a) == 1000 and len(set(a)) == 1000 and set(a) <= members
     assert sorted(a) == sorted(b) and sorted(a) != sorted(c)
+
+
+def test_replay_audit_writes_the_calendar_once_and_loads_each_claim_once(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    audit = {(r.load_date, r.step): (r.rows_written, r.rows_rejected) for r in jobs.replay_warehouse_loads(spark, folder).collect()}
+    dates = sorted({d for d, _ in audit})
+    assert len(audit) == 3 * 8 and len(dates) == 3
+    assert audit[(dates[0], "dim_date")] == (4018, 0)
+    assert audit[(dates[1], "dim_date")] == audit[(dates[2], "dim_date")] == (0, 0)
+    wh = jobs.replay_warehouse(spark, folder)
+    facts = [r.claim_id for r in wh.table("fact_claim").collect()]
+    assert len(facts) == len(set(facts)) == sum(audit[(d, "fact_claim")][0] for d in dates)
