@@ -13,28 +13,31 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
+import uuid
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.keys import assign_keys
-from claimstar.operators.lookup import incremental_slice, lookup_or_unknown, new_rows_only
+from claimstar.operators.lookup import incremental_slice, lookup_or_unknown, new_rows_only, point_in_time_lookup
 from claimstar.operators.sampling import sample_exact as sample_rows
 from claimstar.plans import analytics, dimensions, generate, quality, summary
 from claimstar.plans.facts import HEADER_ERROR_DETAIL, LINE_ERROR_DETAIL
 from claimstar.plans import warehouse as loads
-from claimstar.plans.warehouse import DEFAULT_AS_OF, midnight
+from claimstar.plans.warehouse import DEFAULT_AS_OF, STEPS, midnight
 from claimstar.streaming import claims_stream
 from claimstar.sources.source import SOURCE_TABLES, SourceTables, table_path
-from claimstar.sources.store import Warehouse, default_warehouse_root
+from claimstar.sources.store import Warehouse, default_warehouse_root, shared_dir, stored_files
 
 REPLAY_DATES = (dt.date(2025, 12, 31), dt.date(2026, 3, 31), dt.date(2026, 7, 3))
 WATERMARK_EXAMPLE = dt.date(2026, 6, 1)
 
 _PACKAGE = Path(__file__).resolve().parent
-_READY: dict[str, Warehouse] = {}
+# Warehouses by application and folder, with the load steps known to be done.
+_READY: dict[tuple[str, str], tuple[Warehouse, set[str]]] = {}
+HEADER_STEPS = tuple(step for step in STEPS if step != "fact_claim_line")
 
 
 def _code_fingerprint() -> str:
@@ -44,26 +47,25 @@ def _code_fingerprint() -> str:
     return digest.hexdigest()[:12]
 
 
-def _source_fingerprint(source_dir: str) -> str:
-    parts = []
-    for name in SOURCE_TABLES:
-        path = table_path(source_dir, name)
-        if os.path.exists(path):
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+def _source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever a file of the extract does, in whatever file system it lies."""
+    files = [(name, *stored_files(spark, table_path(source_dir, name))) for name in SOURCE_TABLES]
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:12]
 
 
-def warehouse_for(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, tag: str = "") -> Warehouse:
-    """The warehouse loaded from ``source_dir`` at ``as_of`` (built on first use)."""
-    root = default_warehouse_root(
-        spark, source_dir, f"{as_of}|{tag}|{_code_fingerprint()}|{_source_fingerprint(source_dir)}"
-    )
-    if root not in _READY:
-        wh = Warehouse(spark, root)
-        loads.load_warehouse(spark, SourceTables.read(spark, source_dir), wh, as_of, midnight(as_of))
-        _READY[root] = wh
-    return _READY[root]
+def warehouse_for(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, steps: Sequence[str] = STEPS
+) -> Warehouse:
+    """The warehouse of ``source_dir`` at ``as_of`` with the given load steps, and those they need, done.
+
+    Steps run on first use, so a job waits for, and can fail with, only what it reads.
+    """
+    root = default_warehouse_root(spark, source_dir, f"{as_of}||{_code_fingerprint()}|{_source_fingerprint(spark, source_dir)}")
+    wh, done = _READY.setdefault((spark.sparkContext.applicationId, root), (Warehouse(spark, root), set()))
+    if not done.issuperset(steps):
+        loads.load_warehouse(spark, SourceTables.read(spark, source_dir), wh, as_of, midnight(as_of), steps=steps)
+        done |= loads.with_needed(steps)
+    return wh
 
 
 def _src(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -75,37 +77,32 @@ def _src(spark: SparkSession, source_dir: str) -> SourceTables:
 
 def load_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per-step audit of the warehouse load at ``as_of`` (steps already committed are reused)."""
-    root = default_warehouse_root(
-        spark, source_dir, f"{as_of}||{_code_fingerprint()}|{_source_fingerprint(source_dir)}"
-    )
-    wh = Warehouse(spark, root)
-    audit = loads.load_warehouse(spark, _src(spark, source_dir), wh, as_of, midnight(as_of))
-    _READY[root] = wh
-    return audit
+    wh = warehouse_for(spark, source_dir, as_of)
+    return loads.load_warehouse(spark, _src(spark, source_dir), wh, as_of, midnight(as_of))
 
 
 def load_dim_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_for(spark, source_dir).table("dim_plan")
+    return warehouse_for(spark, source_dir, steps=["dim_plan"]).table("dim_plan")
 
 
 def load_dim_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_for(spark, source_dir).table("dim_diagnosis")
+    return warehouse_for(spark, source_dir, steps=["dim_diagnosis"]).table("dim_diagnosis")
 
 
 def load_dim_procedure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_for(spark, source_dir).table("dim_procedure")
+    return warehouse_for(spark, source_dir, steps=["dim_procedure"]).table("dim_procedure")
 
 
 def load_dim_member(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_for(spark, source_dir).table("dim_member")
+    return warehouse_for(spark, source_dir, steps=["dim_member"]).table("dim_member")
 
 
 def load_dim_provider(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_for(spark, source_dir).table("dim_provider")
+    return warehouse_for(spark, source_dir, steps=["dim_provider"]).table("dim_provider")
 
 
 def load_fact_claim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_for(spark, source_dir).table("fact_claim")
+    return warehouse_for(spark, source_dir, steps=["fact_claim"]).table("fact_claim")
 
 
 def load_fact_claim_line(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,7 +111,7 @@ def load_fact_claim_line(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def claim_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dead letters of the header load."""
-    dlq = warehouse_for(spark, source_dir).table("dlq_claim_load")
+    dlq = warehouse_for(spark, source_dir, steps=["fact_claim"]).table("dlq_claim_load")
     return dlq.where(F.col("error_detail") == HEADER_ERROR_DETAIL)
 
 
@@ -127,7 +124,7 @@ def claim_line_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def replay_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A warehouse rebuilt by loading at each of ``REPLAY_DATES`` in turn."""
     root = default_warehouse_root(
-        spark, source_dir, f"replay|{REPLAY_DATES}|{_code_fingerprint()}|{_source_fingerprint(source_dir)}"
+        spark, source_dir, f"replay|{REPLAY_DATES}|{_code_fingerprint()}|{_source_fingerprint(spark, source_dir)}"
     )
     return Warehouse(spark, root)
 
@@ -176,22 +173,23 @@ def claims_after_watermark(spark: SparkSession, source_dir: str, watermark: dt.d
 def claim_member_version_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each claim with the member version valid on its service date (NULLs when none)."""
     claims = _src(spark, source_dir).claims.select("claim_id", "member_id", "service_date")
-    versions = warehouse_for(spark, source_dir).table("dim_member").where(F.col("member_key") > 0).select(
-        F.col("member_id").alias("_mid"),
-        F.col("effective_start").alias("version_start"),
-        F.col("effective_end").alias("version_end"),
+    versions = warehouse_for(spark, source_dir, steps=["dim_member"]).table("dim_member").where(F.col("member_key") > 0)
+    versions = versions.select("member_id", F.col("effective_start").alias("version_start"), F.col("effective_end").alias("version_end"))
+    found = point_in_time_lookup(
+        claims,
+        versions,
+        natural_key="member_id",
+        on_date="service_date",
+        take=["version_start", "version_end"],
+        start="version_start",
+        end="version_end",
     )
-    cond = (
-        (F.col("member_id") == F.col("_mid"))
-        & (F.col("service_date") >= F.col("version_start"))
-        & (F.col("service_date") <= F.col("version_end"))
-    )
-    return claims.join(versions, cond, "left").drop("_mid")
+    return found.select("claim_id", "member_id", "service_date", "version_start", "version_end")
 
 
 def line_code_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Procedure and diagnosis keys of every claim line, -1 for NULL or unknown codes."""
-    wh = warehouse_for(spark, source_dir)
+    wh = warehouse_for(spark, source_dir, steps=["dim_procedure", "dim_diagnosis"])
     lines = _src(spark, source_dir).claim_lines.select("claim_line_id", "procedure_code", "diagnosis_code")
     keyed = lookup_or_unknown(
         lines, wh.table("dim_procedure"), code="procedure_code", dim_code="procedure_code", key="procedure_key"
@@ -224,7 +222,7 @@ def sample_exact(spark: SparkSession, source_dir: str, n: int = 1000, seed: int
 
 
 def top_providers_yoy(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return analytics.top_providers_yoy(warehouse_for(spark, source_dir, as_of), as_of)
+    return analytics.top_providers_yoy(warehouse_for(spark, source_dir, as_of, HEADER_STEPS), as_of)
 
 
 def diagnosis_category_spend(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -232,37 +230,37 @@ def diagnosis_category_spend(spark: SparkSession, source_dir: str, as_of: dt.dat
 
 
 def member_utilization_by_plan(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return analytics.member_utilization_by_plan(warehouse_for(spark, source_dir, as_of), as_of)
+    return analytics.member_utilization_by_plan(warehouse_for(spark, source_dir, as_of, HEADER_STEPS), as_of)
 
 
 def denial_rate_by_specialty(
     spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, min_claims: int = 100
 ) -> DataFrame:
-    return analytics.denial_rate_by_specialty(warehouse_for(spark, source_dir, as_of), as_of, min_claims)
+    return analytics.denial_rate_by_specialty(warehouse_for(spark, source_dir, as_of, HEADER_STEPS), as_of, min_claims)
 
 
 def network_cost_comparison(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return analytics.network_cost_comparison(warehouse_for(spark, source_dir, as_of), as_of)
+    return analytics.network_cost_comparison(warehouse_for(spark, source_dir, as_of, HEADER_STEPS), as_of)
 
 
 def monthly_volume_trend(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return analytics.monthly_volume_trend(warehouse_for(spark, source_dir, as_of), as_of)
+    return analytics.monthly_volume_trend(warehouse_for(spark, source_dir, as_of, HEADER_STEPS), as_of)
 
 
 def cohort_first_year(spark: SparkSession, source_dir: str, min_year: int = 2022) -> DataFrame:
-    return analytics.cohort_first_year(warehouse_for(spark, source_dir), min_year)
+    return analytics.cohort_first_year(warehouse_for(spark, source_dir, steps=HEADER_STEPS), min_year)
 
 
 def provider_ytd_cumulative(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return analytics.provider_ytd_cumulative(warehouse_for(spark, source_dir, as_of), as_of)
+    return analytics.provider_ytd_cumulative(warehouse_for(spark, source_dir, as_of, HEADER_STEPS), as_of)
 
 
 def refresh_monthly_summary(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return summary.refresh_monthly_summary(warehouse_for(spark, source_dir, as_of), as_of)
+    return summary.refresh_monthly_summary(warehouse_for(spark, source_dir, as_of, HEADER_STEPS), as_of)
 
 
 def approx_network_cost_comparison(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return analytics.network_cost_comparison(warehouse_for(spark, source_dir, as_of), as_of, approx=True)
+    return analytics.network_cost_comparison(warehouse_for(spark, source_dir, as_of, HEADER_STEPS), as_of, approx=True)
 
 
 def approx_diagnosis_category_spend(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -272,30 +270,30 @@ def approx_diagnosis_category_spend(spark: SparkSession, source_dir: str, as_of:
 def approx_member_utilization_by_plan(
     spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
-    return analytics.member_utilization_by_plan(warehouse_for(spark, source_dir, as_of), as_of, approx=True)
+    return analytics.member_utilization_by_plan(warehouse_for(spark, source_dir, as_of, HEADER_STEPS), as_of, approx=True)
 
 
 def approx_cohort_median(spark: SparkSession, source_dir: str, min_year: int = 2022) -> DataFrame:
-    return analytics.cohort_first_year(warehouse_for(spark, source_dir), min_year, approx=True)
+    return analytics.cohort_first_year(warehouse_for(spark, source_dir, steps=HEADER_STEPS), min_year, approx=True)
 
 
 # --- quality -------------------------------------------------------------------------------
 
 
 def fact_claim_fk_valid(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.fact_claim_fk_valid(warehouse_for(spark, source_dir))
+    return quality.fact_claim_fk_valid(warehouse_for(spark, source_dir, steps=["fact_claim"]))
 
 
 def fact_claim_paid_vs_allowed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.fact_claim_paid_vs_allowed(warehouse_for(spark, source_dir))
+    return quality.fact_claim_paid_vs_allowed(warehouse_for(spark, source_dir, steps=["fact_claim"]))
 
 
 def dim_member_scd2_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.dim_member_scd2_integrity(warehouse_for(spark, source_dir))
+    return quality.dim_member_scd2_integrity(warehouse_for(spark, source_dir, steps=["dim_member"]))
 
 
 def dim_provider_scd2_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.dim_provider_scd2_integrity(warehouse_for(spark, source_dir))
+    return quality.dim_provider_scd2_integrity(warehouse_for(spark, source_dir, steps=["dim_provider"]))
 
 
 def fact_line_claim_fk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,7 +305,7 @@ def orphan_procedure_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def provider_anachronistic_claims(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.provider_anachronistic_claims(warehouse_for(spark, source_dir))
+    return quality.provider_anachronistic_claims(warehouse_for(spark, source_dir, steps=["fact_claim"]))
 
 
 def quality_report(spark: SparkSession, source_dir: str, threshold: float = 99.0) -> DataFrame:
@@ -346,16 +344,6 @@ def _like(df: DataFrame, template: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in template.schema.fields])
 
 
-def generate_members(spark: SparkSession, source_dir: str, scale: float = 1.0, seed: int = 42) -> DataFrame:
-    """Synthetic members at ``scale`` in the layout of the extract's member table."""
-    return _like(generate.generate_members(spark, scale, seed), _src(spark, source_dir).members)
-
-
-def generate_providers(spark: SparkSession, source_dir: str, scale: float = 1.0, seed: int = 42) -> DataFrame:
-    """Synthetic providers at ``scale`` in the layout of the extract's provider table."""
-    return _like(generate.generate_providers(spark, scale, seed), _src(spark, source_dir).providers)
-
-
 def generate_claims(
     spark: SparkSession, source_dir: str, scale: float = 1.0, seed: int = 42, as_of: dt.date = generate.GENERATION_DATE
 ) -> DataFrame:
@@ -375,7 +363,7 @@ def generate_histories(spark: SparkSession, source_dir: str, seed: int = 42) ->
     long table: ``history`` ('member_plan' or 'provider_network'), row id, entity id, the
     plan or network status, and the validity dates."""
     src = _src(spark, source_dir)
-    plans, network = generate.generate_histories(src.members, src.providers, seed)
+    plans, network = generate.generate_histories(src.members, src.providers, src.plan_types, seed)
     return plans.select(
         F.lit("member_plan").alias("history"),
         F.col("member_plan_id").alias("history_id"),
@@ -396,21 +384,26 @@ def generate_histories(spark: SparkSession, source_dir: str, seed: int = 42) ->
 
 
 def generate_source_data(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """A whole synthetic extract as large as the given one (scale = its claims / 2,000,000);
-    returns the row count of each generated table."""
+    """Write a whole synthetic extract as large as the given one (scale = its claims / 2,000,000)
+    to a new folder of the shared folder; returns each table's row count and where it lies."""
     claims = _src(spark, source_dir).claims.count()
     data = generate.generate_source_data(spark, claims / generate.CLAIMS_PER_SCALE, seed)
-    return quality.source_row_counts(data)
+    folder = f"{shared_dir(spark)}/claimstar/generated-{uuid.uuid4().hex}"
+    generate.write_source_data(data, folder)
+    counts = quality.source_row_counts(SourceTables.read(spark, folder))
+    return counts.withColumn("path", F.concat(F.lit(f"{folder}/"), counts.columns[0], F.lit(".parquet")))
 
 
 # --- streaming --------------------------------------------------------------------------------
 
 
-def stream_sink(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> claims_stream.ClaimStreamSink:
+def stream_sink(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, steps: Sequence[str] = loads.NEEDS["fact_claim"]
+) -> claims_stream.ClaimStreamSink:
     """The streaming target for ``source_dir``, resolving against the warehouse dimensions at ``as_of``."""
-    dims = warehouse_for(spark, source_dir, as_of)
+    dims = warehouse_for(spark, source_dir, as_of, steps)
     root = default_warehouse_root(
-        spark, source_dir, f"stream|{as_of}|{_code_fingerprint()}|{_source_fingerprint(source_dir)}"
+        spark, source_dir, f"stream|{as_of}|{_code_fingerprint()}|{_source_fingerprint(spark, source_dir)}"
     )
     return claims_stream.ClaimStreamSink(Warehouse(spark, root), dims, as_of)
 
@@ -424,7 +417,7 @@ def stream_fact_claim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_fact_claim_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line facts after streaming the claims and then the claim lines of ``source_dir``."""
-    sink = stream_sink(spark, source_dir)
+    sink = stream_sink(spark, source_dir, steps=STEPS[:6])
     claims_stream.stream_claims(spark, source_dir, sink)
     claims_stream.stream_claim_lines(spark, source_dir, sink)
     sink.flush()

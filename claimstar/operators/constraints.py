@@ -25,7 +25,14 @@ VIOLATION_SCHEMA = StructType(
 
 
 class ConstraintViolation(Exception):
-    """A load would publish rows that break a declared constraint."""
+    """A load would publish rows that break a declared constraint.
+
+    ``broken`` lists the constraints as (rule, columns, number of rows).
+    """
+
+    def __init__(self, message: str, broken: Sequence[tuple[str, str, int]] = ()):
+        super().__init__(message)
+        self.broken = list(broken)
 
 
 def not_null_violations(table: str, df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -104,4 +111,4 @@ def require_valid(table: str, df: DataFrame, **checks) -> None:
     """Raise :class:`ConstraintViolation` when ``df`` breaks a declared constraint."""
     bad = check_table(table, df, **checks)
     if bad:
-        raise ConstraintViolation(f"{table}: " + "; ".join(f"{rule}({cols}) x{n}" for rule, cols, n in bad))
+        raise ConstraintViolation(f"{table}: " + "; ".join(f"{rule}({cols}) x{n}" for rule, cols, n in bad), bad)

@@ -15,9 +15,9 @@ BROADCAST_MAX_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count stops after ``max_rows + 1`` rows, so the check is cheap even for
-    a large side.
+    A plain count is combined in every task; for a stored table it reads only
+    the file footers.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -83,7 +83,7 @@ def point_in_time_lookup(
         & (F.col(on_date) <= F.col("_pit_end"))
     )
     limit = BROADCAST_MAX_ROWS if broadcast_max_rows is None else broadcast_max_rows
-    if d.limit(limit + 1).count() <= limit:
+    if d.count() <= limit:
         joined = rows.join(F.broadcast(d), cond, "left")
     else:
         hot = hot_keys(rows, natural_key, hot_key_min_rows)

@@ -155,7 +155,7 @@ def split_staged_claims(
         "fact_claim",
         facts,
         not_null=[f.name for f in FACT_CLAIM.fields if not f.nullable],
-        unique=[["claim_id"]],
+        unique=[["claim_id"], ["claim_key"]],
     )
     if not good.select("claim_id").join(fact.select("claim_id"), "claim_id", "left_semi").isEmpty():
         raise ConstraintViolation("fact_claim: a staged claim_id is already loaded")
@@ -286,7 +286,7 @@ def split_staged_lines(
         "fact_claim_line",
         facts,
         not_null=[f.name for f in FACT_CLAIM_LINE.fields if not f.nullable],
-        unique=[["claim_id", "claim_line_number"]],
+        unique=[["claim_id", "claim_line_number"], ["claim_line_key"]],
     )
     if _date_keys_missing(good, dim_date):
         raise ConstraintViolation("fact_claim_line: a service date lies outside dim_date")

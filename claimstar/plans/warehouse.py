@@ -37,6 +37,12 @@ STEPS = (
     "fact_claim_line",
 )
 
+# Steps whose tables a step reads.
+NEEDS = {
+    "fact_claim": ("dim_date", "dim_member", "dim_provider"),
+    "fact_claim_line": ("fact_claim", "dim_procedure", "dim_diagnosis"),
+}
+
 # Steps of one wave only read tables that earlier waves publish, so a wave's
 # steps run as concurrent Spark jobs; waves run in order.
 WAVES = (STEPS[:6], ("fact_claim",), ("fact_claim_line",))
@@ -58,6 +64,14 @@ def midnight(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
 
 
+def with_needed(steps: Sequence[str]) -> set[str]:
+    """``steps`` and every step they depend on."""
+    needed = set(steps)
+    for step in steps:
+        needed |= with_needed(NEEDS.get(step, ()))
+    return needed
+
+
 def load_id_for(as_of: dt.date, load_ts: dt.datetime) -> str:
     return f"load-{as_of.isoformat()}-{load_ts.strftime('%Y%m%dT%H%M%S')}"
 
@@ -151,8 +165,13 @@ def load_warehouse(
     as_of: dt.date = DEFAULT_AS_OF,
     load_ts: dt.datetime | None = None,
     calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+    steps: Sequence[str] = STEPS,
 ) -> DataFrame:
-    """Run (or resume) the whole load; returns ``step, rows_written, rows_rejected``."""
+    """Run (or resume) the load; returns ``step, rows_written, rows_rejected``.
+
+    With ``steps``, only those and the steps they depend on run; a later call can add the others.
+    """
+    wanted = with_needed(steps)
     load_ts = load_ts or midnight(as_of)
     if not wh.commits():
         init_warehouse(spark, wh)
@@ -160,7 +179,7 @@ def load_warehouse(
     counts: dict[str, tuple[int, int]] = {}
     for wave in WAVES:
         pending = []
-        for step in wave:
+        for step in (s for s in wave if s in wanted):
             done = wh.step_commits(load_id, step)
             if done:
                 counts[step] = (int(done[0]["rows_written"]), int(done[0]["rows_rejected"]))
@@ -172,7 +191,7 @@ def load_warehouse(
             }
             for step, future in futures.items():
                 counts[step] = future.result()
-    audit = [(step, *counts[step]) for step in STEPS]
+    audit = [(step, *counts[step]) for step in STEPS if step in wanted]
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
@@ -195,9 +214,9 @@ def replay_dimension(spark: SparkSession, src: SourceTables, table: str, load_da
     """A Type 2 dimension (``dim_member`` or ``dim_provider``) after loading it at each date in
     turn from its unknown row, each load seeing the extract as it stood then.
 
-    A load that fails its constraint check (for example closing a version with no
-    business date) stops the replay; the result is the state before it. Each
-    state is checkpointed, which keeps the plan short however many dates there are.
+    A provider load that would close a version with no business date stops the
+    replay, and the result is the state before it. Any other broken constraint
+    raises. Each state is checkpointed, which keeps the plan short however many dates there are.
     """
     dim = dims.unknown_only(spark, table)
     for day in load_dates:
@@ -211,8 +230,10 @@ def replay_dimension(spark: SparkSession, src: SourceTables, table: str, load_da
         new_dim = new_dim.checkpoint(eager=True)
         try:
             dims.check_dimension(new_dim, table)
-        except ConstraintViolation:
-            break
+        except ConstraintViolation as violation:
+            if table == "dim_provider" and all(b[:2] == ("not_null", "effective_end") for b in violation.broken):
+                break
+            raise
         dim = new_dim
     return dim
 

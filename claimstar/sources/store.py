@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import re
 import tempfile
 import threading
@@ -119,9 +118,28 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(name, size, modification time) of the data files at ``path``, a file or a folder, in any file system.
+
+    A missing path has none.
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    found = [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p) if s.isFile()]
+    return sorted(found)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and absolute location, so that every spelling of a folder gives one name."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def default_warehouse_root(spark: SparkSession, source_dir: str, tag: str = "") -> str:
     """A warehouse folder under the shared folder, one per source directory and tag."""
-    digest = hashlib.sha1(f"{os.path.abspath(source_dir)}|{tag}".encode()).hexdigest()[:16]
+    digest = hashlib.sha1(f"{qualified_path(spark, source_dir)}|{tag}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/claimstar/warehouse-{digest}"
 
 

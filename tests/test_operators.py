@@ -114,15 +114,12 @@ def test_sample_exact_size_and_partition_independence(spark):
     assert sample_exact(df, 1000, 7).count() == 300
 
 
-def test_sample_exact_large_n_uses_distributed_numbering(spark, monkeypatch):
-    import claimstar.operators.sampling as sampling
-
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 10)
-    df = spark.createDataFrame([(f"M{i}",) for i in range(200)], "member_id string")
-    small = sorted(r.member_id for r in sampling.sample_exact(df, 50, 3).collect())
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 1000)
-    top_k = sorted(r.member_id for r in sampling.sample_exact(df, 50, 3).collect())
-    assert small == top_k and len(small) == 50
+def test_sample_exact_matches_a_plain_sort_with_many_repeated_rows(spark):
+    df = spark.createDataFrame([("same",)] * 500 + [(f"M{i}",) for i in range(200)], "member_id string")
+    hashed = df.withColumn("h", F.xxhash64(F.lit(3), "member_id")).orderBy("h", "member_id")
+    for n in (1, 50, 650):
+        expected = sorted(r.member_id for r in hashed.limit(n).collect())
+        assert sorted(r.member_id for r in sample_exact(df, n, 3).collect()) == expected
 
 
 def test_check_table_counts_each_violation(spark):
