@@ -38,6 +38,7 @@ DISCOUNT = 0.5  # taken off every count and given to the escape (method D)
 START, END = 0x0B, 0x0A  # white space, so neither occurs inside a normalised text
 _TAG = 56  # the length of a packed string stands above its bytes
 WORDS = 0  # tag of word counts in the count table
+HELD_KEYS = 1 << 22  # keys that a task counts at once
 
 
 def normalised(text: bytes) -> list[bytes]:
@@ -61,33 +62,29 @@ def context_keys(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return packed[data[ORDER:] != START], np.array([len(t) + 1 for t in joined], np.int64)
 
 
-def merged_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
-
-
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(kind, key, n) of byte strings and words, merged within the task up to a fixed size."""
-    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {ORDER + 1: [], WORDS: []}
+    """(kind, key, n) of byte strings and words, counted for a few million at a time."""
+    held: dict[int, list[np.ndarray]] = {ORDER + 1: [], WORDS: []}
 
-    def flushed() -> Iterator[pa.RecordBatch]:
-        for kind, parts in held.items():
-            if parts:
-                keys, counts = merged_counts(*map(np.concatenate, zip(*parts)))
-                columns = [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)]
-                yield from pa.Table.from_arrays(columns, names=["kind", "key", "n"]).to_batches(1 << 16)
-                parts.clear()
+    def counted(kind: int) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.unique(np.concatenate(held[kind]), return_counts=True)
+        held[kind] = []
+        for start in range(0, len(keys), HELD_KEYS >> 6):
+            part = slice(start, start + (HELD_KEYS >> 6))
+            columns = [pa.array(np.full(len(keys[part]), kind, np.int32)), pa.array(keys[part].view(np.int64)), pa.array(counts[part])]
+            yield pa.RecordBatch.from_arrays(columns, names=["kind", "key", "n"])
 
     for batch in batches:
         for texts in text_blocks(batch.column(0)):
             words = [normalised(t) for t in texts]
-            for kind, keys in ((ORDER + 1, context_keys(words)[0]), (WORDS, word_keys(list(chain.from_iterable(words))))):
-                held[kind].append(np.unique(keys, return_counts=True))
-            if sum(len(keys) for parts in held.values() for keys, _ in parts) > 4 << 20:
-                yield from flushed()
-    yield from flushed()
+            held[ORDER + 1].append(context_keys(words)[0])
+            held[WORDS].append(word_keys(list(chain.from_iterable(words))))
+            for kind, parts in held.items():
+                if sum(map(len, parts)) > HELD_KEYS:
+                    yield from counted(kind)
+    for kind, parts in held.items():
+        if parts:
+            yield from counted(kind)
 
 
 class KeyTable:

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
