@@ -35,7 +35,8 @@ from claimstar.llm.text import text_blocks, text_function
 
 ORDER = 6  # bytes of context
 DISCOUNT = 0.5  # taken off every count and given to the escape (method D)
-START, END = 0x0B, 0x0A  # white space, so neither occurs inside a normalised text
+START = 0x0B  # white space, as the line feed that ends a text, so neither occurs inside a normalised one
+BYTES = 255  # all values but START, which is never predicted
 _TAG = 56  # the length of a packed string stands above its bytes
 WORDS = 0  # tag of word counts in the count table
 HELD_KEYS = 1 << 22  # keys that a task counts at once
@@ -153,7 +154,7 @@ class ContextModel:
             if length > 1:
                 context = self.table.find(_tagged(keys >> np.uint64(8), length - 1))
                 scores[rows] += np.where(context >= 0, self.escape[context], 0)
-        scores[rows] += self.root_escape - np.log10(256)
+        scores[rows] += self.root_escape - np.log10(BYTES)
         return scores
 
 
@@ -184,7 +185,7 @@ def build_model(keys: np.ndarray, counts: np.ndarray, texts: int) -> ContextMode
         if length == 1:
             total = counts[rows].sum()
             chance[rows] = (counts[rows] - DISCOUNT) / total
-            root_escape = len(rows) * DISCOUNT / total / max(1 - len(rows) / 256, 1e-9)
+            root_escape = len(rows) * DISCOUNT / total / max(1 - len(rows) / BYTES, 1e-9)
             continue
         parent = table.find(_tagged(keys[rows] >> np.uint64(8), length - 1))
         shorter = table.find(_tagged(keys[rows], length - 1))

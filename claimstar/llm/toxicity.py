@@ -92,7 +92,7 @@ def token_labels(
         (inside if label else outside).update({f for w in set(words) for f in word_features(w)})
     n_in, n_out = toxic.sum() + 1, len(toxic) - toxic.sum() + 1
     return {
-        f for f, n in inside.items() if n >= least_docs and log((n + 0.1) / n_in * n_out / (outside[f] + 0.1)) >= least_odds
+        f for f, n in inside.items() if n >= least_docs and log((n + 0.5) / n_in * n_out / (outside[f] + 0.5)) >= least_odds
     }
 
 
