@@ -31,7 +31,8 @@ UNKNOWN_PENALTY = 10.0  # below the lowest piece score, as in the library
 class Pieces:
     """A model's pieces in the form that the search needs."""
 
-    known: dict[str, tuple[int, float]]  # every prefix of a piece; id -1 if it is no piece itself
+    known: dict[str, tuple[int, float]]  # id and score by piece
+    trie: dict  # nodes by character; a node's own piece, if any, stands under ""
     byte_ids: tuple[int, ...]
     texts: tuple[bytes, ...]  # what each id decodes to
     longest: int
@@ -40,7 +41,6 @@ class Pieces:
     @classmethod
     def read(cls, model: bytes) -> "Pieces":
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        known: dict[str, tuple[int, float]] = {}
         byte_ids, texts, plain = [0] * 256, [], []
         for i in range(processor.get_piece_size()):
             piece = processor.id_to_piece(i)
@@ -53,38 +53,51 @@ class Pieces:
             else:
                 texts.append(piece.replace(SPACE, " ").encode())
                 plain.append((piece, i, processor.get_score(i)))
-        for piece, _, _ in plain:
-            for end in range(1, len(piece)):
-                known.setdefault(piece[:end], (-1, 0.0))
-        known.update((piece, (i, score)) for piece, i, score in plain)
+        trie: dict = {}
+        for piece, i, score in plain:
+            node = trie
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[""] = (i, score)
         check_boundaries([piece for piece, _, _ in plain])
         lowest = min((score for _, _, score in plain), default=0.0)
         longest = max((len(piece) for piece, _, _ in plain), default=1)
-        return cls(known, tuple(byte_ids), tuple(texts), longest, lowest - UNKNOWN_PENALTY)
+        known = {piece: (i, score) for piece, i, score in plain}
+        return cls(known, trie, tuple(byte_ids), tuple(texts), longest, lowest - UNKNOWN_PENALTY)
 
 
 def stream_ids(text: str, pieces: Pieces) -> Iterator[list[int]]:
     """Ids of ``text`` (spaces written as the model writes them), in runs as they become final."""
-    known = pieces.known
-    check_every = 4 * pieces.longest
+    trie, longest = pieces.trie, pieces.longest
+    check_every = 4 * longest
     first = 0  # text position of the first entry of the lists below
     score: list[float | None] = [0.0]
     back, made = [0], [-1]
     size = len(text)
     for start in range(size):
-        here = score[start - first]
+        at = start - first
+        if len(score) <= at + longest:
+            score += [None] * longest
+            back += [-1] * longest
+            made += [-1] * longest
+        here = score[at]
         if here is None:
             continue
-        single = False
-        end = start + 1
-        while end <= size and (entry := known.get(text[start:end])) is not None:
-            piece, gain = entry
-            if piece >= 0:
-                single = single or end == start + 1
-                _offer(score, back, made, end - first, here + gain, start, piece)
-            end += 1
-        if not single:
-            _offer(score, back, made, start + 1 - first, here + pieces.unknown_score, start, -1)
+        single, node = "" in trie.get(text[start], ()), trie
+        for character in text[start : start + longest]:
+            node = node.get(character)
+            if node is None:
+                break
+            at += 1
+            if "" in node:
+                piece, gain = node[""]
+                best = score[at]
+                if best is None or here + gain > best:
+                    score[at], back[at], made[at] = here + gain, start, piece
+        if not single:  # a character that is no piece becomes its bytes
+            at, total = start + 1 - first, here + pieces.unknown_score
+            if score[at] is None or total > score[at]:
+                score[at], back[at], made[at] = total, start, -1
         if start - first >= check_every:
             open_ends = {at + first for at in range(start + 1 - first, len(score)) if score[at] is not None}
             while len(open_ends) > 1:
@@ -99,15 +112,6 @@ def stream_ids(text: str, pieces: Pieces) -> Iterator[list[int]]:
     yield _path(text, first, size, back, made, pieces)
 
 
-def _offer(score: list, back: list, made: list, at: int, total: float, start: int, piece: int) -> None:
-    while len(score) <= at:
-        score.append(None)
-        back.append(-1)
-        made.append(-1)
-    if score[at] is None or total > score[at]:
-        score[at], back[at], made[at] = total, start, piece
-
-
 def _path(text: str, first: int, end: int, back: list[int], made: list[int], pieces: Pieces) -> list[int]:
     ids: list[int] = []
     while end > first:
@@ -123,7 +127,7 @@ class Encoder:
     Every path passes through a pre-token boundary, so the parts are independent.
     """
 
-    def __init__(self, pieces: Pieces, most: int = 1 << 19):
+    def __init__(self, pieces: Pieces, most: int = 3 << 17):
         self.pieces = pieces
         self.most = most
         self.ids: dict[str, bytes] = {}
