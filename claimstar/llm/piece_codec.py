@@ -178,8 +178,10 @@ def decode_ids(model_path: str) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            found = [None if ids is None else decoded(ids.as_py(), texts) for ids in column]
-            yield pa.array([t if t is None else t.decode("utf-8", "replace") for t in found], pa.string())
+            ids, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+            parts = zip(ends, ends[1:], column.is_valid().to_pylist())
+            found = (decoded(ids[a:b].tolist(), texts).decode("utf-8", "replace") if known else None for a, b, known in parts)
+            yield pa.array(found, pa.string())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")
