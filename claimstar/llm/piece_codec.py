@@ -12,6 +12,7 @@ model. Characters without a piece become their UTF-8 bytes' pieces.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from claimstar.llm.text import text_function
 from claimstar.llm.token_counts import SPACE, check_boundaries, pre_tokens
 
 UNKNOWN_PENALTY = 10.0  # below the lowest piece score, as in the library
+UNREACHED = float("-inf")
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,8 @@ class Pieces:
     """A model's pieces in the form that the search needs."""
 
     known: dict[str, tuple[int, float]]  # id and score by piece
-    trie: dict  # nodes by character; a node's own piece, if any, stands under ""
+    trie: dict  # by character: the next node, and the id and score of the piece that ends there (no piece: -1, minus infinity)
+    singles: frozenset[str]  # characters that are pieces
     byte_ids: tuple[int, ...]
     texts: tuple[bytes, ...]  # what each id decodes to
     longest: int
@@ -56,50 +59,45 @@ class Pieces:
         trie: dict = {}
         for piece, i, score in plain:
             node = trie
-            for character in piece:
-                node = node.setdefault(character, {})
-            node[""] = (i, score)
+            for character in piece[:-1]:
+                node = node.setdefault(character, ({}, -1, UNREACHED))[0]
+            node[piece[-1]] = (node.get(piece[-1], ({},))[0], i, score)
         check_boundaries([piece for piece, _, _ in plain])
         lowest = min((score for _, _, score in plain), default=0.0)
         longest = max((len(piece) for piece, _, _ in plain), default=1)
         known = {piece: (i, score) for piece, i, score in plain}
-        return cls(known, trie, tuple(byte_ids), tuple(texts), longest, lowest - UNKNOWN_PENALTY)
+        singles = frozenset(piece for piece in known if len(piece) == 1)
+        return cls(known, trie, singles, tuple(byte_ids), tuple(texts), longest, lowest - UNKNOWN_PENALTY)
 
 
 def stream_ids(text: str, pieces: Pieces) -> Iterator[list[int]]:
     """Ids of ``text`` (spaces written as the model writes them), in runs as they become final."""
-    trie, longest = pieces.trie, pieces.longest
+    trie, longest, singles = pieces.trie, pieces.longest, pieces.singles
     check_every = 4 * longest
-    first = 0  # text position of the first entry of the lists below
-    score: list[float | None] = [0.0]
-    back, made = [0], [-1]
     size = len(text)
+    first = 0  # text position of the first entry of the lists below
+    room = min(size, check_every + longest)
+    score = [0.0] + [UNREACHED] * room
+    back, made = [0] * (room + 1), [-1] * (room + 1)
     for start in range(size):
         at = start - first
-        if len(score) <= at + longest:
-            score += [None] * longest
-            back += [-1] * longest
-            made += [-1] * longest
         here = score[at]
-        if here is None:
+        if here == UNREACHED:
             continue
-        single, node = "" in trie.get(text[start], ()), trie
+        node = trie
         for character in text[start : start + longest]:
-            node = node.get(character)
-            if node is None:
+            if character not in node:
                 break
+            node, piece, gain = node[character]
             at += 1
-            if "" in node:
-                piece, gain = node[""]
-                best = score[at]
-                if best is None or here + gain > best:
-                    score[at], back[at], made[at] = here + gain, start, piece
-        if not single:  # a character that is no piece becomes its bytes
+            if here + gain > score[at]:
+                score[at], back[at], made[at] = here + gain, start, piece
+        if text[start] not in singles:  # a character that is no piece becomes its bytes
             at, total = start + 1 - first, here + pieces.unknown_score
-            if score[at] is None or total > score[at]:
+            if total > score[at]:
                 score[at], back[at], made[at] = total, start, -1
         if start - first >= check_every:
-            open_ends = {at + first for at in range(start + 1 - first, len(score)) if score[at] is not None}
+            open_ends = {at + first for at in range(start + 1 - first, len(score)) if score[at] != UNREACHED}
             while len(open_ends) > 1:
                 last = max(open_ends)
                 open_ends.remove(last)
@@ -109,6 +107,10 @@ def stream_ids(text: str, pieces: Pieces) -> Iterator[list[int]]:
                 yield _path(text, first, agreed, back, made, pieces)
                 del score[: agreed - first], back[: agreed - first], made[: agreed - first]
                 first = agreed
+            room = min(size - first, max(check_every, start + 1 - first) + longest) + 1 - len(score)
+            score += [UNREACHED] * room
+            back += [0] * room
+            made += [-1] * room
     yield _path(text, first, size, back, made, pieces)
 
 
@@ -138,7 +140,7 @@ class Encoder:
         known = self.ids
         for part in set(parts).difference(known):
             ids = [i for run in stream_ids(part.replace(" ", SPACE), self.pieces) for i in run]
-            known[part] = np.array(ids, np.int32).tobytes()
+            known[part] = array("i", ids).tobytes()
         encoded = b"".join(map(known.__getitem__, parts))
         if len(known) > self.most:
             known.clear()
