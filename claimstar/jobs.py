@@ -24,7 +24,7 @@ from claimstar.operators.keys import assign_keys
 from claimstar.operators.lookup import incremental_slice, lookup_or_unknown, new_rows_only, point_in_time_lookup
 from claimstar.operators.sampling import sample_exact as sample_rows
 from claimstar.plans import analytics, dimensions, generate, quality, summary
-from claimstar.plans.facts import HEADER_ERROR_DETAIL, LINE_ERROR_DETAIL
+from claimstar.plans.facts import HEADER_ERROR_DETAIL, LINE_ERROR_DETAIL, loadable_rejects
 from claimstar.plans import warehouse as loads
 from claimstar.plans.warehouse import DEFAULT_AS_OF, STEPS, midnight
 from claimstar.streaming import claims_stream
@@ -135,6 +135,16 @@ def replay_warehouse_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.replay_warehouse_loads(spark, _src(spark, source_dir), wh, REPLAY_DATES)
 
 
+def retry_claim_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims that an earlier one of the replayed loads rejected and that the dimensions after the last one resolve."""
+    replay_warehouse_loads(spark, source_dir)
+    wh = replay_warehouse(spark, source_dir)
+    names = ("dim_member", "dim_provider")
+    return loadable_rejects(
+        wh.table("dlq_claim_load"), wh.table("fact_claim"), _src(spark, source_dir).claims, *map(wh.table, names)
+    )
+
+
 def replay_dim_member_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Member dimension with all versions after Type 2 loads at each of ``REPLAY_DATES``."""
     return loads.replay_dimension(spark, _src(spark, source_dir), "dim_member", REPLAY_DATES)

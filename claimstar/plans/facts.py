@@ -164,6 +164,21 @@ def split_staged_claims(
     return FactLoad(facts, rejects, facts.count(), rejects.count(), hwm)
 
 
+def loadable_rejects(
+    dlq: DataFrame, fact: DataFrame, claims: DataFrame, dim_member: DataFrame, dim_provider: DataFrame
+) -> DataFrame:
+    """Rejected claims whose member and provider versions exist by now, with the keys they would get.
+
+    The watermark never returns to a rejected claim, so these stay out of the facts
+    until they are loaded again. A claim rejected more than once appears once;
+    claims that are in ``fact`` already do not appear.
+    """
+    rejected = dlq.where(F.col("error_detail") == HEADER_ERROR_DETAIL).select("claim_id")
+    waiting = new_rows_only(claims.join(rejected, "claim_id", "left_semi"), fact, ["claim_id"])
+    staged = stage_claims(waiting, dim_member, dim_provider)
+    return staged.where(F.col("error_type").isNull()).select("claim_id", "date_key", "member_key", "provider_key")
+
+
 def stage_claim_lines(
     claim_lines: DataFrame,
     claims: DataFrame,
@@ -301,6 +316,7 @@ __all__ = [
     "load_fact_claim",
     "load_fact_claim_line",
     "attach_line_keys",
+    "loadable_rejects",
     "split_staged_claims",
     "split_staged_lines",
     "stage_claim_lines",

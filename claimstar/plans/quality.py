@@ -27,26 +27,22 @@ from claimstar.sources.schemas import SOURCE_EXTRA_UNIQUE_KEYS, SOURCE_FOREIGN_K
 from claimstar.sources.source import SOURCE_TABLES, SourceTables
 from claimstar.sources.store import Warehouse
 
-CHECK_NAMES = (
-    "fact_claim_fk_valid",
-    "fact_claim_paid_vs_allowed",
-    "dim_member_scd2_integrity",
-    "dim_provider_scd2_integrity",
-    "fact_line_claim_fk",
-    "orphan_procedure_codes",
-    "provider_anachronistic_claims",
-)
-
 
-def _summed_check(name: str, rows: DataFrame, passed: Column) -> DataFrame:
-    """total = rows; passed/failed = conditional sums (NULL over no rows)."""
+def _summed_check(name: str, rows: DataFrame, passed: Column, times: Column | None = None) -> DataFrame:
+    """total = rows; passed/failed = conditional sums (NULL over no rows). A row stands for ``times`` facts."""
+    times = F.lit(1) if times is None else times
     return rows.agg(
-        F.count(F.lit(1)).cast(LongType()).alias("total_rows"),
-        F.sum(F.when(passed, 1).otherwise(0)).cast(LongType()).alias("passed"),
-        F.sum(F.when(passed, 0).otherwise(1)).cast(LongType()).alias("failed"),
+        F.coalesce(F.sum(times), F.lit(0)).cast(LongType()).alias("total_rows"),
+        F.sum(F.when(passed, times).otherwise(0)).cast(LongType()).alias("passed"),
+        F.sum(F.when(passed, 0).otherwise(times)).cast(LongType()).alias("failed"),
     ).select(F.lit(name).alias("check_name"), "total_rows", "passed", "failed")
 
 
+def _grouped(facts: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and how many ``facts`` share them, so that a hot key is one row in the join that follows."""
+    return facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("facts"))
+
+
 def fact_claim_fk_valid(wh: Warehouse) -> DataFrame:
     """Header facts whose date, member and provider keys are all positive."""
     fc = wh.table("fact_claim")
@@ -82,27 +78,25 @@ def dim_provider_scd2_integrity(wh: Warehouse) -> DataFrame:
 
 def fact_line_claim_fk(wh: Warehouse) -> DataFrame:
     """Line facts whose ``claim_key`` has a header fact."""
-    lines = wh.table("fact_claim_line").select("claim_key")
+    lines = _grouped(wh.table("fact_claim_line"), "claim_key")
     headers = wh.table("fact_claim").select(F.col("claim_key").alias("_hk")).distinct()
     joined = lines.join(headers, F.col("claim_key") == F.col("_hk"), "left")
-    return _summed_check("fact_line_claim_fk", joined, F.col("_hk").isNotNull())
+    return _summed_check("fact_line_claim_fk", joined, F.col("_hk").isNotNull(), F.col("facts"))
 
 
 def orphan_procedure_codes(wh: Warehouse) -> DataFrame:
     """Line facts resolved to a real procedure (not the unknown key -1)."""
-    lines = wh.table("fact_claim_line").select("procedure_key")
-    keys = wh.dimension("dim_procedure", "procedure_key")
-    return _summed_check("orphan_procedure_codes", lines.join(keys, "procedure_key"), F.col("procedure_key") != -1)
+    lines = _grouped(wh.table("fact_claim_line"), "procedure_key")
+    known = lines.join(wh.dimension("dim_procedure", "procedure_key"), "procedure_key")
+    return _summed_check("orphan_procedure_codes", known, F.col("procedure_key") != -1, F.col("facts"))
 
 
 def provider_anachronistic_claims(wh: Warehouse) -> DataFrame:
     """Header facts whose service date is not before their provider version's start."""
-    fc = wh.table("fact_claim").select("provider_key", "service_date")
-    starts = wh.dimension("dim_provider", "provider_key", "effective_start")
-    joined = fc.join(starts, "provider_key")
-    return _summed_check(
-        "provider_anachronistic_claims", joined, F.col("service_date") >= F.col("effective_start")
-    )
+    days = _grouped(wh.table("fact_claim"), "provider_key", "service_date")
+    joined = days.join(wh.dimension("dim_provider", "provider_key", "effective_start"), "provider_key")
+    on_time = F.col("service_date") >= F.col("effective_start")
+    return _summed_check("provider_anachronistic_claims", joined, on_time, F.col("facts"))
 
 
 CHECKS = {
@@ -116,88 +110,12 @@ CHECKS = {
 }
 
 
-def _conditional(counted: Column, ok: Column) -> tuple[Column, Column, Column]:
-    """total, passed, failed over the rows where ``counted`` holds; NULL sums over none."""
-    return (
-        F.count_if(counted).cast(LongType()),
-        F.sum(F.when(counted & ok, 1).when(counted, 0)).cast(LongType()),
-        F.sum(F.when(counted & ok, 0).when(counted, 1)).cast(LongType()),
-    )
-
-
-def _rows(stats: DataFrame, names: list[str]) -> DataFrame:
-    """Turn one row of ``<name>_t/_p/_f`` columns into one row per check."""
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(n).alias("check_name"),
-                    F.col(f"{n}_t").alias("total_rows"),
-                    F.col(f"{n}_p").alias("passed"),
-                    F.col(f"{n}_f").alias("failed"),
-                )
-                for n in names
-            ]
-        )
-    )
-    return stats.select(stacked.alias("c")).select("c.*")
-
-
-def _header_checks(wh: Warehouse) -> DataFrame:
-    """fact_claim_fk_valid, fact_claim_paid_vs_allowed and provider_anachronistic_claims
-    in one pass over the header facts."""
-    starts = wh.dimension("dim_provider", "provider_key", "effective_start")
-    fc = wh.table("fact_claim").select(
-        "date_key", "member_key", "provider_key", "claim_status", "total_paid", "total_allowed", "service_date"
-    )
-    joined = fc.join(starts, "provider_key", "left")
-    every = F.lit(True)
-    keys_ok = (F.col("date_key") > 0) & (F.col("member_key") > 0) & (F.col("provider_key") > 0)
-    paid = F.coalesce(F.col("claim_status") == "Paid", F.lit(False))
-    within = F.col("total_paid") <= F.col("total_allowed") * F.lit(decimal.Decimal("1.05"))
-    matched = F.col("effective_start").isNotNull()
-    on_time = F.col("service_date") >= F.col("effective_start")
-    cols = []
-    for name, counted, ok in (
-        ("fact_claim_fk_valid", every, keys_ok),
-        ("fact_claim_paid_vs_allowed", paid, within),
-        ("provider_anachronistic_claims", matched, on_time),
-    ):
-        t, p, f = _conditional(counted, ok)
-        cols += [t.alias(f"{name}_t"), p.alias(f"{name}_p"), f.alias(f"{name}_f")]
-    return _rows(joined.agg(*cols), ["fact_claim_fk_valid", "fact_claim_paid_vs_allowed", "provider_anachronistic_claims"])
-
-
-def _line_checks(wh: Warehouse) -> DataFrame:
-    """fact_line_claim_fk and orphan_procedure_codes in one pass over the line facts."""
-    headers = wh.table("fact_claim").select(F.col("claim_key").alias("_hk"))
-    procedures = wh.dimension("dim_procedure", "procedure_key").withColumnRenamed("procedure_key", "_pk")
-    lines = (
-        wh.table("fact_claim_line")
-        .select("claim_key", "procedure_key")
-        .join(headers, F.col("claim_key") == F.col("_hk"), "left")
-        .join(procedures, F.col("procedure_key") == F.col("_pk"), "left")
-    )
-    cols = []
-    for name, counted, ok in (
-        ("fact_line_claim_fk", F.lit(True), F.col("_hk").isNotNull()),
-        ("orphan_procedure_codes", F.col("_pk").isNotNull(), F.col("procedure_key") != -1),
-    ):
-        t, p, f = _conditional(counted, ok)
-        cols += [t.alias(f"{name}_t"), p.alias(f"{name}_p"), f.alias(f"{name}_f")]
-    return _rows(lines.agg(*cols), ["fact_line_claim_fk", "orphan_procedure_codes"])
-
-
 def quality_report(wh: Warehouse, threshold: float = 99.0) -> DataFrame:
     """The seven checks with pass rate (2 dp) and PASS/FAIL on the unrounded rate.
 
-    The header checks share one scan of ``fact_claim`` and the line checks one scan
-    of ``fact_claim_line``; each gives the same row as its own check function.
+    Each check reads only its own columns, so the repeated scans add little to one shared scan.
     """
-    checks = reduce(
-        lambda a, b: a.unionByName(b),
-        [_header_checks(wh), _line_checks(wh), dim_member_scd2_integrity(wh), dim_provider_scd2_integrity(wh)],
-    )
+    checks = reduce(lambda a, b: a.unionByName(b), [check(wh) for check in CHECKS.values()])
     limit = F.lit(decimal.Decimal(str(threshold)))
     passing = (F.col("passed").cast(DecimalType(38, 0)) * F.lit(100)) >= (
         F.col("total_rows").cast(DecimalType(38, 0)) * limit
