@@ -62,12 +62,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the model's context."""
-    docs = _table(spark, folder, "documents")
-    counted = docs.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        token_counts.token_count(piece_model())(F.col("text")).alias("n_tokens"),
-    )
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), piece_model())
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -2,23 +2,34 @@
 
 A text falls apart at places that no piece of the model spans: before a run of
 spaces and before a line feed. The parts between them, the pre-tokens, repeat
-all the time, so each distinct pre-token is encoded once and a text's count is
-the sum over its pre-token frequencies. Distinct pre-tokens are kept per task, in
-a table that is emptied when it reaches a fixed size; nothing is shuffled.
+all the time. So the corpus is first reduced to its distinct pre-tokens, whose
+pieces are counted once each. A text's count is then the sum over its own
+pre-token frequencies, joined to these numbers; no ids are kept anywhere.
+
+Pre-tokens that occur often are sent to the tasks, which add them up on the spot.
+They occur at least once in every ``corpus bytes / frequent_bytes`` bytes, so
+together they are never longer than ``frequent_bytes``, however large the corpus.
+The others go through a shuffle, where none of them can be a hot key.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from claimstar.llm.text import text_function
+from claimstar.llm.components import stored
+from claimstar.llm.text import text_blocks, text_function
 
 SPACE = "▁"  # how pieces write a space
+HELD_CHARACTERS = 1 << 23  # of pre-tokens that a task counts at once
 PRE_TOKEN = re.compile(r" +[^ \n]*|\n[^ \n]*")
 
 
@@ -34,38 +45,111 @@ def check_boundaries(pieces: list[str]) -> None:
             raise ValueError(f"piece {piece!r} spans a pre-token boundary")
 
 
-class PieceCounter:
-    """Numbers of pieces by pre-token, each found once."""
+def frequencies(text: bytes) -> Counter[str]:
+    """How often each pre-token occurs in a UTF-8 text."""
+    return Counter(pre_tokens(text.decode("utf-8", "replace")))
 
-    def __init__(self, model: bytes, most: int = 1 << 19):
-        self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
-        self.most = most
-        self.pieces: dict[str, int] = {}
 
-    def count(self, text: str) -> int:
-        frequencies = Counter(pre_tokens(text))
-        known = self.pieces
-        if new := [t for t in frequencies if t not in known]:
-            if len(known) + len(new) > self.most:
-                known.clear()
-                new = list(frequencies)
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(pre_token, n) of the texts, added up for a few million characters of pre-tokens at a time."""
+    held, size = Counter(), 0
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], names=["pre_token", "n"])
+
+    for batch in batches:
+        for texts in text_blocks(batch.column(0)):
+            for text in texts:
+                found = frequencies(text)
+                held.update(found)
+                size += sum(map(len, found))
+                if size > HELD_CHARACTERS:
+                    yield counted()
+                    held, size = Counter(), 0
+    yield counted()
+
+
+def piece_counts(model: bytes) -> Column:
+    """Column function: number of pieces of a pre-token."""
+
+    def make():
+        encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+
+        def block(tokens: list[bytes]) -> pa.Array:
+            texts = [t.decode() for t in tokens]
             # The library puts a space in front itself: it replaces the first space of a
             # pre-token, and counts as a piece of its own before a line feed.
-            encoded = self.encode([t[1:] if t[0] == " " else t for t in new], num_threads=1)
-            known.update((t, 1 if t == " " else len(ids) - (t[0] == "\n")) for t, ids in zip(new, encoded))
-        return sum(known[t] * n for t, n in frequencies.items())
+            ids = encode([t.removeprefix(" ") for t in texts], num_threads=1)
+            return pa.array([1 if t == " " else len(i) - (t[0] == "\n") for t, i in zip(texts, ids)], pa.int64())
 
+        return block
 
-def token_count(model_path: str) -> Column:
-    """Column function: tokens of a text under the ``.model`` file, without added special tokens. Null has none."""
+    return text_function("bigint", make)
+
+
+def add_frequent(pieces: dict[str, int]) -> Column:
+    """Column function: ``tokens`` of a text's pre-tokens in ``pieces``, and the frequencies of all its others."""
+
+    def block(texts: list[bytes]) -> pa.Array:
+        tokens, rare = [], []
+        for text in texts:
+            total, others = 0, []
+            for item in frequencies(text).items():
+                known = pieces.get(item[0])
+                if known is None:
+                    others.append(item)
+                else:
+                    total += known * item[1]
+            tokens.append(total)
+            rare.append(others)
+        flat = list(chain.from_iterable(rare))
+        columns = [pa.array([t for t, _ in flat], pa.string()), pa.array([n for _, n in flat], pa.int64())]
+        ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, names=["pre_token", "n"]))
+        return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), lists], names=["tokens", "rare"])
+
+    return text_function("struct<tokens: bigint, rare: array<struct<pre_token: string, n: bigint>>>", lambda: block)
+
+
+def count_tokens(
+    docs: DataFrame,
+    model_path: str,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    frequent_bytes: int = 1 << 22,
+) -> DataFrame:
+    """(id, n_bytes, n_tokens) per row of ``docs`` under the ``.model`` file, without added special tokens.
+
+    Null and empty texts have no bytes and no tokens. Rows that repeat an id are
+    counted each for itself. ``frequent_bytes`` changes the speed, not the result.
+    """
     with open(model_path, "rb") as file:
         model = file.read()
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     size = processor.get_piece_size()
     check_boundaries([processor.id_to_piece(i) for i in range(size) if not processor.is_byte(i)])
 
-    def make():
-        counter = PieceCounter(model)
-        return lambda texts: pa.array([counter.count(t.decode("utf-8", "replace")) for t in texts], pa.int64())
-
-    return text_function("bigint", make)
+    text = F.col(text_column)
+    counted = docs.select(text).mapInArrow(_count_batches, "pre_token string, n bigint").groupBy("pre_token").agg(F.sum("n").alias("n"))
+    pieces = stored(counted.withColumn("pieces", piece_counts(model)(F.col("pre_token"))))
+    n_bytes = pieces.agg(F.sum(F.col("n") * F.octet_length("pre_token"))).first()[0] or 0
+    frequent = pieces.where(F.col("n") >= n_bytes / frequent_bytes).select("pre_token", "pieces").toArrow()
+    known = dict(zip(*(column.to_pylist() for column in frequent.columns)))
+
+    rows = stored(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(id_column).alias("id"),
+            F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"),
+            add_frequent(known)(text).alias("s"),
+        ).select("row", "id", "n_bytes", "s.*")
+    )
+    rare = (
+        rows.select("row", F.inline("rare"))
+        .join(pieces.select("pre_token", "pieces"), "pre_token")
+        .groupBy("row")
+        .agg(F.sum(F.col("n") * F.col("pieces")).alias("rare_tokens"))
+    )
+    total = F.col("tokens") + F.coalesce("rare_tokens", F.lit(0))
+    return rows.join(rare, "row", "left").select(F.col("id").alias(id_column), "n_bytes", total.alias("n_tokens"))

@@ -12,12 +12,14 @@ from conftest_llm import prose, texts
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_counts_equal_the_library(documents, no_documents):
+@pytest.mark.parametrize("frequent_bytes", [1, 200, 1 << 22])
+def test_counts_equal_the_library(documents, no_documents, frequent_bytes):
+    """However many pre-tokens count as frequent; repeated ids keep their own rows."""
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    count = token_counts.token_count(MODEL)
-    expected = {i: len(library.encode(t)) for i, t in texts(documents).items()}
-    assert {r.doc_id: r.n for r in documents.select("doc_id", count(F.col("text")).alias("n")).collect()} == expected
-    assert no_documents.select(count(F.col("text"))).count() == 0
+    expected = sorted((r.doc_id, len((r.text or "").encode()), len(library.encode(r.text or ""))) for r in documents.collect())
+    counted = token_counts.count_tokens(documents, MODEL, frequent_bytes=frequent_bytes)
+    assert sorted(map(tuple, counted.collect())) == expected
+    assert token_counts.count_tokens(no_documents, MODEL, frequent_bytes=frequent_bytes).count() == 0
 
 
 def as_unigram(model: bytes) -> bytes:
