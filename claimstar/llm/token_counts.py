@@ -2,14 +2,14 @@
 
 A text falls apart at places that no piece of the model spans: before a run of
 spaces and before a line feed. The parts between them, the pre-tokens, repeat
-all the time. So the corpus is first reduced to its distinct pre-tokens, whose
-pieces are counted once each. A text's count is then the sum over its own
-pre-token frequencies, joined to these numbers; no ids are kept anywhere.
-
-Pre-tokens that occur often are sent to the tasks, which add them up on the spot.
-They occur at least once in every ``corpus bytes / frequent_bytes`` bytes, so
-together they are never longer than ``frequent_bytes``, however large the corpus.
-The others go through a shuffle, where none of them can be a hot key.
+all the time. So each text is reduced to its pre-token frequencies. These meet the
+number of pieces of each distinct pre-token, found once, and are summed; no ids are
+kept anywhere.
+
+Frequent pre-tokens are sent to the tasks, which add them up on the spot. Each
+occurs, on average, at least once in ``frequent_bytes`` bytes of the corpus, so
+together they are never longer than that, however large the corpus. The others
+meet their numbers in a shuffle, where none of them can be a hot key.
 """
 
 from __future__ import annotations
@@ -17,9 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -50,65 +48,81 @@ def frequencies(text: bytes) -> Counter[str]:
     return Counter(pre_tokens(text.decode("utf-8", "replace")))
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(pre_token, n) of the texts, added up for a few million characters of pre-tokens at a time."""
-    held, size = Counter(), 0
+def _frequent_in(frequent_bytes: int):
+    """(pre_token, n) of texts, a few million characters of pre-tokens at a time, and (null, bytes read).
 
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], names=["pre_token", "n"])
+    Leaves out what occurs less than once in ``frequent_bytes`` bytes. Over all
+    tasks a pre-token loses no more than that, so one twice as frequent is always found.
+    """
 
-    for batch in batches:
-        for texts in text_blocks(batch.column(0)):
-            for text in texts:
-                found = frequencies(text)
-                held.update(found)
-                size += sum(map(len, found))
-                if size > HELD_CHARACTERS:
-                    yield counted()
-                    held, size = Counter(), 0
-    yield counted()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, read = Counter(), 0, 0
 
+        def counted() -> pa.RecordBatch:
+            found = [(t, n) for t, n in held.items() if n * frequent_bytes >= read]
+            columns = [pa.array([None, *(t for t, _ in found)], pa.string()), pa.array([read, *(n for _, n in found)], pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names=["pre_token", "n"])
 
-def piece_counts(model: bytes) -> Column:
-    """Column function: number of pieces of a pre-token."""
+        for batch in batches:
+            for texts in text_blocks(batch.column(0)):
+                for text in texts:
+                    found = frequencies(text)
+                    held.update(found)
+                    size, read = size + sum(map(len, found)), read + len(text) + 1
+                    if size > HELD_CHARACTERS:
+                        yield counted()
+                        held, size, read = Counter(), 0, 0
+        yield counted()
 
-    def make():
-        encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+    return run
 
-        def block(tokens: list[bytes]) -> pa.Array:
-            texts = [t.decode() for t in tokens]
-            # The library puts a space in front itself: it replaces the first space of a
-            # pre-token, and counts as a piece of its own before a line feed.
-            ids = encode([t.removeprefix(" ") for t in texts], num_threads=1)
-            return pa.array([1 if t == " " else len(i) - (t[0] == "\n") for t, i in zip(texts, ids)], pa.int64())
 
-        return block
+def count_pieces(encode, tokens: list[str]) -> list[int]:
+    """Number of pieces of each pre-token.
 
-    return text_function("bigint", make)
+    The library puts a space in front itself: it replaces the first space of a
+    pre-token, and counts as a piece of its own before a line feed.
+    """
+    ids = encode([t.removeprefix(" ") for t in tokens], num_threads=1)
+    return [1 if t == " " else len(i) - (t[0] == "\n") for t, i in zip(tokens, ids)]
 
 
-def add_frequent(pieces: dict[str, int]) -> Column:
-    """Column function: ``tokens`` of a text's pre-tokens in ``pieces``, and the frequencies of all its others."""
+def piece_counts(model: bytes) -> Column:
+    """Column function: number of pieces of a pre-token, found once for equal neighbours; 1 for null."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+        for column in batches:
+            coded = column.dictionary_encode()
+            counts = pa.array(count_pieces(encode, coded.dictionary.to_pylist()), pa.int64())
+            yield counts.take(coded.indices).fill_null(1)
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "bigint").asNondeterministic()
+
+
+def partial_counts(pieces: dict[str, int]) -> Column:
+    """Column function: (null, tokens) for a text's pre-tokens in ``pieces``, then (pre_token, n) for each other one."""
 
     def block(texts: list[bytes]) -> pa.Array:
-        tokens, rare = [], []
+        tokens, times, ends = [], [], [0]
         for text in texts:
-            total, others = 0, []
-            for item in frequencies(text).items():
-                known = pieces.get(item[0])
+            first, total = len(tokens), 0
+            tokens.append(None)
+            times.append(0)
+            for token, n in frequencies(text).items():
+                known = pieces.get(token)
                 if known is None:
-                    others.append(item)
+                    tokens.append(token)
+                    times.append(n)
                 else:
-                    total += known * item[1]
-            tokens.append(total)
-            rare.append(others)
-        flat = list(chain.from_iterable(rare))
-        columns = [pa.array([t for t, _ in flat], pa.string()), pa.array([n for _, n in flat], pa.int64())]
-        ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, names=["pre_token", "n"]))
-        return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), lists], names=["tokens", "rare"])
+                    total += known * n
+            times[first] = total
+            ends.append(len(tokens))
+        items = pa.StructArray.from_arrays([pa.array(tokens, pa.string()), pa.array(times, pa.int64())], names=["pre_token", "n"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)
 
-    return text_function("struct<tokens: bigint, rare: array<struct<pre_token: string, n: bigint>>>", lambda: block)
+    return text_function("array<struct<pre_token: string, n: bigint>>", lambda: block)
 
 
 def count_tokens(
@@ -131,25 +145,25 @@ def count_tokens(
     check_boundaries([processor.id_to_piece(i) for i in range(size) if not processor.is_byte(i)])
 
     text = F.col(text_column)
-    counted = docs.select(text).mapInArrow(_count_batches, "pre_token string, n bigint").groupBy("pre_token").agg(F.sum("n").alias("n"))
-    pieces = stored(counted.withColumn("pieces", piece_counts(model)(F.col("pre_token"))))
-    n_bytes = pieces.agg(F.sum(F.col("n") * F.octet_length("pre_token"))).first()[0] or 0
-    frequent = pieces.where(F.col("n") >= n_bytes / frequent_bytes).select("pre_token", "pieces").toArrow()
-    known = dict(zip(*(column.to_pylist() for column in frequent.columns)))
-
-    rows = stored(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col(id_column).alias("id"),
-            F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"),
-            add_frequent(known)(text).alias("s"),
-        ).select("row", "id", "n_bytes", "s.*")
-    )
-    rare = (
-        rows.select("row", F.inline("rare"))
-        .join(pieces.select("pre_token", "pieces"), "pre_token")
-        .groupBy("row")
-        .agg(F.sum(F.col("n") * F.col("pieces")).alias("rare_tokens"))
+    found = docs.select(text).mapInArrow(_frequent_in(frequent_bytes), "pre_token string, n bigint")
+    found = stored(found.groupBy("pre_token").agg(F.sum("n").alias("n")))
+    n_bytes = found.where("pre_token IS NULL").agg(F.sum("n")).first()[0] or 0
+    frequent = found.where(F.col("pre_token").isNotNull() & (F.col("n") * frequent_bytes >= n_bytes)).select("pre_token").toArrow()
+    tokens = frequent.column(0).to_pylist()
+    known = dict(zip(tokens, count_pieces(processor.encode, tokens)))
+
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_column).alias("id"),
+        F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"),
+        partial_counts(known)(text).alias("parts"),
+    ).select("row", "id", "n_bytes", F.inline("parts"))
+    own = F.col("pre_token").isNull()  # one such part per text; it alone carries the text's columns
+    parts = rows.select("row", F.when(own, F.col("id")).alias("id"), F.when(own, F.col("n_bytes")).alias("n_bytes"), "pre_token", "n")
+    grouped = parts.repartition(F.when(own, F.col("row")).otherwise(F.xxhash64("pre_token"))).sortWithinPartitions("pre_token")
+    counted = grouped.select("row", "id", "n_bytes", (F.col("n") * piece_counts(model)(F.col("pre_token"))).alias("tokens"))
+    return (
+        counted.groupBy("row")
+        .agg(F.max("id").alias(id_column), F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens"))
+        .drop("row")
     )
-    total = F.col("tokens") + F.coalesce("rare_tokens", F.lit(0))
-    return rows.join(rare, "row", "left").select(F.col("id").alias(id_column), "n_bytes", total.alias("n_tokens"))
