@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from claimstar.operators.keys import assign_keys
 from claimstar.operators.lookup import incremental_slice, lookup_or_unknown, new_rows_only, point_in_time_lookup
 from claimstar.operators.sampling import sample_exact as sample_rows
-from claimstar.plans import analytics, dimensions, generate, quality, summary
+from claimstar.plans import analytics, costs, dimensions, generate, quality, summary
 from claimstar.plans.facts import HEADER_ERROR_DETAIL, LINE_ERROR_DETAIL, loadable_rejects
 from claimstar.plans import warehouse as loads
 from claimstar.plans.warehouse import DEFAULT_AS_OF, STEPS, midnight
@@ -33,6 +33,7 @@ from claimstar.sources.store import Warehouse, default_warehouse_root, shared_di
 
 REPLAY_DATES = (dt.date(2025, 12, 31), dt.date(2026, 3, 31), dt.date(2026, 7, 3))
 WATERMARK_EXAMPLE = dt.date(2026, 6, 1)
+LAST_CLOSED_DAY = dt.date(2026, 6, 30)
 
 _PACKAGE = Path(__file__).resolve().parent
 # Warehouses by application and folder, with the load steps known to be done.
@@ -342,6 +343,29 @@ def repeated_claim_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.repeated_claim_lines(_src(spark, source_dir).claim_lines)
 
 
+def reconcile_claim_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return quality.reconcile_claim_totals(src.claims, src.claim_lines)
+
+
+def source_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_length_violations(_src(spark, source_dir))
+
+
+def cost_per_member_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return costs.cost_per_member_month(src.member_plan_history, src.plan_types, src.claims)
+
+
+def provider_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return costs.provider_price_index(src.claim_lines, src.claims)
+
+
+def estimate_unpaid_claims(spark: SparkSession, source_dir: str, valued_on: dt.date = LAST_CLOSED_DAY) -> DataFrame:
+    return costs.estimate_unpaid_claims(_src(spark, source_dir).claims, valued_on)
+
+
 def source_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.source_constraint_violations(spark, _src(spark, source_dir))
 

@@ -23,7 +23,7 @@ from claimstar.operators.constraints import (
     union_all,
     unique_violations,
 )
-from claimstar.sources.schemas import SOURCE_EXTRA_UNIQUE_KEYS, SOURCE_FOREIGN_KEYS, SOURCE_SCHEMAS
+from claimstar.sources.schemas import SOURCE_EXTRA_UNIQUE_KEYS, SOURCE_FOREIGN_KEYS, SOURCE_SCHEMAS, SOURCE_TEXT_LENGTHS
 from claimstar.sources.source import SOURCE_TABLES, SourceTables
 from claimstar.sources.store import Warehouse
 
@@ -191,6 +191,43 @@ def source_constraint_violations(spark: SparkSession, src: SourceTables) -> Data
     return union_all(spark, parts)
 
 
+def source_length_violations(src: SourceTables) -> DataFrame:
+    """Values longer than their column's declared length, spaces at the end aside, per text column; one scan a table."""
+    parts = []
+    for name in SOURCE_TABLES:
+        columns = [f.name for f in SOURCE_SCHEMAS[name].fields if isinstance(f.dataType, StringType)]
+        too_long = [F.count_if(F.length(F.rtrim(c)) > SOURCE_TEXT_LENGTHS[c]).alias(c) for c in columns]
+        rows = [
+            F.struct(F.lit(c).alias("column_name"), F.lit(SOURCE_TEXT_LENGTHS[c]).alias("max_length"), F.col(c).alias("violations"))
+            for c in columns
+        ]
+        parts.append(src.get(name).agg(*too_long).select(F.lit(name).alias("table_name"), F.inline(F.array(*rows))))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def reconcile_claim_totals(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
+    """Claims whose header and lines disagree in line count or an amount, as header minus lines.
+
+    A claim without lines, or lines without a header, count as 0 on the missing side.
+    """
+    amounts = {
+        "billed": ("total_billed", "billed_amount"),
+        "allowed": ("total_allowed", "allowed_amount"),
+        "paid": ("total_paid", "paid_amount"),
+        "member": ("member_liability", "member_amount"),
+    }
+    sums = [F.sum(line).alias(f"line_{name}") for name, (_, line) in amounts.items()]
+    lines = claim_lines.groupBy("claim_id").agg(F.count(F.lit(1)).alias("lines"), *sums)
+    headers = claims.select("claim_id", "line_count", *(header for header, _ in amounts.values()))
+    less = lambda a, b: F.coalesce(a, F.lit(0)) - F.coalesce(b, F.lit(0))
+    compared = headers.join(lines, "claim_id", "full").select(
+        "claim_id",
+        less("line_count", "lines").cast("bigint").alias("line_count_diff"),
+        *(less(header, f"line_{name}").cast(DecimalType(22, 2)).alias(f"{name}_diff") for name, (header, _) in amounts.items()),
+    )
+    return compared.where(reduce(lambda a, b: a | b, [F.col(c) != 0 for c in compared.columns[1:]]))
+
+
 # --- repeated billing in the extract ------------------------------------------------------
 
 # What a submission consists of: who, by whom, when, and the amount billed. Allowed

@@ -133,6 +133,20 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "claim_lines": CLAIM_LINES,
 }
 
+# Declared length of the source system's text columns, the same in every table.
+SOURCE_TEXT_LENGTHS = {
+    "claim_id": 30,
+    "member_id": 20, "provider_id": 20, "plan_id": 20, "plan_type": 20,
+    "network_status": 20, "claim_type": 20, "claim_status": 20,
+    "diagnosis_code": 10, "procedure_code": 10, "place_of_service": 10, "zip_code": 10,
+    "state": 2,
+    "gender": 1,
+    "provider_type": 50,
+    "plan_name": 100, "first_name": 100, "last_name": 100, "specialty": 100, "category": 100, "denial_reason": 100,
+    "provider_name": 200, "chapter": 200,
+    "description": 500,
+}
+
 # Declared foreign keys of the source system: (table, column, target table, target column).
 SOURCE_FOREIGN_KEYS = [
     ("member_plan_history", "member_id", "members", "member_id"),
