@@ -40,6 +40,21 @@ def keep_ids(df: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
     return df.join(ids, F.col(id_column).eqNullSafe(F.col(kept)), "left_semi")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, most_large: int = 1000) -> DataFrame:
+    """``rows`` with the columns of their group in ``groups`` (one row per ``keys``, with its number of rows in ``size``).
+
+    Groups with at least one in ``most_large`` of all rows, so at most that many, are
+    sent to the rows; a group of copies that makes up much of a corpus then never
+    meets in one task. Rows of other groups are shuffled.
+    """
+    groups = stored(groups)
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) * most_large >= total
+    large = F.broadcast(groups.where(is_large))
+    others = rows.join(large.select(*keys), keys, "left_anti")
+    return rows.join(large, keys).unionByName(others.join(groups.where(~is_large), keys))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b): component is its smallest reachable node.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.llm.components import keep_ids, stored
+from claimstar.llm.components import join_groups, keep_ids, stored
 from claimstar.llm.text import text_function
 
 PRIMES = (2147483629, 2147483587)
@@ -115,17 +115,16 @@ def exact_duplicates(
     )
     candidate = ["length", "fingerprint"]
     groups = rows.groupBy(*candidate).agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    pending = (
-        rows.select("id", *candidate).join(groups.where("group_size > 1"), candidate).select("id", "keep_id", *candidate)
-    )
-    moved = _moved_groups(docs, stored(pending.distinct()), id_column, text_column, shift, chunk_bytes)
+    grouped = stored(join_groups(rows, groups, candidate, "group_size"))
+    pending = grouped.where("group_size > 1").select("id", "keep_id", *candidate).distinct()
+    moved = _moved_groups(docs, stored(pending), id_column, text_column, shift, chunk_bytes)
     if moved is None:
-        sized = rows.join(groups, candidate)
+        sized = grouped
     else:
-        placed = rows.join(groups.drop("group_size"), candidate).join(moved, ["id", *candidate], "left")
+        placed = grouped.drop("group_size").join(moved, ["id", *candidate], "left")
         placed = placed.withColumn("keep_id", F.coalesce("moved_to", "keep_id"))
         sizes = placed.groupBy(*candidate, "keep_id").agg(F.count(F.lit(1)).alias("group_size"))
-        sized = placed.join(sizes, [*candidate, "keep_id"])
+        sized = join_groups(placed.drop("moved_to"), sizes, [*candidate, "keep_id"], "group_size")
     return sized.select(
         F.col("id").alias(id_column), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "sha256"
     )

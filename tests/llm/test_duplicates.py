@@ -6,9 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimstar.llm import exact_dedup, simhash
-from claimstar.llm.components import connected_components
+from claimstar.llm.components import connected_components, join_groups
 from conftest_llm import texts
 
 
@@ -82,3 +83,11 @@ def test_exact_duplicates(documents, no_documents, bits):
     kept = exact_dedup.drop_exact_duplicates(documents)
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {min(m) for m in members.values()}
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
+
+
+@pytest.mark.parametrize("most_large", [1, 4, 1000])
+def test_rows_find_their_group_however_it_is_sent(spark, most_large):
+    rows = spark.createDataFrame([(i, 0 if i % 3 else i) for i in range(60)], "id long, k long")
+    groups = rows.groupBy("k").agg(F.count("id").alias("n"))
+    found = join_groups(rows, groups, ["k"], "n", most_large=most_large).select("id", "k", "n").collect()
+    assert sorted(map(tuple, found)) == [(i, 0, 41) if i % 3 or i == 0 else (i, i, 1) for i in range(60)]
