@@ -217,7 +217,11 @@ def judge_quality(
     rows = stored(docs.select(F.col(id_column).alias("id"), text_statistics()(F.col(text_column)).alias("c")).select("id", "c.*"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     labelled = rows.join(labels.where("quality IS NOT NULL").select(F.col(id_column).alias("id"), "quality"), "id")
-    sample = labelled.where(~failed).orderBy(F.xxhash64("id"), "id", *COUNTS, "quality").limit(sample_rows).toPandas()
+    usable = labelled.where(~failed)
+    # Every task sends its first rows to the sort; without this bound they would be all labelled rows.
+    share = min(1.0, (2 * sample_rows + 1000) / max(usable.count(), 1))
+    bound = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    sample = usable.where(F.xxhash64("id") <= F.lit(bound)).orderBy(F.xxhash64("id"), "id", *COUNTS, "quality").limit(sample_rows).toPandas()
     x, y = features(sample[list(COUNTS)].to_numpy(np.int64)), sample["quality"].to_numpy(np.float64)
     trees = train_trees(x, y, list(FEATURES.values()))
     good = trees.score(x[y == 1])
