@@ -1,13 +1,16 @@
-"""SentencePiece encoding and decoding by streaming Viterbi.
+"""SentencePiece encoding and decoding, with the ids of the model's own tokenizer.
 
-Of all ways to write a text with the model's pieces, the encoding is the one
-with the largest sum of piece scores. The search reads the text once and keeps
-only positions that a piece can still reach back to, plus the back-pointers that
-are not yet decided: as soon as the paths of all open positions pass through one
-boundary, the ids before it are final and are put out.
+The scores of a BPE model are the ranks of its merges. They say which neighbours
+merge next and don't add up, so the library's merges are applied to each distinct
+pre-token.
 
-Scores are those of the model file, so the ids equal the library's for a unigram
-model. Characters without a piece become their UTF-8 bytes' pieces.
+Under a unigram model, the encoding is the way to write a text with the largest
+sum of piece scores, found by streaming Viterbi. The search reads the text once and
+keeps only positions that a piece can still reach back to, plus the back-pointers
+that are not yet decided: as soon as the paths of all open positions pass through
+one boundary, the ids before it are final and are put out.
+
+Characters without a piece become their UTF-8 bytes' pieces.
 """
 
 from __future__ import annotations
@@ -40,9 +43,13 @@ class Pieces:
     texts: tuple[bytes, ...]  # what each id decodes to
     longest: int
     unknown_score: float
+    merges: bytes | None  # the model file if its scores are merge ranks
 
     @classmethod
     def read(cls, model: bytes) -> "Pieces":
+        # Imported here because its message classes can't be sent to tasks with this module.
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         byte_ids, texts, plain = [0] * 256, [], []
         for i in range(processor.get_piece_size()):
@@ -67,7 +74,8 @@ class Pieces:
         longest = max((len(piece) for piece, _, _ in plain), default=1)
         known = {piece: (i, score) for piece, i, score in plain}
         singles = frozenset(piece for piece in known if len(piece) == 1)
-        return cls(known, trie, singles, tuple(byte_ids), tuple(texts), longest, lowest - UNKNOWN_PENALTY)
+        merges = model if ModelProto.FromString(model).trainer_spec.model_type == TrainerSpec.BPE else None
+        return cls(known, trie, singles, tuple(byte_ids), tuple(texts), longest, lowest - UNKNOWN_PENALTY, merges)
 
 
 def stream_ids(text: str, pieces: Pieces) -> Iterator[list[int]]:
@@ -123,14 +131,25 @@ def _path(text: str, first: int, end: int, back: list[int], made: list[int], pie
     return ids[::-1]
 
 
+def merged_ids(processor: sentencepiece.SentencePieceProcessor, parts: list[str]) -> list[list[int]]:
+    """Ids of each pre-token by the library.
+
+    It puts a space in front itself: that replaces the first space of a pre-token,
+    and is dropped before a line feed.
+    """
+    found = processor.encode([part.removeprefix(" ") for part in parts], num_threads=1)
+    return [[processor.piece_to_id(SPACE)] if part == " " else ids[part[0] == "\n" :] for part, ids in zip(parts, found)]
+
+
 class Encoder:
     """Encodes texts pre-token by pre-token and remembers the ids of recent ones.
 
-    Every path passes through a pre-token boundary, so the parts are independent.
+    No piece spans a pre-token boundary, so the parts are independent.
     """
 
     def __init__(self, pieces: Pieces, most: int = 3 << 17):
         self.pieces = pieces
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=pieces.merges) if pieces.merges else None
         self.most = most
         self.ids: dict[str, bytes] = {}
 
@@ -138,9 +157,12 @@ class Encoder:
         """The ids as packed 32-bit integers."""
         parts = pre_tokens(text)
         known = self.ids
-        for part in set(parts).difference(known):
-            ids = [i for run in stream_ids(part.replace(" ", SPACE), self.pieces) for i in run]
-            known[part] = array("i", ids).tobytes()
+        new = list(set(parts).difference(known))
+        if self.processor:
+            found = merged_ids(self.processor, new)
+        else:
+            found = ([i for run in stream_ids(part.replace(" ", SPACE), self.pieces) for i in run] for part in new)
+        known.update((part, array("i", ids).tobytes()) for part, ids in zip(new, found))
         encoded = b"".join(map(known.__getitem__, parts))
         if len(known) > self.most:
             known.clear()

@@ -55,13 +55,21 @@ def test_ids_equal_the_library_with_the_same_scores():
     with open(MODEL, "rb") as file:
         model = file.read()
     library = sentencepiece.SentencePieceProcessor(model_proto=as_unigram(model))
-    encoder = piece_codec.Encoder(piece_codec.Pieces.read(model))
+    encoder = piece_codec.Encoder(piece_codec.Pieces.read(as_unigram(model)))
     for text in ("Hello world", "two  spaces\nand lines", "café \U0001f600", prose(1, 12), "a"):
         ids = memoryview(encoder.encode(text)).cast("i").tolist()
         score = lambda ids: sum(library.get_score(i) for i in ids)
         assert ids == library.encode(text) or score(ids) == score(library.encode(text))
 
 
+def test_ids_equal_the_library_for_merges(documents):
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    odd = [" ", "\n", " \n \n\n a", "internationalisation of  unbelievable misunderstandings ", "\r\n\tx = [1, 2]", "日本語 naïve"]
+    rows = documents.select("text").union(documents.sparkSession.createDataFrame([(t,) for t in odd], "text string"))
+    for row in rows.select("text", piece_codec.encode_text(MODEL)(F.col("text")).alias("ids")).collect():
+        assert row.ids == library.encode(row.text or "")
+
+
 def test_streaming_finds_the_best_path_and_commits_early():
     with open(MODEL, "rb") as file:
         pieces = piece_codec.Pieces.read(file.read())
