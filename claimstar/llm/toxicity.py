@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from math import exp, log
+from math import exp, inf, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from claimstar.llm.text import text_function
 EDGES = b".,;:!?\"'()[]{}*_|#&%$<>-"
 PREFIXES = (4, 5, 6)
 STEPS = 64  # words in a training sequence
+CLEAR = 6.0  # standard errors by which a difference is no chance, however many words are compared
 
 
 def word_features(word: bytes) -> list[bytes]:
@@ -85,23 +86,33 @@ def _power(matrix: np.ndarray, n: int) -> np.ndarray:
 def token_labels(
     docs: list[list[bytes]], toxic: np.ndarray, least_docs: int = 3, least_share: float = 0.005, least_odds: float = 3.0
 ) -> set[bytes]:
-    """Features that mark toxic documents: in at least that many and that share of them, with log odds against the others."""
+    """Features that mark toxic documents: in at least that many and that share of them, with log odds against the others.
+
+    Toxic documents that are labelled clean lower the odds of every mark. So where even
+    the best odds are low, half of them suffice, unless the difference may be chance.
+    """
     least_docs = max(least_docs, int(least_share * toxic.sum()))
     inside, outside = Counter(), Counter()
     for words, label in zip(docs, toxic):
         (inside if label else outside).update({f for w in set(words) for f in word_features(w)})
     n_in, n_out = toxic.sum() + 1, len(toxic) - toxic.sum() + 1
-    return {
-        f for f, n in inside.items() if n >= least_docs and log((n + 0.5) / n_in * n_out / (outside[f] + 0.5)) >= least_odds
-    }
+    odds = {f: log((n + 0.5) / n_in * n_out / (outside[f] + 0.5)) for f, n in inside.items() if n >= least_docs}
+
+    def is_clear(feature: bytes) -> bool:
+        a, b, both = inside[feature] / n_in, outside[feature] / n_out, (inside[feature] + outside[feature]) / (n_in + n_out)
+        return a - b >= CLEAR * sqrt(both * (1 - both) * (1 / n_in + 1 / n_out))
+
+    clear = {f: x for f, x in odds.items() if x > 0 and is_clear(f)}
+    enough = max(clear.values(), default=0.0) / 2
+    return {f for f, x in odds.items() if x >= least_odds or f in clear and x >= enough}
 
 
 def train_tagger(texts: list[bytes], toxic: np.ndarray, *, rounds: int = 80, rate: float = 0.3, decay: float = 1e-3) -> Tagger:
-    """Fit the field to token labels derived from document labels; without both kinds of documents every score is even."""
+    """Fit the field to token labels derived from document labels; if no words mark the toxic ones, every score is 0."""
     docs = [t.lower().split() for t in texts]
     marks = token_labels(docs, toxic)
     if not marks:
-        return Tagger({}, -5.0, np.ones((2, 2)), 0.0, log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
+        return Tagger({}, -5.0, np.ones((2, 2)), 0.0, -inf)
     names = sorted(marks)
     index = {f: i for i, f in enumerate(names)}
     found = {w: [index[f] for f in word_features(w) if f in index] for w in set().union([b""], *docs)}

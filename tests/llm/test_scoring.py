@@ -4,10 +4,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from claimstar.llm import mixing, ppm, quality_trees, toxicity, url_reputation
 from claimstar.llm.url_reputation import Rule
+from claimstar.sources.source import table_path
 from conftest_llm import prose, texts
 
 
@@ -81,6 +84,18 @@ def test_toxic_words_are_found_with_their_offsets(spark, documents, no_documents
     assert 0 <= toxicity.tag_text(nothing, toxicity.word_values(nothing), b"")[0] <= 1
 
 
+@pytest.mark.parametrize("labelled", ["nothing", "at random", "with errors"])
+def test_clean_documents_stay_under_poor_labels(spark, scratch, labelled):
+    # "grumblefish" is made up; it marks toxic texts, a tenth of which are labelled clean.
+    rows = [(i, prose(i, 30) + " grumblefish" * (i % 2), i % 2) for i in range(600)]
+    toxic = {"nothing": lambda i: None, "at random": lambda i: i // 2 % 2, "with errors": lambda i: i % 2 * (i % 20 != 1)}[labelled]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bad int")
+    labels = spark.createDataFrame([(i, toxic(i)) for i, _, _ in rows], "doc_id long, toxic int")
+    labels.write.parquet(table_path(scratch, "labels"))
+    kept = Counter(r.bad for r in corpus_pipeline.drop_toxic(spark, docs, scratch).collect())
+    assert kept == ({0: 300} if labelled == "with errors" else {0: 300, 1: 300})
+
+
 def test_marginals_match_a_sum_over_all_labelings():
     tagger = toxicity.Tagger({}, -1.0, np.array([[1.0, 0.3], [0.4, 0.9]]), 1.0, 0.0)
     values = np.array([0.0, 0.0, 2.0, 0.0, 1.5, 0.0])
