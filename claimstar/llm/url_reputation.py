@@ -5,14 +5,16 @@ Bayes. The share over all pages is the prior of a suffix (``com``), the suffix's
 estimate that of its registered domains (``example.com``), and the domain's that
 of its hosts. Each level is a beta-binomial model whose prior strength comes from
 how much the shares at that level really differ, so a host with few labelled pages
-is judged mostly by its domain. A page is blocked when even the upper bound of its
-host's share is below the threshold.
+is judged mostly by its domain. A host without any takes the estimate of its domain,
+else of its suffix, else of all pages. A page is blocked when even the upper bound of
+its host's share is below the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,17 +69,22 @@ def _parents(host: Column) -> tuple[Column, Column]:
     return suffix, F.when(deep, F.substring_index(host, ".", -3)).otherwise(last_two)
 
 
-def host_reputation(outcomes: DataFrame, bound_width: float = 1.645) -> DataFrame:
-    """(host, share, low, high) from ``outcomes`` (host, good): estimated share of good pages and its bounds.
+def host_reputation(wanted: DataFrame, outcomes: DataFrame, bound_width: float = 1.645) -> DataFrame:
+    """(host, share, low, high) per row of ``wanted`` (host): estimated share of good pages and its bounds.
 
-    ``good`` is 1 or 0; rows with a null in either column are left out.
+    They come from ``outcomes`` (host, good) of the host, else of its domain, its
+    suffix or all pages; without outcomes they are null. ``good`` is 1 or 0; rows with
+    a null in either column are left out.
     """
     suffix, domain = _parents(F.col("host"))
     stats = outcomes.where("host IS NOT NULL AND good IS NOT NULL").groupBy("host").agg(
         F.sum("good").cast("double").alias("good"), F.count(F.lit(1)).cast("double").alias("pages")
     )
     hosts = stored(stats.select("host", suffix.alias("suffix"), domain.alias("domain"), "good", "pages"))
-    mean = hosts.agg(F.sum("good") / F.sum("pages")).first()[0]
+    mean, pages = hosts.agg(F.sum("good") / F.sum("pages"), F.sum("pages")).first()
+    spread = sqrt(mean * (1 - mean) / (pages + 1)) if pages else None
+    overall = F.struct(F.lit(mean).cast("double").alias("share"), F.lit(spread).cast("double").alias("spread"))
+    found = wanted.select("host", suffix.alias("suffix"), domain.alias("domain"))
     estimates = None
     for depth, level in enumerate(LEVELS):
         keys = [*LEVELS[:depth], level]
@@ -93,8 +100,10 @@ def host_reputation(outcomes: DataFrame, bound_width: float = 1.645) -> DataFram
         estimates = prior.withColumn("share", a / total).withColumn(
             "spread", F.sqrt(F.col("share") * (1 - F.col("share")) / (total + 1))
         )
+        found = found.join(estimates.select(*keys, F.struct("share", "spread").alias(f"of_{level}")), keys, "left")
+    nearest = found.select("host", F.coalesce("of_host", "of_domain", "of_suffix", overall).alias("e")).select("host", "e.*")
     width = F.lit(bound_width) * F.col("spread")
-    return estimates.select("host", "share", (F.col("share") - width).alias("low"), (F.col("share") + width).alias("high"))
+    return nearest.select("host", "share", (F.col("share") - width).alias("low"), (F.col("share") + width).alias("high"))
 
 
 def _prior_strength(groups: DataFrame, least: float = 1.0, most: float = 1e4) -> float:
@@ -124,14 +133,15 @@ def judge_urls(
 
     ``outcomes`` (id, good) are labelled pages. The longest fitting rule decides;
     without one, a page is blocked if its host's share of good pages is below
-    ``threshold`` with confidence. Hosts without labelled pages are allowed, as are
-    urls that are null or have no host.
+    ``threshold`` with confidence. A host without labelled pages has the share of its
+    domain, else of its suffix, else of all pages. Urls that are null or have no host
+    are allowed.
     """
     urls = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url")).select(
         "id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )
     labelled = urls.join(outcomes.select(F.col(id_column).alias("id"), "good"), "id").select("host", "good")
-    reputation = host_reputation(labelled.where("host != ''"))
+    reputation = host_reputation(urls.where("host != ''").select("host").distinct(), labelled.where("host != ''"))
     judged = urls.join(reputation, "host", "left").withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
     by_host = F.when(F.col("high") < threshold, "block").otherwise("allow")
     return judged.select(

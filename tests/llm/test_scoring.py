@@ -117,6 +117,17 @@ def test_urls(spark):
     rules = [Rule("block", "com", "/"), Rule("allow", "x.com", "/en/")]
     rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_reputation.judge_urls(pages, outcomes, rules).collect()}
     assert rows[0] == ("a.x.com", "/en/1", "x.com/en/", "allow") and rows[1] == rows[2] == ("", "", None, "allow")
-    assert rows[3] == ("bad.org", "", None, "block") and rows[4] == ("new.bad.org", "/p", None, "allow")
+    assert rows[3] == ("bad.org", "", None, "block") and rows[4] == ("new.bad.org", "/p", None, "block")
     assert rows[5][3] == "allow" and rows[6] == ("x.com", "", None, "allow")
-    assert url_reputation.judge_urls(pages, outcomes.limit(0), rules).count() == len(urls) + 120
+    unlabelled = url_reputation.judge_urls(pages, outcomes.limit(0), rules)
+    assert unlabelled.count() == len(urls) + 120 and unlabelled.where("verdict = 'block'").count() == 0
+
+
+def test_hosts_without_labels_are_judged_by_the_nearest_estimate(spark):
+    labelled = [(f"http://a{i % 9}.bad.net/{i}", 0) for i in range(90)] + [(f"http://b{i % 9}.good.org/{i}", 1) for i in range(60)]
+    new = ["http://new.bad.net/", "http://other.net/", "http://new.good.org/", "http://other.org/", "http://other.com/"]
+    pages = spark.createDataFrame([(i, url) for i, url in enumerate([*new, *(url for url, _ in labelled)])], "page_id long, url string")
+    outcomes = spark.createDataFrame([(len(new) + i, good) for i, (_, good) in enumerate(labelled)], "page_id long, good int")
+    rows = {r.page_id: r for r in url_reputation.judge_urls(pages, outcomes, []).collect()}
+    assert [rows[i].verdict for i in range(len(new))] == ["block", "block", "allow", "allow", "block"]
+    assert rows[4].share == 60 / 150 and len(rows) == len(new) + len(labelled)
