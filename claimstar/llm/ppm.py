@@ -4,22 +4,22 @@ The model is a trie of byte contexts counted over all training texts. A byte is
 predicted from its longest known context; if it was never seen there, the model
 escapes to the next shorter one, where the bytes seen in the longer context are
 excluded. The escape probability of a context is half its number of distinct
-successors, plus what pruning removed, against its count. For a fixed trie, escape
-and exclusion come down to one factor per context, so scoring a text is a lookup
-per byte in flat arrays.
+successors against its count.
 
-Counting runs over the whole corpus, aggregated in each task before the shuffle.
-The trie keeps strings whose share of all bytes reaches ``1 / most_nodes``: at
-most that many of each length can, whatever the size of the corpus, and this
-bounds what is sent to the executors.
+A byte's score depends only on itself and the ``ORDER`` bytes before it, so every
+such string of the corpus is counted and scored once. Strings whose contexts end in
+the same ``NEAR`` bytes share a task, which then holds all that their longer contexts
+need; what shorter contexts need is bounded by the alphabet and sent to every task.
+The most frequent strings are sent to the texts with their scores, all others are
+joined, so no string is left out, whatever the size of the corpus.
 
-Beside it stands a unigram model over words with additive smoothing. Words as
-frequent as that are sent along as well; the counts of all others are joined.
+Beside it stands a unigram model over words with additive smoothing. Frequent words
+are sent along as well; the counts of all others are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -37,9 +37,10 @@ ORDER = 6  # bytes of context
 DISCOUNT = 0.5  # taken off every count and given to the escape (method D)
 START = 0x0B  # white space, as the line feed that ends a text, so neither occurs inside a normalised one
 BYTES = 255  # all values but START, which is never predicted
-_TAG = 56  # the length of a packed string stands above its bytes
-WORDS = 0  # tag of word counts in the count table
+NEAR = 3  # bytes of context that strings of one task share
+WORDS, STRINGS = 0, 1  # kinds of keys in the count table
 HELD_KEYS = 1 << 22  # keys that a task counts at once
+TASK_KEYS = 1 << 21  # distinct keys that a task scores at once, on average
 
 
 def normalised(text: bytes) -> list[bytes]:
@@ -64,28 +65,34 @@ def context_keys(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(kind, key, n) of byte strings and words, counted for a few million at a time."""
-    held: dict[int, list[np.ndarray]] = {ORDER + 1: [], WORDS: []}
+    """(kind, key, n) from (text, trained), counted for a few million keys at a time.
 
-    def counted(kind: int) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(held[kind]), return_counts=True)
-        held[kind] = []
+    Strings of texts that the model doesn't learn from count 0 times, their words not at all.
+    """
+    held: dict[tuple[int, bool], list[np.ndarray]] = {(STRINGS, True): [], (STRINGS, False): [], (WORDS, True): []}
+
+    def counted(kind: int, trained: bool) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.unique(np.concatenate(held[kind, trained]), return_counts=True)
+        held[kind, trained] = []
         for start in range(0, len(keys), HELD_KEYS >> 6):
             part = slice(start, start + (HELD_KEYS >> 6))
-            columns = [pa.array(np.full(len(keys[part]), kind, np.int32)), pa.array(keys[part].view(np.int64)), pa.array(counts[part])]
-            yield pa.RecordBatch.from_arrays(columns, names=["kind", "key", "n"])
+            columns = [np.full(len(keys[part]), kind, np.int32), keys[part].view(np.int64), counts[part] * trained]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["kind", "key", "n"])
 
     for batch in batches:
-        for texts in text_blocks(batch.column(0)):
-            words = [normalised(t) for t in texts]
-            held[ORDER + 1].append(context_keys(words)[0])
-            held[WORDS].append(word_keys(list(chain.from_iterable(words))))
-            for kind, parts in held.items():
-                if sum(map(len, parts)) > HELD_KEYS:
-                    yield from counted(kind)
+        learned = batch.column(1)
+        for trained in (True, False):
+            for texts in text_blocks(batch.column(0).filter(learned if trained else pa.compute.invert(learned))):
+                words = [normalised(t) for t in texts]
+                held[STRINGS, trained].append(context_keys(words)[0])
+                if trained:
+                    held[WORDS, True].append(word_keys(list(chain.from_iterable(words))))
+                for kind, parts in held.items():
+                    if sum(map(len, parts)) > HELD_KEYS:
+                        yield from counted(*kind)
     for kind, parts in held.items():
         if parts:
-            yield from counted(kind)
+            yield from counted(*kind)
 
 
 class KeyTable:
@@ -130,78 +137,49 @@ class KeyTable:
         return result
 
 
-@dataclass
-class ContextModel:
-    """The pruned trie: log10 probability of each string's last byte, and the log10 factor for escaping from the string."""
-
-    table: KeyTable
-    gain: np.ndarray
-    escape: np.ndarray
-    root_escape: float
-
-    def byte_scores(self, packed: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte given its context."""
-        scores = np.zeros(len(packed), np.float32)
-        rows = np.arange(len(packed))
-        for length in range(ORDER + 1, 0, -1):
-            keys = _suffix(packed[rows], length)
-            at = self.table.find(keys)
-            known = at >= 0
-            scores[rows[known]] += self.gain[at[known]]
-            rows, keys = rows[~known], keys[~known]
-            if not len(rows):
-                return scores
-            if length > 1:
-                context = self.table.find(_tagged(keys >> np.uint64(8), length - 1))
-                scores[rows] += np.where(context >= 0, self.escape[context], 0)
-        scores[rows] += self.root_escape - np.log10(BYTES)
-        return scores
-
-
-def _tagged(keys: np.ndarray, length: int) -> np.ndarray:
-    return keys & np.uint64((1 << 8 * length) - 1) | np.uint64(length << _TAG)
-
+def string_chances(keys: np.ndarray, counts: np.ndarray, chances: np.ndarray | float = 1 / BYTES, lengths: Iterable[int] = range(1, ORDER + 2)) -> np.ndarray:
+    """Probability of each string's last byte after the others, for distinct strings with their counts in training texts.
 
-def _suffix(packed: np.ndarray, length: int) -> np.ndarray:
-    return _tagged(packed, length)
-
-
-def build_model(keys: np.ndarray, counts: np.ndarray, texts: int) -> ContextModel:
-    """Model from tagged strings of every length up to ORDER + 1 with their counts; ``texts`` is the number of texts.
-
-    With no counts every byte is equally likely.
+    ``lengths`` are those of the strings' ends to go through, shortest first, and
+    ``chances`` the probabilities by the end before them. ``keys`` have to hold all
+    strings that share a context of these lengths.
     """
-    # Contexts of start marks only precede the first byte; they are never predicted.
-    starts = np.array([int.from_bytes(bytes([START]) * n, "big") | n << _TAG for n in range(1, ORDER + 1)], np.uint64)
-    keys, counts = np.r_[keys, starts], np.r_[counts, np.full(ORDER, texts)].astype(np.float64)
-    lengths = (keys >> np.uint64(_TAG)).astype(np.int64)
-    table = KeyTable(keys)
-    chance, escape = np.ones(len(keys)), np.ones(len(keys))
-    root_escape = 1.0
-    for length in range(1, ORDER + 2):
-        rows = np.flatnonzero((lengths == length) & ((keys & np.uint64(255)) != START))
-        if not len(rows):
-            continue
-        if length == 1:
-            total = counts[rows].sum()
-            chance[rows] = (counts[rows] - DISCOUNT) / total
-            root_escape = len(rows) * DISCOUNT / total / max(1 - len(rows) / BYTES, 1e-9)
-            continue
-        parent = table.find(_tagged(keys[rows] >> np.uint64(8), length - 1))
-        shorter = table.find(_tagged(keys[rows], length - 1))
-        children = np.bincount(parent, minlength=len(keys))
-        kept = np.bincount(parent, counts[rows], len(keys))
-        excluded = np.bincount(parent, chance[shorter], len(keys))
-        total = np.maximum(counts, kept)
-        chance[rows] = (counts[rows] - DISCOUNT) / total[parent]
-        contexts = np.flatnonzero(children)
-        escape[contexts] = (total - kept + DISCOUNT * children)[contexts] / total[contexts] / np.maximum(1 - excluded[contexts], 1e-9)
-    return ContextModel(table, np.log10(chance).astype(np.float32), np.log10(escape).astype(np.float32), float(np.log10(root_escape)))
+    chances = np.broadcast_to(np.float64(chances), len(keys))
+    for length in lengths:
+        ends, of = np.unique(keys & np.uint64((1 << 8 * length) - 1), return_inverse=True)
+        seen = np.bincount(of, counts, len(ends))
+        shorter = np.empty(len(ends))
+        shorter[of] = chances
+        parent = np.unique(ends >> np.uint64(8), return_inverse=True)[1]
+        total, children = np.bincount(parent, seen), np.bincount(parent, seen > 0)
+        excluded = np.bincount(parent, shorter * (seen > 0))
+        some = np.maximum(total, 1)
+        escape = np.where(total > 0, DISCOUNT * children / some / np.maximum(1 - excluded, 1e-9), 1.0)
+        chances = np.where(seen > 0, (seen - DISCOUNT) / some[parent], escape[parent] * shorter)[of]
+    return chances
+
+
+def _score_batches(ends: np.ndarray, chances: np.ndarray):
+    """(key, n, score) of strings (key, n): log10 probabilities, from those of all ends of ``NEAR`` bytes, which are sorted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches]
+        if not parts:
+            return
+        keys, counts = map(np.concatenate, zip(*parts))
+        near = chances[np.searchsorted(ends, keys & np.uint64((1 << 8 * NEAR) - 1))]
+        scores = np.log10(string_chances(keys, counts, near, range(NEAR + 1, ORDER + 2))).astype(np.float32)
+        for start in range(0, len(keys), HELD_KEYS >> 6):
+            part = slice(start, start + (HELD_KEYS >> 6))
+            columns = [pa.array(keys[part].view(np.int64)), pa.array(counts[part]), pa.array(scores[part])]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "n", "score"])
+
+    return run
 
 
 @dataclass
-class WordModel:
-    """Smoothed log10 probabilities of frequent words; others are looked up by a join."""
+class Scores:
+    """log10 probabilities of frequent strings or words; others are looked up by a join."""
 
     table: KeyTable
     gain: np.ndarray
@@ -212,31 +190,48 @@ def _collected(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
 
 
-def score_texts(contexts: ContextModel, words: WordModel) -> Column:
-    """Column function: number of words, trie score, score of the frequent words, their number, keys of all other words."""
+def _least_count(frame: DataFrame, most: int) -> int:
+    """The lowest ``n`` that at most ``most`` rows reach."""
+    least, rows = 1 << 62, 0
+    for n, count in sorted(map(tuple, frame.groupBy("n").count().collect()), reverse=True):
+        rows += count
+        if rows > most:
+            break
+        least = n
+    return least
+
+
+def score_texts(strings: Scores, words: Scores) -> Column:
+    """Column function: number of words, score of the frequent strings, keys of all others, the same for words, and the number of frequent words."""
+
+    def others(keys: np.ndarray, text_of: np.ndarray, texts: int) -> pa.Array:
+        ends = np.r_[0, np.cumsum(np.bincount(text_of, minlength=texts))].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64)))
 
     def block(texts: list[bytes]) -> pa.Array:
         split = [normalised(t) for t in texts]
         packed, sizes = context_keys(split)
-        ends = np.cumsum(sizes)
-        score = np.add.reduceat(contexts.byte_scores(packed).astype(np.float64), ends - sizes) if len(texts) else np.zeros(0)
+        string_of = np.repeat(np.arange(len(texts)), sizes)
+        place = strings.table.find(packed)
+        held = place >= 0
+        score = np.bincount(string_of[held], strings.gain[place[held]], len(texts))
         n_words = np.array([len(w) for w in split], np.int64)
         text_of = np.repeat(np.arange(len(texts)), n_words)
         keys = word_keys(list(chain.from_iterable(split)))
         at = words.table.find(keys)
         known = at >= 0
         frequent = np.bincount(text_of[known], words.gain[at[known]], len(texts))
-        rare = np.r_[0, np.cumsum(np.bincount(text_of[~known], minlength=len(texts)))].astype(np.int32)
         columns = [
             pa.array(n_words),
             pa.array(score),
+            others(packed[~held], string_of[~held], len(texts)),
             pa.array(frequent),
             pa.array(np.bincount(text_of[known], minlength=len(texts))),
-            pa.ListArray.from_arrays(pa.array(rare), pa.array(keys[~known].view(np.int64))),
+            others(keys[~known], text_of[~known], len(texts)),
         ]
-        return pa.StructArray.from_arrays(columns, names=["n_words", "score", "frequent", "n_frequent", "rare"])
+        return pa.StructArray.from_arrays(columns, names=["n_words", "score", "strings", "frequent", "n_frequent", "rare"])
 
-    returns = "struct<n_words: bigint, score: double, frequent: double, n_frequent: bigint, rare: array<bigint>>"
+    returns = "struct<n_words: bigint, score: double, strings: array<bigint>, frequent: double, n_frequent: bigint, rare: array<bigint>>"
     return text_function(returns, lambda: block)
 
 
@@ -247,7 +242,7 @@ def score_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     smoothing: float = 0.1,
-    most_nodes: int = 1 << 22,
+    most_strings: int = 1 << 21,
     most_words: int = 1 << 20,
 ) -> DataFrame:
     """(id, trained, n_tokens, n_known, train_tokens, base_score, score) per row of ``docs``.
@@ -256,34 +251,37 @@ def score_documents(
     text and one end; null and empty texts consist of the end. ``score`` is the
     trie's log10 probability of the text, ``base_score`` that of a unigram model
     with ``smoothing``; ``n_known`` counts tokens that occur in the training rows.
-    Rows that repeat an id are scored each for itself.
+    Rows that repeat an id are scored each for itself. ``most_strings`` and
+    ``most_words`` bound what is sent to the tasks and don't change the result.
     """
-    learned = docs.where(training).select(F.col(text_column).alias("text"))
-    counts = (
-        learned.mapInArrow(_count_batches, "kind int, key bigint, n bigint")
-        .groupBy("kind", "key")
-        .agg(F.sum("n").alias("n"))
-        .persist(StorageLevel.DISK_ONLY)
-    )
-    texts = learned.count()
+    trained = F.coalesce(training, F.lit(False))
+    texts = docs.where(trained).count()
+    found = docs.select(F.col(text_column), trained).mapInArrow(_count_batches, "kind int, key bigint, n bigint")
+    near = F.when(F.col("kind") == STRINGS, F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * NEAR) - 1))).otherwise(F.col("key"))
+    found = found.withColumn("near", near)
+    # Grouping keeps the rows in their partitions, so strings with the same near context stay together.
+    sizes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, sizes // (8 * TASK_KEYS) + 1)
+    counts = found.repartition(parts, "near").groupBy("near", "kind", "key").agg(F.sum("n").alias("n")).drop("near").persist(StorageLevel.DISK_ONLY)
     sums = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect()}
-    n_bytes = sums[ORDER + 1]["n"] if sums else 0
     n_train = texts + (sums[WORDS]["n"] if WORDS in sums else 0)
     n_distinct = bool(texts) + (sums[WORDS]["kinds"] if WORDS in sums else 0)
 
-    lengths = F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1))).alias("length")
-    mask = F.expr("shiftleft(1L, 8 * length) - 1L")
-    tagged = F.col("key").bitwiseAND(mask).bitwiseOR(F.expr(f"shiftleft(cast(length as bigint), {_TAG})"))
-    strings = counts.where(f"kind = {ORDER + 1}").select("key", "n", lengths).groupBy(tagged.alias("key")).agg(F.sum("n").alias("n"))
-    model = build_model(*_collected(strings.where(F.col("n") >= n_bytes / most_nodes)), texts)
+    strings = counts.where(f"kind = {STRINGS}").select("key", "n")
+    end = F.col("key").bitwiseAND(F.lit((1 << 8 * NEAR) - 1))
+    ends, seen = _collected(strings.groupBy(end.alias("key")).agg(F.sum("n").alias("n")).orderBy("key"))
+    chances = string_chances(ends, seen, lengths=range(1, NEAR + 1))
+    strings = strings.mapInArrow(_score_batches(ends, chances), "key bigint, n bigint, score float").persist(StorageLevel.DISK_ONLY)
+    keys, gain = _collected(strings.where(F.col("n") >= _least_count(strings, most_strings)).select("key", "score"))
+    frequent = Scores(KeyTable(keys), gain)
 
     total = n_train + smoothing * (n_distinct + 1)
     word_counts = counts.where(f"kind = {WORDS}").select("key", "n")
     keys, seen = _collected(word_counts.where(F.col("n") >= n_train / most_words))
-    words = WordModel(KeyTable(keys), np.log10((seen + smoothing) / total))
+    words = Scores(KeyTable(keys), np.log10((seen + smoothing) / total))
 
     rows = docs.select(
-        F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("trained"), score_texts(model, words)(F.col(text_column)).alias("s")
+        F.col(id_column).alias("id"), trained.alias("trained"), score_texts(frequent, words)(F.col(text_column)).alias("s")
     )
     rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "id", "trained", "s.*"))
     unseen = float(np.log10(smoothing / total)) if total else 0.0
@@ -296,14 +294,16 @@ def score_documents(
             F.count(F.lit(1)).alias("n_found"),
         )
     )
+    others = rows.select("row", F.explode("strings").alias("key")).join(strings.select("key", F.col("score").alias("gain")), "key")
+    others = others.groupBy("row").agg(F.sum("gain").alias("others"))
     end = float(np.log10((texts + smoothing) / total))
     gained, found = F.coalesce("gain", F.lit(0.0)), F.coalesce("n_found", F.lit(0))
-    return rows.join(rare, "row", "left").select(
+    return rows.join(rare, "row", "left").join(others, "row", "left").select(
         F.col("id").alias(id_column),
         "trained",
         (F.col("n_words") + 1).alias("n_tokens"),
         (F.col("n_frequent") + found + F.lit(int(texts > 0))).cast("bigint").alias("n_known"),
         F.lit(int(n_train)).cast("bigint").alias("train_tokens"),
         (F.col("frequent") + F.lit(end) + F.size("rare") * F.lit(unseen) + gained).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("others", F.lit(0.0))).alias("score"),
     )

@@ -29,11 +29,20 @@ def test_context_model_is_a_distribution_and_words_match_plain_counts(spark, doc
 
 def test_next_byte_probabilities_sum_to_one():
     keys, _ = ppm.context_keys([b"the cat sat on the mat the end".split(), b"a cat".split(), []])
-    packed = np.concatenate([ppm._tagged(keys, n) for n in range(1, ppm.ORDER + 2)])
-    model = ppm.build_model(*np.unique(packed, return_counts=True), 3)
-    for context in (b"he cat", b"zzzzat", b"qqqqqq", bytes([ppm.START]) * 6):
-        every = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256) if b != ppm.START], np.uint64)
-        assert abs((10 ** model.byte_scores(every).astype(float)).sum() - 1) < 1e-4
+    contexts = (b"he cat", b"zzzzat", b"qqqqqq", bytes([ppm.START]) * 6)
+    every = np.array([int.from_bytes(c + bytes([b]), "big") for c in contexts for b in range(256) if b != ppm.START], np.uint64)
+    strings, of = np.unique(np.r_[keys, every], return_inverse=True)
+    chances = ppm.string_chances(strings, np.bincount(of, np.r_[np.ones(len(keys)), np.zeros(len(every))]))
+    assert np.allclose(chances[of[len(keys):]].reshape(len(contexts), -1).sum(1), 1, atol=1e-4)
+
+
+def test_scores_do_not_depend_on_what_is_sent_along(documents):
+    """Rare strings count as much as frequent ones, however few fit into the table that every task holds."""
+    few, all_sent = (
+        {(r.doc_id, r.n_tokens): r.score for r in ppm.score_documents(documents, F.col("doc_id") != 100, most_strings=most).collect()}
+        for most in (50, 1 << 21)
+    )
+    assert few.keys() == all_sent.keys() and all(math.isclose(few[i], all_sent[i], rel_tol=1e-6) for i in few)
 
 
 def test_mix_reaches_targets_and_copies_rows(documents, no_documents):
