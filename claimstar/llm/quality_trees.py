@@ -203,7 +203,6 @@ def judge_quality(
     text_column: str = "text",
     sample_rows: int = 20_000,
     threshold: float = 0.5,
-    most_lost: float = 0.002,
 ) -> DataFrame:
     """(id, counts..., base_failed, score, kept) per row of ``docs``.
 
@@ -211,8 +210,7 @@ def judge_quality(
     30% of its words. The trees learn from at most ``sample_rows`` labelled rows,
     (id, quality) in ``labels`` with quality 1 or 0; without labels they keep
     everything that the rules keep. A text is dropped when its score is below
-    ``threshold``, or below a lower bar if ``threshold`` would lose more than
-    ``most_lost`` of the sample's good texts.
+    ``threshold``. That holds for texts labelled good as well, as some may be junk.
     """
     rows = stored(docs.select(F.col(id_column).alias("id"), text_statistics()(F.col(text_column)).alias("c")).select("id", "c.*"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -224,7 +222,6 @@ def judge_quality(
     sample = usable.where(F.xxhash64("id") <= F.lit(bound)).orderBy(F.xxhash64("id"), "id", *COUNTS, "quality").limit(sample_rows).toPandas()
     x, y = features(sample[list(COUNTS)].to_numpy(np.int64)), sample["quality"].to_numpy(np.float64)
     trees = train_trees(x, y, list(FEATURES.values()))
-    good = trees.score(x[y == 1])
-    bar = min(threshold, float(np.quantile(good, most_lost))) if len(good) and (y == 0).any() else 0.0
+    bar = threshold if (y == 1).any() and (y == 0).any() else 0.0
     scored = rows.withColumn("base_failed", failed).withColumn("score", trees_score(trees)(F.array(*COUNTS)))
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= bar)).withColumnRenamed("id", id_column)

@@ -79,6 +79,15 @@ def test_quality_of_odd_rows(spark, documents, no_documents):
     assert quality_trees.judge_quality(no_documents, labels).count() == 0
 
 
+def test_junk_is_dropped_although_some_is_labelled_good(spark):
+    # Texts and labels are made up: every fourth text is full of symbols, and one in 20 of those is labelled good.
+    junk = lambda i: "".join(f" #*$%{n}" for n in range(5 + i % 7))
+    rows = [(i, prose(i, 40) + junk(i) * (i % 4 == 0), int(i % 4 != 0 or i % 80 == 0)) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    kept = quality_trees.judge_quality(docs, docs.select("doc_id", "quality")).where("kept")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(1600) if i % 4]
+
+
 def test_toxic_words_are_found_with_their_offsets(spark, documents, no_documents):
     # "grumblefish" and "nastyword" are made up; they mark the toxic training texts.
     bad = [prose(i, 40) + (" grumblefish " if i % 2 else " nastyword, ") + prose(-i, 20) for i in range(40)]
