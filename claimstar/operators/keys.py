@@ -23,8 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-_PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
-
 
 def max_key(dim: DataFrame, key: str) -> int:
     """Largest key in a dimension (0 when it is empty or holds only negative keys)."""
@@ -32,6 +30,38 @@ def max_key(dim: DataFrame, key: str) -> int:
     return max(int(value or 0), 0)
 
 
+def ordered_rows(
+    df: DataFrame, order_by: Sequence[str | Column], num_partitions: int | None = None, last: Column | None = None
+) -> DataFrame:
+    """``df`` stored once in ``order_by`` order, ready for :func:`number_rows`.
+
+    Rows that ``last`` holds for go to the end of their partition, so that they and the others can be numbered apart.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (
+        df.repartitionByRange(n, *order_by)
+        .sortWithinPartitions(*([] if last is None else [last]), *order_by)
+        .withColumn("_kpid", F.spark_partition_id())
+        .withColumn("_kmid", F.monotonically_increasing_id())
+    )
+    return ordered.checkpoint(eager=True)
+
+
+def number_rows(ordered: DataFrame, key: str, start_after: int = 0) -> DataFrame:
+    """Add ``key`` = start_after + 1, 2, ... to rows of :func:`ordered_rows`.
+
+    A part of the rows can be numbered on its own, without storing it again, if it lies
+    together within each partition.
+    """
+    sizes = ordered.groupBy("_kpid").agg(F.count(F.lit(1)).alias("_kn"), F.min("_kmid").alias("_kmin"))
+    before = Window.orderBy("_kpid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_kpid", (F.coalesce(F.sum("_kn").over(before), F.lit(0)) - F.col("_kmin")).alias("_koff"))
+    # One row per partition: the offsets table is bounded by the partition count.
+    keyed = ordered.join(F.broadcast(offsets), "_kpid")
+    number = F.lit(start_after + 1) + F.col("_koff") + F.col("_kmid")
+    return keyed.withColumn(key, number.cast(LongType())).drop("_kpid", "_kmid", "_koff")
+
+
 def assign_keys(
     df: DataFrame,
     key: str,
@@ -41,26 +71,7 @@ def assign_keys(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``key`` = start_after + 1, 2, ... in ``order_by`` order, without a single-task sort."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_kpid", F.spark_partition_id())
-        .withColumn("_kmid", F.monotonically_increasing_id())
-    )
-    ordered = ordered.checkpoint(eager=True)
-    sizes = ordered.groupBy("_kpid").agg(F.count(F.lit(1)).alias("_kn"))
-    offsets = sizes.select(
-        "_kpid",
-        (F.sum("_kn").over(Window.orderBy("_kpid").rowsBetween(Window.unboundedPreceding, -1))).alias("_koff"),
-    ).fillna(0, subset=["_koff"])
-    # One row per partition: the offsets table is bounded by the partition count.
-    keyed = ordered.join(F.broadcast(offsets), "_kpid")
-    position = F.col("_kmid") - F.shiftleft(F.col("_kpid").cast(LongType()), _PARTITION_SHIFT)
-    return keyed.withColumn(
-        key, (F.lit(start_after) + F.col("_koff") + position + F.lit(1)).cast(LongType())
-    ).drop("_kpid", "_kmid", "_koff")
+    return number_rows(ordered_rows(df, order_by, num_partitions), key, start_after)
 
 
 def with_unknown_member(dim: DataFrame, row: dict) -> DataFrame:

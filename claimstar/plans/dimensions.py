@@ -195,7 +195,10 @@ def _check_type2(dim: DataFrame, table: str, natural_key: str) -> None:
     ]
     bad = union_all(dim.sparkSession, parts).where(F.col("violations") > 0).collect()
     if bad:
-        raise ConstraintViolation("; ".join(f"{r['table_name']}: {r['rule']}({r['columns']}) x{r['violations']}" for r in bad))
+        raise ConstraintViolation(
+            "; ".join(f"{r['table_name']}: {r['rule']}({r['columns']}) x{r['violations']}" for r in bad),
+            [(r["rule"], r["columns"], int(r["violations"])) for r in bad],
+        )
 
 
 def load_dim_member(dim: DataFrame, staged: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:

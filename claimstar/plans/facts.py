@@ -2,8 +2,9 @@
 
 Each load stages the source rows processed after the fact's watermark, resolves
 dimension keys, routes unresolved rows to the dead-letter queue (DLQ) and
-returns the fact rows and DLQ rows to publish together. Staged rows are
-materialized once (checkpoint) because both outputs and the checks read them.
+returns the fact rows and DLQ rows to publish together. Staged rows are stored
+once, in key order with the rejects of each partition last, so both outputs are
+numbered from that one copy and the checks read it too.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.columns import date_key
 from claimstar.operators.constraints import ConstraintViolation, require_valid
 from claimstar.operators.joins import broadcast_if_small
-from claimstar.operators.keys import assign_keys, max_key
+from claimstar.operators.keys import max_key, number_rows, ordered_rows
 from claimstar.operators.lookup import (
     incremental_slice,
     lookup_or_unknown,
@@ -44,6 +45,8 @@ LINE_STAGE_COLUMNS = [
     "member_amount", "error_type",
 ]
 
+LINE_ORDER = ["claim_id", "claim_line_number"]
+
 
 @dataclass
 class FactLoad:
@@ -81,19 +84,23 @@ def stage_claims(claims: DataFrame, dim_member: DataFrame, dim_provider: DataFra
     )
 
 
-def dlq_rows(staged: DataFrame, detail: str, stage_columns: list[str], start_after: int, created_at) -> DataFrame:
-    """DLQ rows for the staged rows that carry an ``error_type``."""
+def stored_stage(staged: DataFrame, order_by: list[str]) -> DataFrame:
+    """Staged rows stored once: in key order, the loadable ones of each partition before its rejects."""
+    return ordered_rows(staged, order_by, last=F.col("error_type").isNotNull())
+
+
+def dlq_rows(staged: DataFrame, detail: str, payload: list, start_after: int, created_at) -> DataFrame:
+    """DLQ rows for the rows of :func:`stored_stage` that carry an ``error_type``."""
     bad = staged.where(F.col("error_type").isNotNull()).select(
         "claim_id",
         "error_type",
         F.lit(detail).alias("error_detail"),
-        payload_json(stage_columns).alias("source_payload"),
+        payload_json(payload).alias("source_payload"),
         F.lit(created_at).cast("timestamp_ntz").alias("created_at"),
-        *[c for c in ("claim_line_number",) if c in staged.columns],
+        "_kpid",
+        "_kmid",
     )
-    order = ["claim_id"] + (["claim_line_number"] if "claim_line_number" in bad.columns else [])
-    keyed = assign_keys(bad, "dlq_id", order, start_after)
-    return keyed.select(*DLQ_CLAIM_LOAD.fieldNames())
+    return number_rows(bad, "dlq_id", start_after).select(*DLQ_CLAIM_LOAD.fieldNames())
 
 
 def _date_keys_missing(rows: DataFrame, dim_date: DataFrame) -> int:
@@ -124,7 +131,7 @@ def load_fact_claim(
     """
     hwm = watermark(fact) if hwm is None else hwm
     staged = stage_claims(incremental_slice(claims, hwm), dim_member, dim_provider)
-    staged = staged.select(*HEADER_STAGE_COLUMNS).checkpoint(eager=True)
+    staged = stored_stage(staged.select(*HEADER_STAGE_COLUMNS), ["claim_id"])
     return split_staged_claims(staged, fact, dim_date, dlq, load_ts, hwm, key_after, dlq_after)
 
 
@@ -140,12 +147,12 @@ def split_staged_claims(
 ) -> FactLoad:
     """Key the loadable staged claims and the rejects, then check them before publishing.
 
-    ``staged`` must be materialized: both outputs and the checks read it.
+    ``staged`` comes from :func:`stored_stage`.
     """
     good = staged.where(F.col("error_type").isNull()).drop("error_type")
     key_after = max_key(fact, "claim_key") if key_after is None else key_after
     dlq_after = max_key(dlq, "dlq_id") if dlq_after is None else dlq_after
-    facts = assign_keys(good, "claim_key", ["claim_id"], key_after)
+    facts = number_rows(good, "claim_key", key_after)
     facts = facts.withColumn("etl_loaded_at", F.lit(load_ts).cast("timestamp_ntz")).select(
         *[F.col(f.name).cast(f.dataType) for f in FACT_CLAIM.fields]
     )
@@ -259,7 +266,7 @@ def load_fact_claim_line(
     not-null column or a date outside the calendar."""
     hwm = watermark(fact_line) if hwm is None else hwm
     staged = stage_claim_lines(claim_lines, claims, fact_line, fact_claim, dim_procedure, dim_diagnosis, hwm)
-    staged = staged.drop("procedure_code", "diagnosis_code").checkpoint(eager=True)
+    staged = stored_stage(staged.drop("procedure_code", "diagnosis_code"), LINE_ORDER)
     return split_staged_lines(staged, fact_line, dim_date, dlq, load_ts, hwm, key_after, dlq_after)
 
 
@@ -275,27 +282,16 @@ def split_staged_lines(
 ) -> FactLoad:
     """Key the loadable staged lines and the MISSING_CLAIM rejects, then check them.
 
-    ``staged`` must be materialized: both outputs and the checks read it.
+    ``staged`` comes from :func:`stored_stage`.
     """
     good = staged.where(F.col("error_type").isNull()).drop("error_type")
     key_after = max_key(fact_line, "claim_line_key") if key_after is None else key_after
     dlq_after = max_key(dlq, "dlq_id") if dlq_after is None else dlq_after
-    facts = assign_keys(good, "claim_line_key", ["claim_id", "claim_line_number"], key_after)
+    facts = number_rows(good, "claim_line_key", key_after)
     facts = facts.withColumn("etl_loaded_at", F.lit(load_ts).cast("timestamp_ntz")).select(
         *[F.col(f.name).cast(f.dataType) for f in FACT_CLAIM_LINE.fields]
     )
-    payload_source = staged.select(*[c for c in line_payload_columns()], F.col("claim_line_number").alias("_ln"))
-    bad = payload_source.where(F.col("error_type").isNotNull()).select(
-        "claim_id",
-        "error_type",
-        F.lit(LINE_ERROR_DETAIL).alias("error_detail"),
-        payload_json(LINE_STAGE_COLUMNS).alias("source_payload"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("created_at"),
-        F.col("_ln").alias("claim_line_number"),
-    )
-    rejects = assign_keys(bad, "dlq_id", ["claim_id", "claim_line_number"], dlq_after).select(
-        *DLQ_CLAIM_LOAD.fieldNames()
-    )
+    rejects = dlq_rows(staged, LINE_ERROR_DETAIL, line_payload_columns(), dlq_after, load_ts)
 
     require_valid(
         "fact_claim_line",
@@ -319,6 +315,7 @@ __all__ = [
     "loadable_rejects",
     "split_staged_claims",
     "split_staged_lines",
+    "stored_stage",
     "stage_claim_lines",
     "stage_claims",
 ]

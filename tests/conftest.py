@@ -6,15 +6,12 @@ and ``odd``; it has no default.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 
 from claimstar.session import get_session
-from claimstar.sources.schemas import SOURCE_SCHEMAS
-from claimstar.sources.source import table_path
 
 
 @pytest.fixture(scope="session")
@@ -31,16 +28,3 @@ def data_dir() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="claimstar-test-")
-
-
-def write_source(spark, folder: str, tables: dict[str, list[tuple]]) -> str:
-    """Write the nine source tables (missing ones empty) as Parquet under ``folder``."""
-    for name, schema in SOURCE_SCHEMAS.items():
-        spark.createDataFrame(tables.get(name, []), schema).coalesce(1).write.mode("overwrite").parquet(
-            table_path(folder, name)
-        )
-    return folder
-
-
-def d(text: str) -> dt.date:
-    return dt.date.fromisoformat(text)

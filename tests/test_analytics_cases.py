@@ -13,7 +13,7 @@ from claimstar.plans.dimensions import unknown_only
 from claimstar.sources.schemas import WAREHOUSE_SCHEMAS
 from claimstar.sources.store import TableWrite, Warehouse
 
-from conftest import d
+from extracts import d
 
 D = decimal.Decimal
 LOADED = dt.datetime(2026, 7, 3)

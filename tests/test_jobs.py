@@ -76,10 +76,17 @@ def test_repeated_line_streams_publish_nothing_more(spark, scratch):
     assert len(jobs.stream_sink(spark, source, steps=loads.STEPS[:6]).target.commits()) == commits
 
 
-def test_a_replay_with_a_repeated_current_member_raises(spark, scratch):
-    source = write_source(spark, scratch, tables(members=[member("M1", "2024-01-01"), member("M1", "2024-01-01", "TX")]))
+@pytest.mark.parametrize(
+    "table, rows",
+    [
+        ("dim_member", {"members": [member("M1", "2024-01-01"), member("M1", "2024-01-01", "TX")]}),
+        ("dim_provider", {"providers": [provider("V1"), provider("V1")]}),
+    ],
+)
+def test_a_replay_with_a_repeated_current_row_raises(spark, scratch, table, rows):
+    source = write_source(spark, scratch, tables(**rows))
     with pytest.raises(ConstraintViolation):
-        loads.replay_dimension(spark, SourceTables.read(spark, source), "dim_member", [d("2025-12-31")])
+        loads.replay_dimension(spark, SourceTables.read(spark, source), table, [d("2025-12-31")])
 
 
 def test_type_1_upsert_overwrites_keeps_and_numbers(spark):

@@ -15,7 +15,7 @@ from claimstar.plans import warehouse as loads
 from claimstar.sources.source import SourceTables
 from claimstar.sources.store import Warehouse
 
-from conftest import d, write_source
+from extracts import d, write_source
 
 D = decimal.Decimal
 TS = dt.datetime(2024, 1, 1, 9, 30)

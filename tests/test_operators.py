@@ -16,7 +16,7 @@ from claimstar.operators.sampling import sample_exact
 from claimstar.operators.scd import latest_per_key, multiple_current_rows, scd2_merge
 from claimstar.plans.calendar import build_dim_date
 
-from conftest import d
+from extracts import d
 
 D = decimal.Decimal
 

@@ -10,7 +10,7 @@ import pytest
 from claimstar.operators.lookup import point_in_time_lookup
 from claimstar.plans import analytics, quality
 
-from conftest import d
+from extracts import d
 from test_analytics_cases import fact, member, provider, warehouse
 
 AS_OF = d("2026-07-03")
