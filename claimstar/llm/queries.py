@@ -12,11 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.llm import exact_dedup, mixing, piece_codec, ppm, quality_trees, simhash, token_counts, toxicity, url_reputation
+from claimstar.llm import exact_dedup, mixing, packing, piece_codec, ppm, quality_trees, simhash, token_counts, toxicity, url_reputation
 from claimstar.llm.url_reputation import Rule
 from claimstar.sources.source import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
 TOXIC_SCORE = 0.3
 URL_RULES = (
@@ -32,8 +33,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return tokenizer_file(PIECE_MODEL)
 
 
 def _share(parts: int) -> Column:
@@ -101,3 +106,9 @@ def encode_documents(docs: DataFrame) -> DataFrame:
     ids = docs.select("doc_id", "text", piece_codec.encode_text(piece_model())(F.col("text")).alias("piece_ids"))
     restored = piece_codec.decode_ids(piece_model())(F.col("piece_ids")) == F.coalesce("text", F.lit(""))
     return ids.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), restored.alias("restored"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which part of every document goes where in training sequences of 2048 tokens that keep the mix of sources."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), window=2048, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
