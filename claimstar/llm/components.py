@@ -11,7 +11,7 @@ per task; the joins that follow can be split by adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.sources.store import shared_dir
@@ -55,6 +55,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
     return rows.join(large, keys).unionByName(others.join(groups.where(~is_large), keys))
 
 
+def best_rows(df: DataFrame, keys: list[str], order: list, most: int, parts: int = 64) -> DataFrame:
+    """The first ``most`` rows of each group by ``order``, numbered from 1 in ``rank``.
+
+    A group is first thinned out in ``parts`` parts, so that it never meets in one task as a whole.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    for by in ([*keys, part], keys):
+        df = df.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= most)
+    return df
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b): component is its smallest reachable node.
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.llm import exact_dedup, mixing, packing, piece_codec, ppm, quality_trees, simhash, token_counts, toxicity, url_reputation
+from claimstar.llm import exact_dedup, lexical_search, mixing, packing, piece_codec, ppm, quality_trees, simhash, token_counts, toxicity, url_reputation
 from claimstar.llm.url_reputation import Rule
 from claimstar.sources.source import table_path
 
@@ -112,3 +112,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which part of every document goes where in training sequences of 2048 tokens that keep the mix of sources."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), window=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents most like each benchmark item, to see which parts of the corpus a benchmark may have leaked into."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), most=20)
