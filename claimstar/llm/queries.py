@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.llm import exact_dedup, lexical_search, mixing, packing, piece_codec, ppm, quality_trees, simhash, token_counts, toxicity, url_reputation
+from claimstar.llm import collocations, exact_dedup, lexical_search, mixing, packing, piece_codec, ppm, quality_trees, simhash, token_counts, toxicity, url_reputation
 from claimstar.llm.url_reputation import Rule
 from claimstar.sources.source import table_path
 
@@ -117,3 +117,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The documents most like each benchmark item, to see which parts of the corpus a benchmark may have leaked into."""
     return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), most=20)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language, for vocabulary work and to spot boilerplate."""
+    return collocations.collocations(_table(spark, folder, "documents"), least=100, longest=5, most=2000)
