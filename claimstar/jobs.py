@@ -23,17 +23,19 @@ from pyspark.sql import functions as F
 from claimstar.operators.keys import assign_keys
 from claimstar.operators.lookup import incremental_slice, lookup_or_unknown, new_rows_only, point_in_time_lookup
 from claimstar.operators.sampling import sample_exact as sample_rows
-from claimstar.plans import analytics, costs, dimensions, generate, quality, summary
+from claimstar.plans import analytics, backfill, changes, costs, dimensions, generate, members, networks, quality, summary
 from claimstar.plans.facts import HEADER_ERROR_DETAIL, LINE_ERROR_DETAIL, loadable_rejects
 from claimstar.plans import warehouse as loads
 from claimstar.plans.warehouse import DEFAULT_AS_OF, STEPS, midnight
-from claimstar.streaming import claims_stream
+from claimstar.streaming import claims_stream, reject_retry
 from claimstar.sources.source import SOURCE_TABLES, SourceTables, table_path
 from claimstar.sources.store import Warehouse, default_warehouse_root, shared_dir, stored_files
 
 REPLAY_DATES = (dt.date(2025, 12, 31), dt.date(2026, 3, 31), dt.date(2026, 7, 3))
 WATERMARK_EXAMPLE = dt.date(2026, 6, 1)
 LAST_CLOSED_DAY = dt.date(2026, 6, 30)
+FORECAST_DAY = dt.date(2025, 7, 1)
+FIRST_SEEN_DAY = dt.date(2026, 3, 31)
 
 _PACKAGE = Path(__file__).resolve().parent
 # Warehouses by application and folder, with the load steps known to be done.
@@ -122,6 +124,36 @@ def claim_line_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return dlq.where(F.col("error_detail") == LINE_ERROR_DETAIL)
 
 
+def own_warehouse(spark: SparkSession, source_dir: str, tag: str) -> Warehouse:
+    """A warehouse of ``source_dir`` for one kind of load, apart from the regular one."""
+    return Warehouse(
+        spark, default_warehouse_root(spark, source_dir, f"{tag}|{_code_fingerprint()}|{_source_fingerprint(spark, source_dir)}")
+    )
+
+
+def backfill_claim_history(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """What becomes of every claim when the dimensions hold all plan and network versions."""
+    return backfill.backfill_claim_history(_src(spark, source_dir), own_warehouse(spark, source_dir, f"backfill|{as_of}"), as_of)
+
+
+def refresh_changed_claims(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How each month's figures move when claims first seen at ``FIRST_SEEN_DAY`` are brought up to date."""
+    src = _src(spark, source_dir)
+    dims = warehouse_for(spark, source_dir, as_of, ["dim_date", "dim_member", "dim_provider"])
+    wh = own_warehouse(spark, source_dir, f"refresh|{as_of}")
+    changes.load_first_seen(wh, dims, changes.as_first_seen(src.claims, FIRST_SEEN_DAY), midnight(FIRST_SEEN_DAY))
+    return changes.refresh_changed_claims(wh, dims, src.claims, midnight(as_of))
+
+
+def stream_dlq_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of every claim rejected at the first of ``REPLAY_DATES`` when it is looked up again at the last."""
+    src = _src(spark, source_dir)
+    after = lambda dates: {t: loads.replay_dimension(spark, src, t, dates) for t in ("dim_member", "dim_provider")}
+    return reject_retry.replay_rejects(
+        own_warehouse(spark, source_dir, "rejects"), src, lambda: after(REPLAY_DATES[:1]), lambda: after(REPLAY_DATES), midnight(REPLAY_DATES[-1])
+    )
+
+
 def replay_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A warehouse rebuilt by loading at each of ``REPLAY_DATES`` in turn."""
     root = default_warehouse_root(
@@ -366,6 +398,54 @@ def estimate_unpaid_claims(spark: SparkSession, source_dir: str, valued_on: dt.d
     return costs.estimate_unpaid_claims(_src(spark, source_dir).claims, valued_on)
 
 
+def care_episodes(spark: SparkSession, source_dir: str, max_gap: int = 30) -> DataFrame:
+    return members.care_episodes(_src(spark, source_dir).claims, max_gap)
+
+
+def plan_change_survival(spark: SparkSession, source_dir: str, observed_until: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    src = _src(spark, source_dir)
+    return members.plan_change_survival(src.member_plan_history, src.plan_types, observed_until)
+
+
+def member_360(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    src = _src(spark, source_dir)
+    return members.member_360(src.members, src.member_plan_history, src.claims, src.claim_lines, as_of)
+
+
+def member_out_of_pocket(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return members.member_out_of_pocket(src.claims, src.member_plan_history, src.plan_types)
+
+
+def deidentified_claims(spark: SparkSession, source_dir: str, least: int = 11) -> DataFrame:
+    src = _src(spark, source_dir)
+    return members.deidentified_claims(src.members, src.claims, least)
+
+
+def forecast_member_cost(spark: SparkSession, source_dir: str, day: dt.date = FORECAST_DAY) -> DataFrame:
+    src = _src(spark, source_dir)
+    return members.forecast_member_cost(src.members, src.claims, day)
+
+
+def members_seen_in_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members seen per specialty in periods of 1, 3 and 12 months, told from stored daily summaries alone."""
+    src, wh = _src(spark, source_dir), own_warehouse(spark, source_dir, "seen members")
+    networks.store_seen_members(wh, src.claims, src.providers, "all claims")
+    return networks.members_seen_in_period(wh.table("seen_members"))
+
+
+def central_providers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return networks.central_providers(_src(spark, source_dir).claims)
+
+
+def procedures_billed_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return networks.procedures_billed_together(_src(spark, source_dir).claim_lines)
+
+
+def provider_billing_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return networks.provider_billing_shifts(_src(spark, source_dir).claims)
+
+
 def source_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.source_constraint_violations(spark, _src(spark, source_dir))
 

@@ -115,10 +115,11 @@ def new_rows_only(stage: DataFrame, loaded: DataFrame, keys: Sequence[str]) -> D
     return stage.join(loaded.select(*keys), list(keys), "left_anti").select(*stage.columns)
 
 
-def route_rejects(stage: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Add ``error_type``: the name of the first rule whose condition holds, else NULL."""
+def route_rejects(stage: DataFrame, rules: Sequence[tuple[str, Column | str]]) -> DataFrame:
+    """Add ``error_type``: the name of the first rule whose condition (a column or SQL) holds, else NULL."""
     expr: Column | None = None
     for name, failed in reversed(rules):
+        failed = F.expr(failed) if isinstance(failed, str) else failed
         expr = F.when(failed, F.lit(name)).otherwise(expr if expr is not None else F.lit(None).cast("string"))
     return stage.withColumn("error_type", expr)
 

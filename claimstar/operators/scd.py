@@ -7,8 +7,9 @@ version of the dimension; the caller publishes it as a replacement.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.columns import OPEN_END, differs
@@ -29,6 +30,24 @@ def latest_per_key(history: DataFrame, key: str | Sequence[str], order_by: Seque
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others])
 
 
+def versions_from_history(
+    history: DataFrame, key: str, start: str, order_id: str, state: Sequence[str], merge_repeats: bool = False
+) -> DataFrame:
+    """Versions (key, state, first_day, last_day) of a history that only says when each state begins.
+
+    A version lasts until the day before the next one of its key, the last until 9999-12-31. Of
+    several rows on a day the one with the highest ``order_id`` counts. With ``merge_repeats``, a
+    row with the state of the row before it starts no version of its own.
+    """
+    days = latest_per_key(history.select(key, start, order_id, *state), [key, start], [order_id])
+    in_order = Window.partitionBy(key).orderBy(start)
+    if merge_repeats:
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in state])
+        days = days.withColumn("_repeats", same & (F.row_number().over(in_order) > 1)).where("NOT _repeats")
+    until = F.coalesce(F.date_sub(F.lead(start).over(in_order), 1), F.lit(OPEN_END))
+    return days.select(key, *state, F.col(start).alias("first_day"), until.alias("last_day"))
+
+
 def scd1_upsert(
     dim: DataFrame,
     src: DataFrame,

@@ -45,6 +45,8 @@ LINE_STAGE_COLUMNS = [
     "member_amount", "error_type",
 ]
 
+# Why a claim is rejected; the first that holds counts.
+LOOKUP_ERRORS = [("MISSING_MEMBER", "member_key IS NULL"), ("MISSING_PROVIDER", "provider_key IS NULL")]
 LINE_ORDER = ["claim_id", "claim_line_number"]
 
 
@@ -75,13 +77,7 @@ def stage_claims(claims: DataFrame, dim_member: DataFrame, dim_provider: DataFra
         natural_key="provider_id", on_date="service_date", take=["provider_key"],
     )
     staged = staged.withColumn("date_key", date_key("service_date"))
-    return route_rejects(
-        staged,
-        [
-            ("MISSING_MEMBER", F.col("member_key").isNull()),
-            ("MISSING_PROVIDER", F.col("provider_key").isNull()),
-        ],
-    )
+    return route_rejects(staged, LOOKUP_ERRORS)
 
 
 def stored_stage(staged: DataFrame, order_by: list[str]) -> DataFrame:

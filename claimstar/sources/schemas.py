@@ -7,6 +7,7 @@ Every read uses one of these schemas; nothing is inferred. Money stays
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -312,6 +313,34 @@ DAILY_CLAIM_TOTALS = _schema(
     ("paid_amount", DecimalType(22, 2), True),
 )
 
+# What became of rejected claims when they were looked up again.
+RETRIED_CLAIMS = _schema(
+    ("claim_id", StringType(), False),
+    ("first_error", StringType(), False),
+    ("retry_error", StringType(), True),
+    ("member_key", LongType(), True),
+    ("member_start", DateType(), True),
+    ("provider_key", LongType(), True),
+    ("provider_start", DateType(), True),
+)
+
+# How the last refresh of changed claims moved each month's figures.
+CLAIM_CHANGES = _schema(
+    ("service_month", StringType(), False),
+    ("new_claims", LongType(), False),
+    ("changed_claims", LongType(), False),
+    ("unchanged_claims", LongType(), False),
+    ("paid_before", DecimalType(22, 2), False),
+    ("paid_after", DecimalType(22, 2), False),
+)
+
+# One mergeable summary of the members seen per day and specialty.
+SEEN_MEMBERS = _schema(
+    ("service_date", DateType(), False),
+    ("specialty", StringType(), True),
+    ("members", BinaryType(), False),
+)
+
 WAREHOUSE_SCHEMAS: dict[str, StructType] = {
     "dim_date": DIM_DATE,
     "dim_plan": DIM_PLAN,
@@ -325,6 +354,10 @@ WAREHOUSE_SCHEMAS: dict[str, StructType] = {
     "mv_monthly_claims_summary": MONTHLY_SUMMARY,
     "pending_claim_lines": PENDING_CLAIM_LINES,
     "daily_claim_totals": DAILY_CLAIM_TOTALS,
+    "recovered_claims": RETRIED_CLAIMS,
+    "waiting_claims": RETRIED_CLAIMS,
+    "claim_changes": CLAIM_CHANGES,
+    "seen_members": SEEN_MEMBERS,
 }
 
 # Fact tables are stored partitioned by service year so that year filters prune files.

@@ -9,7 +9,9 @@ from claimstar.compare import diff
 from claimstar.plans.reference_sql import WAREHOUSE_QUERIES, reference_queries
 
 REFERENCE = reference_queries()
-SOURCE_ONLY = sorted(set(REFERENCE) - WAREHOUSE_QUERIES)
+# These load a warehouse too, which refuses repeated claims.
+LOADING = {"backfill_claim_history", "refresh_changed_claims"}
+SOURCE_ONLY = sorted(set(REFERENCE) - WAREHOUSE_QUERIES - LOADING)
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE))
