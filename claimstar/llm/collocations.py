@@ -7,14 +7,14 @@ are then counted in all texts, exactly.
 
 The candidates are sent around as a bitmap of fixed size, by hash. A phrase that gets in
 by chance is counted like all others, so this costs a little work and changes nothing.
-Shards are as large as a task can hold: the smaller they are against the corpus, the less
-the lowered support leaves out.
+For the same reason shards are mined by hashes alone, which take little memory. So they
+can be large, and their support high enough to leave out most phrases.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import repeat
 from math import ceil
 
 import numpy as np
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from claimstar.llm.components import best_rows, stored
 from claimstar.llm.text import text_blocks
 
-SHARD_BYTES = 3 << 24
+SHARDS = 16  # that a corpus is mined in, as long as each fits into a task
+SHARD_BYTES = 1 << 26
+COUNTED_BYTES = 1 << 24  # of texts that a task counts at once
 BITMAP_BITS = 27
 PART_END = b"."  # in place of all characters that end a part of a sentence
 _PLAIN = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else ord(" ") if b == ord("\t") else b for b in range(256)).lower()
@@ -35,132 +37,186 @@ _PLAIN = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else ord(" ") if b == ord(
 Keep = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 
-class Shard:
-    """Texts of one language as word numbers; 0 stands between parts."""
+def split_words(texts: list[bytes]) -> list[bytes]:
+    """The words of texts with A-Z lower-cased; ``PART_END`` stands after each part of a sentence."""
+    return b".".join([*texts, b""]).translate(_PLAIN).replace(b".", b" . ").split()
+
+
+def extended(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word each, from the hashes of both (32 or 64 bits)."""
+    bits = 8 * phrases.itemsize
+    return (phrases ^ phrases >> phrases.dtype.type(bits // 2)) * phrases.dtype.type(0x9E3779B97F4A7C15 >> 64 - bits | 1) + words
+
+
+class Bitmap:
+    """A set of 32-bit hashes, of which the first ``BITMAP_BITS`` bits count."""
 
     def __init__(self) -> None:
-        self.words: dict[bytes, int] = {PART_END: 0}
-        self.blocks: list[np.ndarray] = []
+        self.words = np.zeros(1 << BITMAP_BITS - 6, np.uint64)
+
+    @staticmethod
+    def places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = hashes >> np.uint32(32 - BITMAP_BITS)
+        return slots >> np.uint32(6), slots.astype(np.uint64) & np.uint64(63)
 
-    def add(self, texts: list[bytes]) -> None:
-        number, new = self.words, count(len(self.words))
-        split = b".".join([*texts, b""]).translate(_PLAIN).replace(b".", b" . ").split()
-        for word in set(split).difference(number):
-            number[word] = next(new)
-        self.blocks.append(np.fromiter(map(number.__getitem__, split), np.int32, len(split)))
+    def add(self, hashes: np.ndarray) -> None:
+        words, bits = self.places(hashes)
+        np.bitwise_or.at(self.words, words, np.uint64(1) << bits)
 
-    def ids(self) -> np.ndarray:
-        self.blocks = [np.concatenate(self.blocks)]
-        return self.blocks[0]
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        words, bits = self.places(hashes)
+        return (self.words[words] >> bits & np.uint64(1)).astype(bool)
 
 
-def frequent_phrases(ids: np.ndarray, keep: Keep, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(length, first places, counts) of the kept phrases of each length.
+def mine(words: np.ndarray, enough: float, longest: int) -> Iterator[np.ndarray]:
+    """Hashes of the phrases of each length that occur ``enough`` times, from those of a shard's words (0: the end of a part).
 
-    A phrase is looked at only if those without its first and its last word were kept,
-    and is told apart from others by the numbers of these two.
+    A phrase is looked at only if those without its first and its last word were found.
     """
-    code, size = ids.astype(np.int64), int(ids.max(initial=0)) + 1
+    phrases, open_ = words, words != 0
+    for length in range(1, longest + 1):
+        if length > 1:
+            phrases, open_ = extended(phrases[:-1], words[length - 1 :]), open_[:-1] & open_[1:]
+        found = np.sort(phrases[open_])
+        starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][: len(found)])
+        found = found[starts[np.diff(starts, append=len(found)) >= enough]]
+        yield found
+        known = Bitmap()
+        known.add(found)
+        open_ &= known.has(phrases)
+
+
+def count_kept(ids: np.ndarray, keep: Keep, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, first places, counts) of the kept phrases of each length, from word numbers (0: the end of a part).
+
+    Phrases are told apart by the numbers of those without their first and their last word, which were kept too.
+    """
+    code, size = ids.astype(np.int64), 0
     places = np.flatnonzero(ids)
     for length in range(1, longest + 1):
         keys = code[places] if length == 1 else code[places] * size + code[places + 1]
         _, first, phrase, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        kept = keep(length, places[first], counts) if len(first) else np.zeros(0, bool)
+        kept = keep(length, places[first], counts)
         yield length, places[first[kept]], counts[kept]
         size = int(kept.sum())
-        if not size:
-            return
         code = np.full(len(ids) + 1, -1)
-        code[places] = np.where(kept, np.cumsum(kept) - 1, -1)[phrase]
+        code[places] = np.where(kept, np.cumsum(kept) - 1, -1)[phrase] if len(places) else 0
         places = np.flatnonzero((code[:-1] >= 0) & (code[1:] >= 0))
 
 
-def _slots(ids: np.ndarray, hashes: np.ndarray, length: int, first: np.ndarray) -> np.ndarray:
-    """The bit of each phrase in the bitmap."""
-    mixed = hashes[ids[first]]
-    for i in range(1, length):
-        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + hashes[ids[first + i]]
-    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BITMAP_BITS)
-
-
-def _by_shard(mine: Callable[[str, Shard, int], Iterator[pa.RecordBatch]]):
-    """Applies ``mine`` to the texts of each language (language, text), up to ``SHARD_BYTES`` at a time, with the bytes held."""
+def _by_shard(most: int, make: Callable, finish: Callable[[str, object, int], Iterator[pa.RecordBatch]]):
+    """Gathers texts (language, text) by language in what ``make`` gives for it, and finishes those after ``most`` bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[str, Shard] = {}
+        shards: dict = {}
         held = 0
         for batch in batches:
             for language in batch.column(0).unique().to_pylist():
                 for texts in text_blocks(batch.column(1).filter(pa.compute.equal(batch.column(0), language))):
-                    shards.setdefault(language, Shard()).add(texts)
+                    if language not in shards:
+                        shards[language] = make(language)
+                    shards[language].add(split_words(texts))
                     held += sum(map(len, texts))
-            if held >= SHARD_BYTES:
-                for item in shards.items():
-                    yield from mine(*item, held)
-                shards, held = {}, 0
-        for item in shards.items():
-            yield from mine(*item, held)
+            if held >= most:
+                while shards:
+                    yield from finish(*shards.popitem(), held)
+                held = 0
+        while shards:
+            yield from finish(*shards.popitem(), held)
 
     return run
 
 
-def _hashes(language: str, shard: Shard) -> np.ndarray:
-    seed = xxhash.xxh32_intdigest(language)
-    return np.array([xxhash.xxh3_64_intdigest(word, seed) for word in shard.words], np.uint64)
+class HashedWords:
+    """The words of a shard as 32-bit hashes, 0 for the end of a part."""
+
+    def __init__(self, language: str):
+        self.seed, self.blocks = xxhash.xxh32_intdigest(language), []
+
+    def add(self, words: list[bytes]) -> None:
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words, repeat(self.seed)), np.uint64, len(words)).astype(np.uint32)
+        hashes[hashes == np.uint32(xxhash.xxh3_64_intdigest(PART_END, self.seed) & 0xFFFFFFFF)] = 0
+        self.blocks.append(hashes)
+
+
+class NumberedWords:
+    """The words of a shard as numbers, 0 for the end of a part, with their 64-bit hashes."""
+
+    def __init__(self, language: str):
+        self.seed, self.blocks, self.numbers = xxhash.xxh32_intdigest(language), [], {PART_END: 0}
+
+    def add(self, words: list[bytes]) -> None:
+        for number, word in enumerate(set(words).difference(self.numbers), len(self.numbers)):
+            self.numbers[word] = number
+        self.blocks.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+
+    def hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.numbers, repeat(self.seed)), np.uint64, len(self.numbers))
 
 
 def _candidates(least: int, longest: int, all_bytes: int):
     """(word, bits) of the bitmap: phrases that reach a shard's part of ``least``."""
 
-    def mine(language: str, shard: Shard, held: int) -> Iterator[pa.RecordBatch]:
-        enough, ids, hashes = least * held / all_bytes, shard.ids(), _hashes(language, shard)
-        found = [_slots(ids, hashes, n, first) for n, first, _ in frequent_phrases(ids, lambda n, first, counts: counts >= enough, longest)]
-        slots = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-        starts = np.flatnonzero(np.diff(slots >> np.uint64(6), prepend=np.uint64(1 << 63)))
-        bits = np.bitwise_or.reduceat(np.uint64(1) << (slots & np.uint64(63)), starts) if len(slots) else slots
-        words = (slots[starts] >> np.uint64(6)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(bits.view(np.int64))], names=["word", "bits"])
+    def finish(language: str, shard: HashedWords, held: int) -> Iterator[pa.RecordBatch]:
+        found = Bitmap()
+        for phrases in mine(np.concatenate(shard.blocks), least * held / all_bytes, longest):
+            found.add(phrases)
+        words = np.flatnonzero(found.words)
+        columns = [pa.array(words.astype(np.int32)), pa.array(found.words[words].view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, names=["word", "bits"])
+
+    return _by_shard(SHARD_BYTES, HashedWords, finish)
 
-    return _by_shard(mine)
 
+def _counts(bitmap: Bitmap, least: int, longest: int, all_bytes: int):
+    """(language, hash, words, n, phrase) of the candidates in a shard, and (language, 0, 0, n, null) with its number of words.
+
+    The phrase itself is only given where it reaches the shard's part of ``least``, which a frequent one does somewhere.
+    """
 
-def _counts(bitmap: np.ndarray, longest: int):
-    """(language, phrase, words, n) of the candidates in a shard, and of all words under a null phrase."""
+    def finish(language: str, shard: NumberedWords, held: int) -> Iterator[pa.RecordBatch]:
+        ids, hashes = np.concatenate(shard.blocks), shard.hashes()
 
-    def mine(language: str, shard: Shard, held: int) -> Iterator[pa.RecordBatch]:
-        ids, hashes = shard.ids(), _hashes(language, shard)
+        def hashed(length: int, first: np.ndarray, words: np.ndarray) -> np.ndarray:
+            phrases = words[ids[first]]
+            for i in range(1, length):
+                phrases = extended(phrases, words[ids[first + i]])
+            return phrases
 
-        def keep(length: int, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
-            slots = _slots(ids, hashes, length, first)
-            return (bitmap[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+        short = hashes.astype(np.uint32)
+        names = ["language", "hash", "words", "n", "phrase"]
 
-        def rows(phrases: pa.Array, length: int, n: np.ndarray) -> pa.RecordBatch:
-            columns = [pa.array([language] * len(n), pa.string()), phrases, pa.array([length] * len(n), pa.int32()), pa.array(n)]
-            return pa.RecordBatch.from_arrays(columns, names=["language", "phrase", "words", "n"])
+        def rows(length: int, keys: np.ndarray, n: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
+            columns = [pa.array([language] * len(n), pa.string()), pa.array(keys.view(np.int64)), pa.array(np.full(len(n), length, np.int32)), pa.array(n), phrases]
+            return pa.RecordBatch.from_arrays(columns, names=names)
 
-        words = pa.array(list(shard.words), pa.binary()).cast(pa.string())
-        yield rows(pa.nulls(1, pa.string()), 0, np.array([np.count_nonzero(ids)], np.int64))
-        for length, first, n in frequent_phrases(ids, keep, longest):
-            for at in range(0, len(n), 1 << 16):
-                part = first[at : at + (1 << 16)]
-                parts = [words.take(pa.array(ids[part + i])) for i in range(length)]
-                yield rows(pa.compute.binary_join_element_wise(*parts, " "), length, n[at : at + (1 << 16)])
+        texts = pa.array(list(shard.numbers), pa.binary()).cast(pa.string())
+        yield rows(0, np.zeros(1, np.int64), np.array([np.count_nonzero(ids)]), pa.nulls(1, pa.string()))
+        for length, first, n in count_kept(ids, lambda k, at, _: bitmap.has(hashed(k, at, short)), longest):
+            named = n * all_bytes >= least * held
+            for chosen in (first[named], n[named], True), (first[~named], n[~named], False):
+                for at in range(0, len(chosen[0]), 1 << 16):
+                    part, times = (c[at : at + (1 << 16)] for c in chosen[:2])
+                    parts = [texts.take(pa.array(ids[part + i])) for i in range(length)] if chosen[2] else []
+                    phrases = pa.compute.binary_join_element_wise(*parts, " ") if parts else pa.nulls(len(part), pa.string())
+                    yield rows(length, hashed(length, part, hashes), times, phrases)
 
-    return _by_shard(mine)
+    return _by_shard(COUNTED_BYTES, NumberedWords, finish)
 
 
 def count_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
     """(language, phrase, words, n) of all phrases of up to ``longest`` words that occur ``least`` times in ``texts``
     (language, text), and of all words of a language under a null phrase."""
     all_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    # A support of three and more leaves out most phrases, so there are no more shards than that, if they fit into tasks.
-    shards = max(least // 3, ceil(all_bytes / SHARD_BYTES), 1)
-    found = texts.coalesce(shards).mapInArrow(_candidates(least, longest, all_bytes), "word int, bits bigint")
+    shards = texts.coalesce(max(SHARDS, ceil(all_bytes / SHARD_BYTES)))
+    found = shards.mapInArrow(_candidates(least, longest, all_bytes), "word int, bits bigint")
     found = found.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.uint64)
-    bitmap[found.column(0).to_numpy()] = found.column(1).to_numpy().view(np.uint64)
-    counts = texts.coalesce(shards).mapInArrow(_counts(bitmap, longest), "language string, phrase string, words int, n bigint")
-    return counts.groupBy("language", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least))
+    bitmap = Bitmap()
+    bitmap.words[found.column(0).to_numpy()] = found.column(1).to_numpy().view(np.uint64)
+    schema = "language string, hash bigint, words int, n bigint, phrase string"
+    counts = shards.mapInArrow(_counts(bitmap, least, longest, all_bytes), schema).groupBy("language", "hash", "words")
+    counts = counts.agg(F.sum("n").alias("n"), F.max("phrase").alias("phrase"))
+    return counts.where(f"words = 0 OR n >= {int(least)}").select("language", "phrase", "words", "n")
 
 
 def _words(phrase: Column, start: Column | int, length: Column | int) -> Column:

@@ -39,6 +39,7 @@ def strongest(rows, least, longest, most):
 @pytest.mark.parametrize("shard_bytes", [1 << 30, 3000])
 def test_phrases_equal_a_full_count(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(collocations, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(collocations, "COUNTED_BYTES", shard_bytes // 2)
     pick = random.Random(3)
     stock = [prose(i, 7) for i in range(6)] + ["of the", "in the end", "The end", "zürich hb", "a\tb  a b", "new york, new york city."]
     rows = [(t, s) for _, t, s in ODD]
