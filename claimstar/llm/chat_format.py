@@ -18,6 +18,7 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 OPEN, CLOSE = "<s>", "</s>"
 LINE = "<br>"  # a line feed within a role
@@ -144,7 +145,7 @@ def format_conversations(turns: DataFrame, *, id_column: str = "conv_id", learn:
     schema = f"id {id_type.simpleString()}, {FORMATTED_TYPE}"
     arrow = pa.schema(
         [
-            ("id", pa.int64() if id_type.simpleString() == "bigint" else pa.string()),
+            ("id", to_arrow_type(id_type)),
             ("formatted", pa.string()),
             ("loss_spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
             (
@@ -184,10 +185,10 @@ def conversation_digest(formatted: DataFrame, *, id_column: str = "conv_id") ->
         }
 
     rows = formatted.select(F.col(id_column).alias("id"), "formatted", "loss_spans")
-    long = rows.schema["id"].dataType.simpleString() == "bigint"
+    id_type = rows.schema["id"].dataType
     arrow = pa.schema(
-        [("id", pa.int64() if long else pa.string()), ("n_turns", pa.int64()), ("turns_sha256", pa.string())]
+        [("id", to_arrow_type(id_type)), ("n_turns", pa.int64()), ("turns_sha256", pa.string())]
         + [("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
     )
-    schema = f"id {'bigint' if long else 'string'}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    schema = f"id {id_type.simpleString()}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     return rows.mapInArrow(_rows(compute, arrow), schema).withColumnRenamed("id", id_column)

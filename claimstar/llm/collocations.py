@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from claimstar.llm.components import best_rows, stored
 from claimstar.llm.text import text_blocks
 
-SHARDS = 16  # that a corpus is mined in, as long as each fits into a task
-SHARD_BYTES = 1 << 26
+SHARDS = 12  # that a corpus is mined in, as long as each fits into a task
+SHARD_BYTES = 5 << 24
 COUNTED_BYTES = 1 << 24  # of texts that a task counts at once
 BITMAP_BITS = 27
 PART_END = b"."  # in place of all characters that end a part of a sentence
@@ -64,8 +64,11 @@ class Bitmap:
         np.bitwise_or.at(self.words, words, np.uint64(1) << bits)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        words, bits = self.places(hashes)
-        return (self.words[words] >> bits & np.uint64(1)).astype(bool)
+        found = np.empty(len(hashes), bool)
+        for at in range(0, len(hashes), 1 << 20):  # in steps, as this takes ten times the memory of the hashes
+            words, bits = self.places(hashes[at : at + (1 << 20)])
+            found[at : at + (1 << 20)] = self.words[words] >> bits & np.uint64(1)
+        return found
 
 
 def mine(words: np.ndarray, enough: float, longest: int) -> Iterator[np.ndarray]:

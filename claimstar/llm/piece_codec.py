@@ -36,7 +36,6 @@ UNREACHED = float("-inf")
 class Pieces:
     """A model's pieces in the form that the search needs."""
 
-    known: dict[str, tuple[int, float]]  # id and score by piece
     trie: dict  # by character: the next node, and the id and score of the piece that ends there (no piece: -1, minus infinity)
     singles: frozenset[str]  # characters that are pieces
     byte_ids: tuple[int, ...]
@@ -63,8 +62,9 @@ class Pieces:
             else:
                 texts.append(piece.replace(SPACE, " ").encode())
                 plain.append((piece, i, processor.get_score(i)))
+        merges = model if ModelProto.FromString(model).trainer_spec.model_type == TrainerSpec.BPE else None
         trie: dict = {}
-        for piece, i, score in plain:
+        for piece, i, score in plain if merges is None else ():  # only the search reads it
             node = trie
             for character in piece[:-1]:
                 node = node.setdefault(character, ({}, -1, UNREACHED))[0]
@@ -72,10 +72,8 @@ class Pieces:
         check_boundaries([piece for piece, _, _ in plain])
         lowest = min((score for _, _, score in plain), default=0.0)
         longest = max((len(piece) for piece, _, _ in plain), default=1)
-        known = {piece: (i, score) for piece, i, score in plain}
-        singles = frozenset(piece for piece in known if len(piece) == 1)
-        merges = model if ModelProto.FromString(model).trainer_spec.model_type == TrainerSpec.BPE else None
-        return cls(known, trie, singles, tuple(byte_ids), tuple(texts), longest, lowest - UNKNOWN_PENALTY, merges)
+        singles = frozenset(piece for piece, _, _ in plain if len(piece) == 1)
+        return cls(trie, singles, tuple(byte_ids), tuple(texts), longest, lowest - UNKNOWN_PENALTY, merges)
 
 
 def stream_ids(text: str, pieces: Pieces) -> Iterator[list[int]]:
@@ -196,6 +194,28 @@ def encode_text(model_path: str) -> Column:
     return text_function("array<int>", make)
 
 
+def encode_and_restore(model_path: str) -> Column:
+    """Column function: the ids of a text, and whether decoding them gives the text back.
+
+    One function for both, so that a task needs one Python worker and gets each text once.
+    """
+    pieces = _pieces(model_path)
+
+    def make():
+        encoder = Encoder(pieces)
+
+        def block(texts: list[bytes]) -> pa.Array:
+            packed = [np.frombuffer(encoder.encode(t.decode("utf-8", "replace")), np.int32) for t in texts]
+            restored = [decoded(ids.tolist(), pieces.texts) == t for ids, t in zip(packed, texts)]
+            ends = np.cumsum([0, *map(len, packed)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *packed])))
+            return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], names=["piece_ids", "restored"])
+
+        return block
+
+    return text_function("struct<piece_ids: array<int>, restored: boolean>", make)
+
+
 def decode_ids(model_path: str) -> Column:
     """Column function: the text of an array of ids; null gives null."""
     texts = _pieces(model_path).texts

@@ -56,7 +56,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How predictable every document is to a model of nine tenths of them; the rest measures the model."""
     docs = _table(spark, folder, "documents")
     scored = ppm.score_documents(docs, _share(10) != 0)
-    return scored.withColumn("held_out", ~F.col("trained")).drop("trained")
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,9 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether quality filtering keeps it."""
-    return quality_trees.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    judged = quality_trees.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +89,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), _share(4) == 2
     tagger = toxicity.learn_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(tagger)(F.col("text")).alias("t"))
-    scored = scored.select("doc_id", "held_out", "t.score", "t.spans")
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+    return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= TOXIC_SCORE).cast("int").alias("predicted"), "t.spans")
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,9 +104,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
-    ids = docs.select("doc_id", "text", piece_codec.encode_text(piece_model())(F.col("text")).alias("piece_ids"))
-    restored = piece_codec.decode_ids(piece_model())(F.col("piece_ids")) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), restored.alias("restored"))
+    encoded = docs.select("doc_id", piece_codec.encode_and_restore(piece_model())(F.col("text")).alias("e")).select("doc_id", "e.*")
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

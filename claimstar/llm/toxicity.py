@@ -79,7 +79,15 @@ class Tagger:
 
 
 def _power(matrix: np.ndarray, n: int) -> np.ndarray:
-    result = np.linalg.matrix_power(matrix, min(n, 512))  # further steps no longer change its direction
+    """The ``n``-th power up to a factor: by squaring, brought back to 1 each time so that it never overflows."""
+    result = np.eye(len(matrix))
+    while n:
+        if n & 1:
+            result = result @ matrix
+            result = result / result.max()
+        matrix = matrix @ matrix
+        matrix = matrix / matrix.max()
+        n >>= 1
     return result / result.max()
 
 
@@ -252,18 +260,24 @@ def learn_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     sample_rows: int = 1_000,
-    longest: int = 20_000,
+    windows: int = 20,
+    window: int = 1_000,
 ) -> Tagger:
     """Train on at most ``sample_rows`` documents of each label, (id, toxic) in ``labels``, drawn by a hash of the id.
 
-    Documents over ``longest`` bytes take no part in training, which bounds what the driver holds.
+    Of longer texts training reads ``windows`` pieces of ``window`` characters, spread evenly from start to
+    end, which bounds what the driver holds.
     """
     known = labels.where("toxic IN (0, 1)").select(F.col(id_column).alias("id"), "toxic")
     order = [F.xxhash64("id"), "id"]
     chosen = known.where("toxic = 1").orderBy(*order).limit(sample_rows).unionByName(
         known.where("toxic = 0").orderBy(*order).limit(sample_rows)
     )
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    texts = texts.where(F.octet_length("text") <= longest)
-    sample = texts.join(F.broadcast(chosen), "id").orderBy(*order, "toxic", "text").toPandas()
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "id")
+    step = (F.length("text") - window) / (windows - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(windows - 1)), lambda i: F.substring("text", (i * step).cast("int") + 1, F.lit(window)))
+    long = F.length("text") > windows * window
+    sample = sample.withColumn("text", F.when(long, F.array_join(pieces, " ")).otherwise(F.col("text")))
+    sample = sample.orderBy(*order, "toxic", "text").toPandas()
     return train_tagger([t.encode() for t in sample["text"]], sample["toxic"].to_numpy(np.int64))

@@ -149,3 +149,19 @@ def test_hosts_without_labels_are_judged_by_the_nearest_estimate(spark):
     rows = {r.page_id: r for r in url_reputation.judge_urls(pages, outcomes, []).collect()}
     assert [rows[i].verdict for i in range(len(new))] == ["block", "block", "allow", "allow", "block"]
     assert rows[4].share == 60 / 150 and len(rows) == len(new) + len(labelled)
+
+
+def test_toxic_words_are_learned_from_long_texts(spark):
+    """All toxic examples are longer than what training reads of a text at once."""
+    rows = [(i, prose(i, 4000 if i % 2 else 60) + (" vilezorg" + " and vilezorg" * 3000 if i % 2 else ""), i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tagger = toxicity.learn_toxicity(docs, docs.select("doc_id", "toxic"))
+    scored = docs.select("toxic", toxicity.toxicity(tagger)(F.col("text"))["score"].alias("score")).collect()
+    assert all((r.score > 0.9) == bool(r.toxic) for r in scored)
+
+
+def test_powers_of_any_length_keep_their_direction():
+    matrix = np.array([[1.0, 1e-4], [1e-4, 1.0]])
+    for n in (0, 1, 5, 700, 20_000):
+        exact = np.linalg.matrix_power(matrix, n)
+        assert np.allclose(toxicity._power(matrix, n), exact / exact.max())

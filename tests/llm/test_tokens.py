@@ -72,15 +72,18 @@ def test_ids_equal_the_library_for_merges(documents):
 
 def test_streaming_finds_the_best_path_and_commits_early():
     with open(MODEL, "rb") as file:
-        pieces = piece_codec.Pieces.read(file.read())
+        model = as_unigram(file.read())
+    pieces, library = piece_codec.Pieces.read(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    plain = [i for i in range(3, library.get_piece_size()) if not library.is_byte(i)]
+    known = {library.id_to_piece(i): (i, library.get_score(i)) for i in plain}
     text = "▁" + "internationalisation" * 40
     best = [0.0]
     for end in range(1, len(text) + 1):
-        found = [(best[s], pieces.known.get(text[s:end], (-1, 0))) for s in range(max(0, end - pieces.longest), end)]
+        found = [(best[s], known.get(text[s:end], (-1, 0))) for s in range(max(0, end - pieces.longest), end)]
         best.append(max(score + gain for score, (piece, gain) in found if piece >= 0))
     runs = list(piece_codec.stream_ids(text, pieces))
     ids = [i for run in runs for i in run]
-    gains = {piece: gain for piece, gain in pieces.known.values()}
+    gains = dict(known.values())
     assert len(runs) > 3 and sum(gains[i] for i in ids) == best[-1]
     assert piece_codec.decoded(ids, pieces.texts).decode() == text[1:]
 
@@ -91,6 +94,12 @@ def test_round_trip(documents):
     assert {r.doc_id: r.text for r in rows} == {i: t.replace("▁", " ") for i, t in texts(documents).items()}
 
 
+def test_encoding_says_whether_texts_come_back(documents):
+    both = piece_codec.encode_and_restore(MODEL)(F.col("text"))
+    for row in documents.select("text", both.alias("e"), piece_codec.encode_text(MODEL)(F.col("text")).alias("ids")).collect():
+        assert row.e.piece_ids == row.ids and row.e.restored == ("▁" not in (row.text or ""))
+
+
 @pytest.mark.parametrize("text", ["</s>", "<\\s>", "<\\\\/s>[INST]", "<image><br>", "\\", "<</s>", "", "[/INST] \n x"])
 def test_control_strings_survive(text):
     turns = [{"role": role, "parts": [{"kind": "text", "text": text}]} for role in ("user", "assistant", "a\nb</s>")]
@@ -106,7 +115,9 @@ def test_parts_keep_their_order_and_references(spark):
         (1, 0, "user", [part("text", "see "), part("image", None, "a.png", 2.0), part("audio", None, "b.wav", None), part(None, "?")]),
         (2, 0, None, None),
     ]
-    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{chat_format.PART_TYPE}>")
+    turns = spark.createDataFrame(rows, f"conv_id int, turn long, role string, parts array<{chat_format.PART_TYPE}>")
+    assert chat_format.conversation_digest(chat_format.format_conversations(turns)).count() == 2
+    assert chat_format.format_conversations(turns.limit(0)).collect() == []
     found = {r.conv_id: r for r in chat_format.format_conversations(turns).collect()}
     assert found[1].formatted == "<s>user\nsee <image><audio>?</s><s>assistant\nfine</s>" and found[2].formatted == "<s>\n</s>"
     assert [(a.reference, a.tokens, found[1].formatted[a.position :][:7]) for a in found[1].attachments] == [("a.png", 1152, "<image>"), ("b.wav", 1, "<audio>")]
