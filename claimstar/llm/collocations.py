@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from claimstar.llm.components import best_rows, stored
 from claimstar.llm.text import text_blocks
 
-SHARDS = 12  # that a corpus is mined in, as long as each fits into a task
-SHARD_BYTES = 5 << 24
-COUNTED_BYTES = 1 << 24  # of texts that a task counts at once
+SHARDS = 16  # that a corpus is mined in, as long as each fits into a task
+SHARD_BYTES = 1 << 26
+COUNTED_BYTES = 3 << 22  # of texts that a task counts at once
 BITMAP_BITS = 27
 PART_END = b"."  # in place of all characters that end a part of a sentence
 _PLAIN = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else ord(" ") if b == ord("\t") else b for b in range(256)).lower()
@@ -45,7 +45,11 @@ def split_words(texts: list[bytes]) -> list[bytes]:
 def extended(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of phrases with one more word each, from the hashes of both (32 or 64 bits)."""
     bits = 8 * phrases.itemsize
-    return (phrases ^ phrases >> phrases.dtype.type(bits // 2)) * phrases.dtype.type(0x9E3779B97F4A7C15 >> 64 - bits | 1) + words
+    longer = phrases >> phrases.dtype.type(bits // 2)
+    longer ^= phrases
+    longer *= phrases.dtype.type(0x9E3779B97F4A7C15 >> 64 - bits | 1)
+    longer += words
+    return longer
 
 
 class Bitmap:
@@ -80,7 +84,8 @@ def mine(words: np.ndarray, enough: float, longest: int) -> Iterator[np.ndarray]
     for length in range(1, longest + 1):
         if length > 1:
             phrases, open_ = extended(phrases[:-1], words[length - 1 :]), open_[:-1] & open_[1:]
-        found = np.sort(phrases[open_])
+        found = phrases[open_]
+        found.sort()
         starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][: len(found)])
         found = found[starts[np.diff(starts, append=len(found)) >= enough]]
         yield found
@@ -120,10 +125,10 @@ def _by_shard(most: int, make: Callable, finish: Callable[[str, object, int], It
                         shards[language] = make(language)
                     shards[language].add(split_words(texts))
                     held += sum(map(len, texts))
-            if held >= most:
-                while shards:
-                    yield from finish(*shards.popitem(), held)
-                held = 0
+                    if held >= most:
+                        while shards:
+                            yield from finish(*shards.popitem(), held)
+                        held = 0
         while shards:
             yield from finish(*shards.popitem(), held)
 
@@ -162,7 +167,8 @@ def _candidates(least: int, longest: int, all_bytes: int):
 
     def finish(language: str, shard: HashedWords, held: int) -> Iterator[pa.RecordBatch]:
         found = Bitmap()
-        for phrases in mine(np.concatenate(shard.blocks), least * held / all_bytes, longest):
+        words, shard.blocks = np.concatenate(shard.blocks), []
+        for phrases in mine(words, least * held / all_bytes, longest):
             found.add(phrases)
         words = np.flatnonzero(found.words)
         columns = [pa.array(words.astype(np.int32)), pa.array(found.words[words].view(np.int64))]
