@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.llm.components import best_rows, stored
-from claimstar.llm.text import text_blocks
+from claimstar.llm.text import text_blocks, tidy
 
 SHARDS = 16  # that a corpus is mined in, as long as each fits into a task
 SHARD_BYTES = 1 << 26
@@ -129,10 +129,12 @@ def _by_shard(most: int, make: Callable, finish: Callable[[str, object, int], It
                         while shards:
                             yield from finish(*shards.popitem(), held)
                         held = 0
+            del batch
+            pa.default_memory_pool().release_unused()
         while shards:
             yield from finish(*shards.popitem(), held)
 
-    return run
+    return tidy(run)
 
 
 class HashedWords:

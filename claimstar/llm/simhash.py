@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.llm.components import connected_components, keep_ids, stored
-from claimstar.llm.text import text_function
+from claimstar.llm.text import text_function, tidy
 
 BITS = 64
 SHINGLE_BLOCK = 1 << 16
@@ -160,7 +160,7 @@ def _bucket_links(max_distance: int, forest_size: int = 1 << 20):
             take(carried)
         yield flushed()
 
-    return run
+    return tidy(run)
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:

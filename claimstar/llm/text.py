@@ -7,6 +7,7 @@ and ``bytes.lower()`` lower-cases A-Z and nothing else.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -30,6 +31,23 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[list
         yield [t or b"" for t in column[start:].to_pylist()]
 
 
+def give_back_memory() -> None:
+    """Return unused memory to the system: Spark keeps Python workers for later tasks, with all that they hold."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not every C library has it
+        trim(0)
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run``, a function for ``mapInArrow``, which gives its memory back when it is done."""
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back_memory()
+
+    return wrapped
+
+
 def text_function(returns: str, make: Callable[[], Callable[[list[bytes]], pa.Array]]) -> Callable[..., Column]:
     """A column function over texts.
 
@@ -43,6 +61,9 @@ def text_function(returns: str, make: Callable[[], Callable[[list[bytes]], pa.Ar
         for column in batches:
             parts = [compute(block) for block in text_blocks(column)]
             yield pa.concat_arrays(parts) if parts else compute([])
+            del column, parts
+        del compute
+        give_back_memory()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, returns).asNondeterministic()
