@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from claimstar.llm.components import best_rows, stored
 from claimstar.llm.text import text_blocks, tidy
 
-SHARDS = 16  # that a corpus is mined in, as long as each fits into a task
-SHARD_BYTES = 1 << 26
-COUNTED_BYTES = 3 << 22  # of texts that a task counts at once
+SHARDS = 8  # that a corpus is mined in, as long as each fits into a task
+SHARD_BYTES = 1 << 27
+COUNTED_BYTES = 1 << 25  # of texts that a task counts at once
 BITMAP_BITS = 27
 PART_END = b"."  # in place of all characters that end a part of a sentence
 _PLAIN = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else ord(" ") if b == ord("\t") else b for b in range(256)).lower()
@@ -225,7 +225,8 @@ def count_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
     bitmap = Bitmap()
     bitmap.words[found.column(0).to_numpy()] = found.column(1).to_numpy().view(np.uint64)
     schema = "language string, hash bigint, words int, n bigint, phrase string"
-    counts = shards.mapInArrow(_counts(bitmap, least, longest, all_bytes), schema).groupBy("language", "hash", "words")
+    parts = texts.coalesce(4 * max(SHARDS, ceil(all_bytes / SHARD_BYTES)))  # support plays no part here
+    counts = parts.mapInArrow(_counts(bitmap, least, longest, all_bytes), schema).groupBy("language", "hash", "words")
     counts = counts.agg(F.sum("n").alias("n"), F.max("phrase").alias("phrase"))
     return counts.where(f"words = 0 OR n >= {int(least)}").select("language", "phrase", "words", "n")
 
