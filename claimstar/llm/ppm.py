@@ -6,15 +6,15 @@ escapes to the next shorter one, where the bytes seen in the longer context are
 excluded. The escape probability of a context is half its number of distinct
 successors against its count.
 
-A byte's score depends only on itself and the ``ORDER`` bytes before it, so every
-such string of the corpus is counted and scored once. Strings whose contexts end in
-the same ``NEAR`` bytes share a task, which then holds all that their longer contexts
-need; what shorter contexts need is bounded by the alphabet and sent to every task.
-The most frequent strings are sent to the texts with their scores, all others are
-joined, so no string is left out, whatever the size of the corpus.
+A byte's score depends only on itself and the ``ORDER`` bytes before it. Contexts that
+are too common for one task are counted first, byte by byte, and sent to all tasks with
+their probabilities. The strings of every other context meet in one task, which then
+knows all that their longer contexts need. Each string travels there once, packed with the
+texts it occurs in, and one partial sum for each text comes back. No string is left out,
+whatever the size of the corpus.
 
 Beside it stands a unigram model over words with additive smoothing. Frequent words
-are sent along as well; the counts of all others are joined.
+are sent along with the tasks; the counts of all others are joined.
 """
 
 from __future__ import annotations
@@ -25,22 +25,23 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import StorageLevel
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.llm.components import stored
-from claimstar.llm.text import text_blocks, text_function
+from claimstar.llm.text import text_blocks, tidy
 
 ORDER = 6  # bytes of context
+ROOT = 2  # bytes of the contexts that are counted in any case
 DISCOUNT = 0.5  # taken off every count and given to the escape (method D)
 START = 0x0B  # white space, as the line feed that ends a text, so neither occurs inside a normalised one
 BYTES = 255  # all values but START, which is never predicted
-NEAR = 3  # bytes of context that strings of one task share
 WORDS, STRINGS = 0, 1  # kinds of keys in the count table
-HELD_KEYS = 1 << 22  # keys that a task counts at once
-TASK_KEYS = 1 << 21  # distinct keys that a task scores at once, on average
+HELD_KEYS = 1 << 22  # keys that a task counts or packs at once
+TASK_KEYS = 1 << 23  # occurrences of strings that a task scores at once, on average; it takes up to twice as many
 
 
 def normalised(text: bytes) -> list[bytes]:
@@ -54,45 +55,70 @@ def word_keys(words: list[bytes]) -> np.ndarray:
 
 def context_keys(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of the texts, words joined by a space and closed by an end mark: its ORDER-byte
-    context and itself as one integer. Also the number of bytes of each text."""
+    context, nearest byte first, and itself as one integer. Also the number of bytes of each text.
+
+    In this order strings with the same near context are neighbours.
+    """
     lead = bytes([START]) * ORDER
     joined = [b" ".join(words) for words in texts]
     data = np.frombuffer(lead + b"".join(chain.from_iterable((t, b"\n", lead) for t in joined)), np.uint8)
-    packed = np.zeros(len(data) - ORDER, np.uint64)
-    for i in range(ORDER + 1):
-        packed = packed << np.uint64(8) | data[i : i + len(packed)]
+    packed = data[ORDER:].astype(np.uint64)
+    for i in range(ORDER):
+        packed |= data[i : i + len(packed)].astype(np.uint64) << np.uint64(8 * (i + 1))
     return packed[data[ORDER:] != START], np.array([len(t) + 1 for t in joined], np.int64)
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(kind, key, n) from (text, trained), counted for a few million keys at a time.
+def contexts_of(keys: np.ndarray, length: int) -> np.ndarray:
+    """The nearest ``length`` bytes of the keys' contexts, in place."""
+    return keys & np.uint64((1 << 8 * length) - 1 << 8 * (ORDER - length + 1))
+
+
+def ends_of(keys: np.ndarray, length: int) -> np.ndarray:
+    """The last bytes of strings with ``length`` bytes of context."""
+    return contexts_of(keys, length) | keys & np.uint64(255)
+
+
+def _count_batches(length: int, common: np.ndarray | None):
+    """(kind, key, met, n) from (text, trained), counted for a few million keys at a time: how often each end with
+    ``length`` bytes of context occurs in all texts and in those to learn from.
 
-    Strings of texts that the model doesn't learn from count 0 times, their words not at all.
+    With ``common``, only ends whose next shorter context is among those count. Without, words are counted as well.
     """
-    held: dict[tuple[int, bool], list[np.ndarray]] = {(STRINGS, True): [], (STRINGS, False): [], (WORDS, True): []}
 
-    def counted(kind: int, trained: bool) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(held[kind, trained]), return_counts=True)
-        held[kind, trained] = []
+    def counted(kind: int, parts: list[np.ndarray], trained: bool) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
         for start in range(0, len(keys), HELD_KEYS >> 6):
             part = slice(start, start + (HELD_KEYS >> 6))
-            columns = [np.full(len(keys[part]), kind, np.int32), keys[part].view(np.int64), counts[part] * trained]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["kind", "key", "n"])
-
-    for batch in batches:
-        learned = batch.column(1)
-        for trained in (True, False):
-            for texts in text_blocks(batch.column(0).filter(learned if trained else pa.compute.invert(learned))):
-                words = [normalised(t) for t in texts]
-                held[STRINGS, trained].append(context_keys(words)[0])
-                if trained:
-                    held[WORDS, True].append(word_keys(list(chain.from_iterable(words))))
-                for kind, parts in held.items():
-                    if sum(map(len, parts)) > HELD_KEYS:
-                        yield from counted(*kind)
-    for kind, parts in held.items():
-        if parts:
-            yield from counted(*kind)
+            columns = [np.full(len(keys[part]), kind, np.int32), keys[part].view(np.int64), counts[part], counts[part] * trained]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["kind", "key", "met", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, bool], list[np.ndarray]] = {(STRINGS, True): [], (STRINGS, False): [], (WORDS, True): []}
+        for batch in batches:
+            learned = batch.column(1)
+            for trained in (True, False):
+                for texts in text_blocks(batch.column(0).filter(learned if trained else pc.invert(learned))):
+                    words = [normalised(t) for t in texts]
+                    keys = context_keys(words)[0]
+                    if common is not None:
+                        keys = keys[np.isin(contexts_of(keys, length - 1), common)]
+                    elif trained:
+                        held[WORDS, True].append(word_keys(list(chain.from_iterable(words))))
+                    held[STRINGS, trained].append(ends_of(keys, length))
+                    for (kind, learn), parts in held.items():
+                        if sum(map(len, parts)) > HELD_KEYS:
+                            yield from counted(kind, parts, learn)
+                            parts.clear()
+        for (kind, learn), parts in held.items():
+            if parts:
+                yield from counted(kind, parts, learn)
+
+    return tidy(run)
+
+
+def _counts(texts: DataFrame, length: int, common: np.ndarray | None = None) -> DataFrame:
+    found = texts.mapInArrow(_count_batches(length, common), "kind int, key bigint, met bigint, n bigint")
+    return found.groupBy("kind", "key").agg(F.sum("met").alias("met"), F.sum("n").alias("n"))
 
 
 class KeyTable:
@@ -137,20 +163,21 @@ class KeyTable:
         return result
 
 
-def string_chances(keys: np.ndarray, counts: np.ndarray, chances: np.ndarray | float = 1 / BYTES, lengths: Iterable[int] = range(1, ORDER + 2)) -> np.ndarray:
+def string_chances(keys: np.ndarray, counts: np.ndarray, chances: np.ndarray | float = 1 / BYTES, lengths: Iterable[int] = range(ORDER + 1)) -> np.ndarray:
     """Probability of each string's last byte after the others, for distinct strings with their counts in training texts.
 
-    ``lengths`` are those of the strings' ends to go through, shortest first, and
-    ``chances`` the probabilities by the end before them. ``keys`` have to hold all
+    ``lengths`` are those of the contexts to go through, shortest first, and
+    ``chances`` the probabilities by the context before them. ``keys`` have to hold all
     strings that share a context of these lengths.
     """
     chances = np.broadcast_to(np.float64(chances), len(keys))
     for length in lengths:
-        ends, of = np.unique(keys & np.uint64((1 << 8 * length) - 1), return_inverse=True)
+        ends, of = np.unique(ends_of(keys, length), return_inverse=True)
         seen = np.bincount(of, counts, len(ends))
         shorter = np.empty(len(ends))
         shorter[of] = chances
-        parent = np.unique(ends >> np.uint64(8), return_inverse=True)[1]
+        contexts = contexts_of(ends, length)
+        parent = np.cumsum(np.r_[False, contexts[1:] != contexts[:-1]][: len(ends)])
         total, children = np.bincount(parent, seen), np.bincount(parent, seen > 0)
         excluded = np.bincount(parent, shorter * (seen > 0))
         some = np.maximum(total, 1)
@@ -159,80 +186,201 @@ def string_chances(keys: np.ndarray, counts: np.ndarray, chances: np.ndarray | f
     return chances
 
 
-def _score_batches(ends: np.ndarray, chances: np.ndarray):
-    """(key, n, score) of strings (key, n): log10 probabilities, from those of all ends of ``NEAR`` bytes, which are sorted."""
+@dataclass
+class Level:
+    """Strings with ``length`` bytes of context, their probabilities, and the contexts that are too common for one task.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches]
-        if not parts:
-            return
-        keys, counts = map(np.concatenate, zip(*parts))
-        near = chances[np.searchsorted(ends, keys & np.uint64((1 << 8 * NEAR) - 1))]
-        scores = np.log10(string_chances(keys, counts, near, range(NEAR + 1, ORDER + 2))).astype(np.float32)
-        for start in range(0, len(keys), HELD_KEYS >> 6):
-            part = slice(start, start + (HELD_KEYS >> 6))
-            columns = [pa.array(keys[part].view(np.int64)), pa.array(counts[part]), pa.array(scores[part])]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "n", "score"])
+    Beyond the first level these are only the strings whose next shorter context is too common.
+    """
 
-    return run
+    length: int
+    ends: np.ndarray
+    chances: np.ndarray
+    common: np.ndarray
 
+    def chance(self, keys: np.ndarray) -> np.ndarray:
+        return self.chances[np.searchsorted(self.ends, ends_of(keys, self.length))]
 
-@dataclass
-class Scores:
-    """log10 probabilities of frequent strings or words; others are looked up by a join."""
+    def is_common(self, keys: np.ndarray) -> np.ndarray:
+        return np.isin(contexts_of(keys, self.length), self.common)
 
-    table: KeyTable
-    gain: np.ndarray
 
+def near_contexts(texts: DataFrame, strings: DataFrame, most: int) -> tuple[list[Level], np.ndarray]:
+    """The levels that every task has to know, and where to cut all strings in order so that about ``most`` occurrences
+    lie between two cuts and those of a context stay together.
 
-def _collected(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frame.toArrow()
-    return table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
+    ``strings`` are the counts for contexts of ``ROOT`` bytes.
+    """
+    levels: list[Level] = []
+    units, sizes = [], []
+    for length in range(ROOT, ORDER + 1):
+        table = strings.select("key", "met", "n").orderBy("key").toArrow()
+        ends, met, seen = (c.to_numpy() for c in table.columns)
+        ends = ends.view(np.uint64)
+        if levels:
+            chances = string_chances(ends, seen, levels[-1].chance(ends), [length])
+        else:
+            chances = string_chances(ends, seen, lengths=range(length + 1))
+        contexts, of = np.unique(contexts_of(ends, length), return_inverse=True)
+        size = np.bincount(of, met, len(contexts))
+        levels.append(Level(length, ends, chances, contexts[size > most]))
+        units.append(contexts[size <= most])
+        sizes.append(size[size <= most])
+        if length == ORDER or not len(levels[-1].common):
+            break
+        strings = _counts(texts, length + 1, levels[-1].common).where(f"kind = {STRINGS}")
+    unit, size = np.concatenate(units), np.concatenate(sizes)
+    order = np.argsort(unit)
+    part = (np.cumsum(size[order]) - size[order]) // most
+    return levels, unit[order][1:][part[1:] != part[:-1]]
 
 
-def _least_count(frame: DataFrame, most: int) -> int:
-    """The lowest ``n`` that at most ``most`` rows reach."""
-    least, rows = 1 << 62, 0
-    for n, count in sorted(map(tuple, frame.groupBy("n").count().collect()), reverse=True):
-        rows += count
-        if rows > most:
-            break
-        least = n
-    return least
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers with all their lowest bytes first, then all second ones and so on, which packs well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
 
+def from_planes(data: np.ndarray, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
-def score_texts(strings: Scores, words: Scores) -> Column:
-    """Column function: number of words, score of the frequent strings, keys of all others, the same for words, and the number of frequent words."""
 
-    def others(keys: np.ndarray, text_of: np.ndarray, texts: int) -> pa.Array:
-        ends = np.r_[0, np.cumsum(np.bincount(text_of, minlength=texts))].astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64)))
+def pack_strings(strings: np.ndarray, times: np.ndarray, texts: np.ndarray) -> bytes:
+    """Sorted distinct strings, how often each occurs, and the number of the text of each occurrence, in order."""
+    first = np.cumsum(times) - times
+    steps = np.diff(texts, prepend=texts[:1])
+    steps[first] = texts[first]
+    sizes = np.array([len(strings), len(texts)], np.int64).tobytes()
+    data = planes(np.diff(strings, prepend=np.uint64(0))) + planes(times.astype(np.uint32)) + planes(steps.astype(np.uint32))
+    return sizes + pa.compress(data, codec="zstd", asbytes=True)
 
-    def block(texts: list[bytes]) -> pa.Array:
-        split = [normalised(t) for t in texts]
-        packed, sizes = context_keys(split)
-        string_of = np.repeat(np.arange(len(texts)), sizes)
-        place = strings.table.find(packed)
-        held = place >= 0
-        score = np.bincount(string_of[held], strings.gain[place[held]], len(texts))
-        n_words = np.array([len(w) for w in split], np.int64)
+
+def unpack_strings(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n, m = np.frombuffer(packed[:16], np.int64).tolist()
+    data = np.frombuffer(pa.decompress(packed[16:], 12 * n + 4 * m, codec="zstd"), np.uint8)
+    strings, times, steps = from_planes(data[: 8 * n], np.uint64), from_planes(data[8 * n : 12 * n], np.uint32), from_planes(data[12 * n :], np.uint32)
+    # The steps of each string start anew from its first text.
+    texts = np.cumsum(steps, dtype=np.int64)
+    first = np.cumsum(times, dtype=np.int64) - times
+    texts -= np.repeat(texts[first] - steps[first], times)
+    return np.cumsum(strings, dtype=np.uint64), times, texts.astype(np.int32)
+
+
+@dataclass
+class Words:
+    """log10 probabilities of frequent words; others are looked up by a join."""
+
+    table: KeyTable
+    gain: np.ndarray
+
+    def score(self, texts: list[list[bytes]]) -> list[pa.Array]:
+        """Number of words of each text, score and number of the frequent ones, and keys of all others."""
+        n_words = np.array([len(w) for w in texts], np.int64)
         text_of = np.repeat(np.arange(len(texts)), n_words)
-        keys = word_keys(list(chain.from_iterable(split)))
-        at = words.table.find(keys)
+        keys = word_keys(list(chain.from_iterable(texts)))
+        at = self.table.find(keys)
         known = at >= 0
-        frequent = np.bincount(text_of[known], words.gain[at[known]], len(texts))
-        columns = [
+        ends = np.r_[0, np.cumsum(np.bincount(text_of[~known], minlength=len(texts)))].astype(np.int32)
+        return [
             pa.array(n_words),
-            pa.array(score),
-            others(packed[~held], string_of[~held], len(texts)),
-            pa.array(frequent),
+            pa.array(np.bincount(text_of[known], self.gain[at[known]], len(texts)).astype(np.float64)),
             pa.array(np.bincount(text_of[known], minlength=len(texts))),
-            others(keys[~known], text_of[~known], len(texts)),
+            pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[~known].view(np.int64))),
         ]
-        return pa.StructArray.from_arrays(columns, names=["n_words", "score", "strings", "frequent", "n_frequent", "rare"])
 
-    returns = "struct<n_words: bigint, score: double, strings: array<bigint>, frequent: double, n_frequent: bigint, rare: array<bigint>>"
-    return text_function(returns, lambda: block)
+
+def _pack_batches(levels: list[Level], cuts: np.ndarray, words: Words):
+    """(part, block, trained, strings, texts) from (id, text, trained): each part's strings of a block of texts, packed.
+
+    One row of each block also holds the texts' own columns.
+    """
+
+    def packed(block: int, keys: np.ndarray, sizes: np.ndarray, columns: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        # Sorted by string and then by text.
+        found = np.cumsum(new, dtype=np.int64) - 1 << 32 | np.repeat(np.arange(len(sizes)), sizes)[order]
+        found.sort()
+        texts, strings = found & 0xFFFFFFFF, keys[new]
+        times = np.diff(np.flatnonzero(new), append=len(keys))
+        del keys, order, found, new
+
+        score = np.zeros(len(sizes))
+        if levels[-1].length == ORDER and len(levels[-1].common):  # nothing more to learn about these
+            settled = np.ones(len(strings), bool)
+            for level in levels:
+                settled[settled] = level.is_common(strings[settled])
+            of = np.repeat(settled, times)
+            score = np.bincount(texts[of], np.repeat(np.log10(levels[-1].chance(strings[settled])), times[settled]), len(sizes))
+            texts, strings, times = texts[~of], strings[~settled], times[~settled]
+
+        own = pa.StructArray.from_arrays([*columns, pa.array(score.astype(np.float64))], names=["id", "trained", "n_words", "frequent", "n_frequent", "rare", "settled"])
+        trained = columns[1].cast(pa.uint8()).to_numpy().tobytes()
+        at = np.r_[0, np.searchsorted(strings, cuts), len(strings)]
+        places = np.r_[0, np.cumsum(times)][at]
+        for part in range(len(at) - 1):
+            mine, holds_texts = slice(at[part], at[part + 1]), part == block % (len(at) - 1)
+            if at[part] < at[part + 1] or holds_texts:
+                data = pack_strings(strings[mine], times[mine], texts[places[part] : places[part + 1]])
+                row = [pa.array([part], pa.int32()), pa.array([block]), pa.array([trained], pa.binary()), pa.array([data], pa.binary())]
+                row.append(pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own) if holds_texts else pa.nulls(1, pa.list_(own.type)))
+                yield pa.RecordBatch.from_arrays(row, names=["part", "block", "trained", "strings", "texts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        held: list[tuple] = []
+        n_keys = 0
+
+        def finish() -> Iterator[pa.RecordBatch]:
+            keys, sizes, *columns = zip(*held)
+            held.clear()
+            yield from packed(block, np.concatenate(keys), np.concatenate(sizes), [pa.concat_arrays(c) for c in columns])
+
+        for batch in batches:
+            at = 0
+            for texts in text_blocks(batch.column(1)):
+                split = [normalised(t) for t in texts]
+                keys, sizes = context_keys(split)
+                held.append((keys, sizes, batch.column(0).slice(at, len(texts)), batch.column(2).slice(at, len(texts)), *words.score(split)))
+                at, n_keys = at + len(texts), n_keys + len(keys)
+                if n_keys >= HELD_KEYS:
+                    yield from finish()
+                    block, n_keys = block + 1, 0
+        if held:
+            yield from finish()
+
+    return tidy(run)
+
+
+def _score_part(levels: list[Level]):
+    """(block, texts, scores) of the packed strings of one part: what they add to each text of their blocks."""
+
+    def run(table: pa.Table) -> pa.Table:
+        learned = [np.frombuffer(t, np.uint8) for t in table["trained"].to_pylist()]
+        blocks = [unpack_strings(s) for s in table["strings"].to_pylist()]
+        counts = [
+            np.diff(np.r_[0, np.cumsum(trained[texts], dtype=np.int64)][np.r_[0, np.cumsum(times, dtype=np.int64)]])
+            for trained, (_, times, texts) in zip(learned, blocks)
+        ]
+        strings, of = np.unique(np.concatenate([b[0] for b in blocks]), return_inverse=True)
+        counts = np.bincount(of, np.concatenate(counts), len(strings))
+        gain, left = np.zeros(len(strings), np.float32), np.ones(len(strings), bool)
+        for level in levels:
+            near = left.copy()
+            near[left] = ~level.is_common(strings[left])
+            chances = string_chances(strings[near], counts[near], level.chance(strings[near]), range(level.length + 1, ORDER + 1))
+            gain[near] = np.log10(chances)
+            left &= ~near
+        scores, start = [], 0
+        for trained, (found, times, texts) in zip(learned, blocks):
+            gains = np.repeat(gain[of[start : start + len(found)]], times)
+            scores.append(np.bincount(texts, gains, len(trained)).astype(np.float32))
+            start += len(found)
+        ends = pa.array(np.r_[0, np.cumsum([len(s) for s in scores])].astype(np.int32))
+        columns = [table["block"], table["texts"], pa.ListArray.from_arrays(ends, pa.array(np.concatenate(scores)))]
+        return pa.Table.from_arrays(columns, names=["block", "texts", "scores"])
+
+    return run
 
 
 def score_documents(
@@ -242,7 +390,7 @@ def score_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     smoothing: float = 0.1,
-    most_strings: int = 1 << 21,
+    task_keys: int = TASK_KEYS,
     most_words: int = 1 << 20,
 ) -> DataFrame:
     """(id, trained, n_tokens, n_known, train_tokens, base_score, score) per row of ``docs``.
@@ -251,39 +399,32 @@ def score_documents(
     text and one end; null and empty texts consist of the end. ``score`` is the
     trie's log10 probability of the text, ``base_score`` that of a unigram model
     with ``smoothing``; ``n_known`` counts tokens that occur in the training rows.
-    Rows that repeat an id are scored each for itself. ``most_strings`` and
-    ``most_words`` bound what is sent to the tasks and don't change the result.
+    Rows that repeat an id are scored each for itself. ``task_keys`` and
+    ``most_words`` bound what a task takes and what is sent to it, and don't change the result.
+    If a task is lost, its rows have to come again in the same order, as they do from files.
     """
-    trained = F.coalesce(training, F.lit(False))
-    texts = docs.where(trained).count()
-    found = docs.select(F.col(text_column), trained).mapInArrow(_count_batches, "kind int, key bigint, n bigint")
-    near = F.when(F.col("kind") == STRINGS, F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * NEAR) - 1))).otherwise(F.col("key"))
-    found = found.withColumn("near", near)
-    # Grouping keeps the rows in their partitions, so strings with the same near context stay together.
-    sizes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, sizes // (8 * TASK_KEYS) + 1)
-    counts = found.repartition(parts, "near").groupBy("near", "kind", "key").agg(F.sum("n").alias("n")).drop("near").persist(StorageLevel.DISK_ONLY)
-    sums = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect()}
-    n_train = texts + (sums[WORDS]["n"] if WORDS in sums else 0)
-    n_distinct = bool(texts) + (sums[WORDS]["kinds"] if WORDS in sums else 0)
-
-    strings = counts.where(f"kind = {STRINGS}").select("key", "n")
-    end = F.col("key").bitwiseAND(F.lit((1 << 8 * NEAR) - 1))
-    ends, seen = _collected(strings.groupBy(end.alias("key")).agg(F.sum("n").alias("n")).orderBy("key"))
-    chances = string_chances(ends, seen, lengths=range(1, NEAR + 1))
-    strings = strings.mapInArrow(_score_batches(ends, chances), "key bigint, n bigint, score float").persist(StorageLevel.DISK_ONLY)
-    keys, gain = _collected(strings.where(F.col("n") >= _least_count(strings, most_strings)).select("key", "score"))
-    frequent = Scores(KeyTable(keys), gain)
-
-    total = n_train + smoothing * (n_distinct + 1)
+    trained = F.coalesce(training, F.lit(False)).alias("trained")
+    texts = docs.select(F.col(text_column).alias("text"), trained)
+    n_texts = texts.where("trained").count()
+    counts = stored(_counts(texts, ROOT))
     word_counts = counts.where(f"kind = {WORDS}").select("key", "n")
-    keys, seen = _collected(word_counts.where(F.col("n") >= n_train / most_words))
-    words = Scores(KeyTable(keys), np.log10((seen + smoothing) / total))
+    n_words, n_distinct = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    n_train, n_distinct = n_texts + n_words, n_distinct + bool(n_texts)
+    total = n_train + smoothing * (n_distinct + 1)
+    frequent = word_counts.where(F.col("n") >= n_train / most_words).toArrow()
+    words = Words(KeyTable(frequent.column(0).to_numpy().view(np.uint64)), np.log10((frequent.column(1).to_numpy() + smoothing) / total))
+    levels, cuts = near_contexts(texts, counts.where(f"kind = {STRINGS}"), task_keys)
+
+    own = f"id {docs.schema[id_column].dataType.simpleString()}, trained boolean, n_words bigint, frequent double, n_frequent bigint, rare array<bigint>, settled double"
+    own = f"texts array<struct<{own}>>"
+    packed = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), trained)
+    packed = packed.mapInArrow(_pack_batches(levels, cuts, words), f"part int, block bigint, trained binary, strings binary, {own}")
+    parts = stored(packed.groupBy("part").applyInArrow(_score_part(levels), f"block bigint, {own}, scores array<float>"))
+    by_block = parts.repartition("block")
+    scores = by_block.select("block", F.posexplode("scores").alias("at", "score")).groupBy("block", "at").agg(F.sum("score").alias("score"))
+    rows = by_block.select("block", F.posexplode("texts").alias("at", "t")).join(scores, ["block", "at"])
+    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "t.*", (F.col("t.settled") + F.col("score")).alias("score")))
 
-    rows = docs.select(
-        F.col(id_column).alias("id"), trained.alias("trained"), score_texts(frequent, words)(F.col(text_column)).alias("s")
-    )
-    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "id", "trained", "s.*"))
     unseen = float(np.log10(smoothing / total)) if total else 0.0
     rare = (
         rows.select("row", F.explode("rare").alias("key"))
@@ -294,16 +435,14 @@ def score_documents(
             F.count(F.lit(1)).alias("n_found"),
         )
     )
-    others = rows.select("row", F.explode("strings").alias("key")).join(strings.select("key", F.col("score").alias("gain")), "key")
-    others = others.groupBy("row").agg(F.sum("gain").alias("others"))
-    end = float(np.log10((texts + smoothing) / total))
+    end = float(np.log10((n_texts + smoothing) / total))
     gained, found = F.coalesce("gain", F.lit(0.0)), F.coalesce("n_found", F.lit(0))
-    return rows.join(rare, "row", "left").join(others, "row", "left").select(
+    return rows.join(rare, "row", "left").select(
         F.col("id").alias(id_column),
         "trained",
         (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_frequent") + found + F.lit(int(texts > 0))).cast("bigint").alias("n_known"),
+        (F.col("n_frequent") + found + F.lit(int(n_texts > 0))).cast("bigint").alias("n_known"),
         F.lit(int(n_train)).cast("bigint").alias("train_tokens"),
         (F.col("frequent") + F.lit(end) + F.size("rare") * F.lit(unseen) + gained).alias("base_score"),
-        (F.col("score") + F.coalesce("others", F.lit(0.0))).alias("score"),
+        "score",
     )

@@ -30,19 +30,45 @@ def test_context_model_is_a_distribution_and_words_match_plain_counts(spark, doc
 def test_next_byte_probabilities_sum_to_one():
     keys, _ = ppm.context_keys([b"the cat sat on the mat the end".split(), b"a cat".split(), []])
     contexts = (b"he cat", b"zzzzat", b"qqqqqq", bytes([ppm.START]) * 6)
-    every = np.array([int.from_bytes(c + bytes([b]), "big") for c in contexts for b in range(256) if b != ppm.START], np.uint64)
+    every = np.array([int.from_bytes(c[::-1] + bytes([b]), "big") for c in contexts for b in range(256) if b != ppm.START], np.uint64)
     strings, of = np.unique(np.r_[keys, every], return_inverse=True)
     chances = ppm.string_chances(strings, np.bincount(of, np.r_[np.ones(len(keys)), np.zeros(len(every))]))
     assert np.allclose(chances[of[len(keys):]].reshape(len(contexts), -1).sum(1), 1, atol=1e-4)
 
 
-def test_scores_do_not_depend_on_what_is_sent_along(documents):
-    """Rare strings count as much as frequent ones, however few fit into the table that every task holds."""
-    few, all_sent = (
-        {(r.doc_id, r.n_tokens): r.score for r in ppm.score_documents(documents, F.col("doc_id") != 100, most_strings=most).collect()}
-        for most in (50, 1 << 21)
-    )
-    assert few.keys() == all_sent.keys() and all(math.isclose(few[i], all_sent[i], rel_tol=1e-6) for i in few)
+def plain_score(text: list[bytes], seen: dict[bytes, Counter]) -> float:
+    """The same model, byte by byte, by recursion over shorter contexts."""
+
+    def chance(context: bytes | None, byte: int) -> float:
+        if context is None:
+            return 1 / ppm.BYTES
+        shorter = context[1:] if context else None
+        if not (found := seen.get(context)):
+            return chance(shorter, byte)
+        if byte in found:
+            return (found[byte] - ppm.DISCOUNT) / found.total()
+        left = max(1 - sum(chance(shorter, b) for b in found), 1e-9)
+        return ppm.DISCOUNT * len(found) / found.total() / left * chance(shorter, byte)
+
+    data = bytes([ppm.START]) * ppm.ORDER + b" ".join(text) + b"\n"
+    return sum(math.log10(chance(data[i - ppm.ORDER : i], data[i])) for i in range(ppm.ORDER, len(data)))
+
+
+def test_scores_equal_a_plain_recursive_model(documents):
+    """Whatever is too common for one task: nothing, some contexts, or nearly all of them."""
+    split = {r.doc_id: (r.text or "").encode().lower().split() for r in documents.collect()}
+    held_out = [100, 101, 110, 6]
+    seen: dict[bytes, Counter] = {}
+    for row in documents.collect():
+        data = bytes([ppm.START]) * ppm.ORDER + b" ".join(split[row.doc_id]) + b"\n"
+        for i in range(ppm.ORDER, len(data)) if row.doc_id not in held_out else ():
+            for length in range(ppm.ORDER + 1):
+                seen.setdefault(data[i - length : i], Counter())[data[i]] += 1
+    expected = {i: plain_score(split[i], seen) for i in [1, 2, 4, 5, 102, 200, 202, *held_out]}
+    for most in (1 << 23, 300, 20):
+        rows = ppm.score_documents(documents, ~F.col("doc_id").isin(held_out), task_keys=most).collect()
+        assert len(rows) == documents.count()
+        assert all(math.isclose(r.score, expected[r.doc_id], rel_tol=1e-5) for r in rows if r.doc_id in expected)
 
 
 def test_mix_reaches_targets_and_copies_rows(documents, no_documents):
