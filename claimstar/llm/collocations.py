@@ -9,12 +9,16 @@ The candidates are sent around as a bitmap of fixed size, by hash. A phrase that
 by chance is counted like all others, so this costs a little work and changes nothing.
 For the same reason shards are mined by hashes alone, which take little memory. So they
 can be large, and their support high enough to leave out most phrases.
+
+Many candidates are frequent in one shard only. So their places in the bitmap are counted
+first, in all texts. A place counts at least as often as each phrase in it, so those with
+too low a count are cleared without losing any phrase, and few are left to count by name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import repeat
+from itertools import pairwise, repeat
 from math import ceil
 
 import numpy as np
@@ -24,12 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.llm.components import best_rows, stored
-from claimstar.llm.text import text_blocks, tidy
+from claimstar.llm.text import from_planes, planes, text_blocks, tidy
 
 SHARDS = 8  # that a corpus is mined in, as long as each fits into a task
 SHARD_BYTES = 1 << 27
 COUNTED_BYTES = 1 << 25  # of texts that a task counts at once
 BITMAP_BITS = 27
+PLACE_PARTS = 6  # bits of a place that say which task counts it
 PART_END = b"."  # in place of all characters that end a part of a sentence
 _PLAIN = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else ord(" ") if b == ord("\t") else b for b in range(256)).lower()
 
@@ -94,6 +99,16 @@ def mine(words: np.ndarray, enough: float, longest: int) -> Iterator[np.ndarray]
         open_ &= known.has(phrases)
 
 
+def candidate_places(words: np.ndarray, candidates: Bitmap, longest: int) -> Iterator[np.ndarray]:
+    """Places in the bitmap of all occurrences of candidates of each length, from the hashes of a shard's words."""
+    phrases, open_ = words, words != 0
+    for length in range(1, longest + 1):
+        if length > 1:
+            phrases, open_ = extended(phrases[:-1], words[length - 1 :]), open_[:-1] & open_[1:]
+        open_ &= candidates.has(phrases)
+        yield phrases[open_] >> np.uint32(32 - BITMAP_BITS)
+
+
 def count_kept(ids: np.ndarray, keep: Keep, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(length, first places, counts) of the kept phrases of each length, from word numbers (0: the end of a part).
 
@@ -179,6 +194,49 @@ def _candidates(least: int, longest: int, all_bytes: int):
     return _by_shard(SHARD_BYTES, HashedWords, finish)
 
 
+def _place_counts(candidates: Bitmap, longest: int):
+    """(part, places) of the candidates in a shard: sorted places and how often each occurs, packed."""
+
+    def finish(language: str, shard: HashedWords, held: int) -> Iterator[pa.RecordBatch]:
+        words, shard.blocks = np.concatenate(shard.blocks), []
+        for found in candidate_places(words, candidates, longest):
+            places, n = np.unique(found, return_counts=True)
+            cuts = np.searchsorted(places, np.arange((1 << PLACE_PARTS) + 1) << BITMAP_BITS - PLACE_PARTS)
+            for part, (start, end) in enumerate(pairwise(cuts)):
+                if start < end:
+                    data = planes(np.diff(places[start:end], prepend=np.uint32(0))) + planes(n[start:end].astype(np.uint32))
+                    packed = int(end - start).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed], pa.binary())], names=["part", "places"])
+
+    return _by_shard(SHARD_BYTES, HashedWords, finish)
+
+
+def _frequent_places(least: int):
+    """(word, bits) of the bitmap: the places of one part that occur ``least`` times in all shards together."""
+
+    def run(table: pa.Table) -> pa.Table:
+        size = 1 << BITMAP_BITS - PLACE_PARTS
+        total = np.zeros(size, np.int64)
+        for packed in table["places"]:
+            packed = packed.as_py()
+            n = int.from_bytes(packed[:8], "little")
+            data = np.frombuffer(pa.decompress(packed[8:], 8 * n, codec="zstd"), np.uint8)
+            total[np.cumsum(from_planes(data[: 4 * n], np.uint32), dtype=np.int64) % size] += from_planes(data[4 * n :], np.uint32)
+        bits = np.packbits(total >= least, bitorder="little").view(np.int64)
+        words = np.flatnonzero(bits)
+        first = table["part"][0].as_py() * (size >> 6)
+        return pa.table({"word": pa.array((words + first).astype(np.int32)), "bits": pa.array(bits[words])})
+
+    return run
+
+
+def _bitmap(rows: DataFrame) -> Bitmap:
+    found = rows.toArrow()
+    bitmap = Bitmap()
+    bitmap.words[found.column(0).to_numpy()] = found.column(1).to_numpy().view(np.uint64)
+    return bitmap
+
+
 def _counts(bitmap: Bitmap, least: int, longest: int, all_bytes: int):
     """(language, hash, words, n, phrase) of the candidates in a shard, and (language, 0, 0, n, null) with its number of words.
 
@@ -221,9 +279,9 @@ def count_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
     all_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards = texts.coalesce(max(SHARDS, ceil(all_bytes / SHARD_BYTES)))
     found = shards.mapInArrow(_candidates(least, longest, all_bytes), "word int, bits bigint")
-    found = found.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bitmap = Bitmap()
-    bitmap.words[found.column(0).to_numpy()] = found.column(1).to_numpy().view(np.uint64)
+    candidates = _bitmap(found.groupBy("word").agg(F.bit_or("bits").alias("bits")))
+    places = shards.mapInArrow(_place_counts(candidates, longest), "part int, places binary")
+    bitmap = _bitmap(places.groupBy("part").applyInArrow(_frequent_places(least), "word int, bits bigint"))
     schema = "language string, hash bigint, words int, n bigint, phrase string"
     parts = texts.coalesce(4 * max(SHARDS, ceil(all_bytes / SHARD_BYTES)))  # support plays no part here
     counts = parts.mapInArrow(_counts(bitmap, least, longest, all_bytes), schema).groupBy("language", "hash", "words")

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.llm.components import stored
-from claimstar.llm.text import text_blocks, tidy
+from claimstar.llm.text import from_planes, planes, text_blocks, tidy
 
 ORDER = 6  # bytes of context
 ROOT = 2  # bytes of the contexts that are counted in any case
@@ -235,15 +235,6 @@ def near_contexts(texts: DataFrame, strings: DataFrame, most: int) -> tuple[list
     return levels, unit[order][1:][part[1:] != part[:-1]]
 
 
-def planes(numbers: np.ndarray) -> bytes:
-    """Numbers with all their lowest bytes first, then all second ones and so on, which packs well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-
-
-def from_planes(data: np.ndarray, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 def pack_strings(strings: np.ndarray, times: np.ndarray, texts: np.ndarray) -> bytes:
     """Sorted distinct strings, how often each occurs, and the number of the text of each occurrence, in order."""
     first = np.cumsum(times) - times
