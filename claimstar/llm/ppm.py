@@ -374,6 +374,17 @@ def _score_part(levels: list[Level]):
     return run
 
 
+def least_count(counts: DataFrame, most: int) -> int:
+    """The lowest ``n`` that at most ``most`` rows reach."""
+    least, rows = 1 << 62, 0
+    for n, count in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
+        rows += count
+        if rows > most:
+            break
+        least = n
+    return least
+
+
 def score_documents(
     docs: DataFrame,
     training: Column,
@@ -382,7 +393,7 @@ def score_documents(
     text_column: str = "text",
     smoothing: float = 0.1,
     task_keys: int = TASK_KEYS,
-    most_words: int = 1 << 20,
+    most_words: int = 1 << 19,
 ) -> DataFrame:
     """(id, trained, n_tokens, n_known, train_tokens, base_score, score) per row of ``docs``.
 
@@ -402,7 +413,7 @@ def score_documents(
     n_words, n_distinct = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     n_train, n_distinct = n_texts + n_words, n_distinct + bool(n_texts)
     total = n_train + smoothing * (n_distinct + 1)
-    frequent = word_counts.where(F.col("n") >= n_train / most_words).toArrow()
+    frequent = word_counts.where(F.col("n") >= least_count(word_counts, most_words)).toArrow()
     words = Words(KeyTable(frequent.column(0).to_numpy().view(np.uint64)), np.log10((frequent.column(1).to_numpy() + smoothing) / total))
     levels, cuts = near_contexts(texts, counts.where(f"kind = {STRINGS}"), task_keys)
 

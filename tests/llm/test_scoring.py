@@ -16,7 +16,7 @@ from conftest_llm import prose, texts
 
 def test_context_model_is_a_distribution_and_words_match_plain_counts(spark, documents, no_documents):
     trained = F.col("doc_id") != 100
-    rows = ppm.score_documents(documents, trained).collect()
+    rows = ppm.score_documents(documents, trained, most_words=30).collect()
     assert len(rows) == documents.count() and all(r.score < 0 for r in rows)
     words = [(r.doc_id, (r.text or "").encode().lower().split() + ["end"]) for r in documents.collect()]
     counts = Counter(w for i, ws in words if i != 100 for w in ws)
@@ -66,7 +66,7 @@ def test_scores_equal_a_plain_recursive_model(documents):
                 seen.setdefault(data[i - length : i], Counter())[data[i]] += 1
     expected = {i: plain_score(split[i], seen) for i in [1, 2, 4, 5, 102, 200, 202, *held_out]}
     for most in (1 << 23, 300, 20):
-        rows = ppm.score_documents(documents, ~F.col("doc_id").isin(held_out), task_keys=most).collect()
+        rows = ppm.score_documents(documents, ~F.col("doc_id").isin(held_out), task_keys=most, most_words=most).collect()
         assert len(rows) == documents.count()
         assert all(math.isclose(r.score, expected[r.doc_id], rel_tol=1e-5) for r in rows if r.doc_id in expected)
 
