@@ -9,6 +9,8 @@ import pytest
 
 from claimstar.operators.lookup import point_in_time_lookup
 from claimstar.plans import analytics, quality
+from claimstar.plans.facts import stage_claim_lines
+from claimstar.sources.schemas import CLAIM_LINES, nullable
 
 from extracts import d
 from test_analytics_cases import fact, member, provider, warehouse
@@ -66,3 +68,29 @@ def test_point_in_time_lookup_is_an_equi_join_with_a_range_residual(spark):
     text = plan_text(point_in_time_lookup(claims, dim, natural_key="member_id", on_date="service_date", take=["member_key"]))
     assert "HashJoin" in text or "SortMergeJoin" in text
     assert not [op for op in NO_GO if op in text]
+
+
+def test_staged_claim_lines_are_shuffled_once(spark):
+    row = lambda claim_id, number: (1, claim_id, number, d("2025-02-01"), "99213", None, "11", None, None, None, None, None)
+    lines = spark.createDataFrame([row("C1", 1), row("C1", 2), row("C2", 1), row("C3", 1), row(None, 1)], nullable(CLAIM_LINES))
+    claims = spark.createDataFrame(
+        [("C1", d("2025-03-01")), ("C2", d("2025-03-01")), ("C3", d("2025-01-01"))], "claim_id string, processed_date date"
+    )
+    staged = lambda: stage_claim_lines(
+        lines,
+        claims,
+        spark.createDataFrame([("C1", 1)], "claim_id string, claim_line_number short"),
+        spark.createDataFrame([("C1", 7), ("C3", 8)], "claim_id string, claim_key long"),
+        spark.createDataFrame([("99213", 5)], "procedure_code string, procedure_key int"),
+        spark.createDataFrame([("A01.1", 6)], "diagnosis_code string, diagnosis_key int"),
+        d("2025-02-01"),
+    )
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        text = plan_text(staged(), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert text.count("Exchange rangepartitioning") == 1 and "hashpartitioning" not in text
+    got = {(r.claim_id, r.claim_line_number, r.claim_key, r.procedure_key, r.diagnosis_key, r.error_type) for r in staged().collect()}
+    assert got == {("C1", 2, 7, 5, -1, None), ("C2", 1, None, 5, -1, "MISSING_CLAIM")}
