@@ -247,3 +247,10 @@ def test_crash_between_writing_files_and_committing_leaves_nothing_visible(spark
     assert resumed["fact_claim"] == (2, 3) and resumed["fact_claim_line"] == (3, 1)
     ids = [r.claim_id for r in after_crash.table("fact_claim").collect()]
     assert sorted(ids) == ["C2", "C5"]
+
+
+def test_stored_tables_are_packed_with_zstd(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    loads.init_warehouse(spark, wh)
+    files = wh.table("dim_plan").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
