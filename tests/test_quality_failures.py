@@ -88,3 +88,6 @@ def test_only_rejected_claims_that_now_resolve_are_loadable(spark):
     )
     found = loadable_rejects(dlq, claims.where("claim_id = 'loaded'"), claims, version("member", 3), version("provider", 4))
     assert [tuple(r) for r in found.collect()] == [("late", 20240501, 3, 4)]
+    # The lookups may read the waiting claims several times, so they come from a stored copy, not from joins.
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "LeftSemi" not in plan and "LeftAnti" not in plan
