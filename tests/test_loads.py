@@ -213,6 +213,13 @@ def test_replay_keeps_versions_and_reports_each_load(spark, scratch):
     assert wh.table("dim_member").where(F.col("is_current")).count() == 2
 
 
+def test_replayed_loads_get_the_lines_without_a_join(spark, scratch):
+    src, _ = build(spark, scratch, BASE)
+    seen = loads.extract_for_load(src, d("2025-02-28"))
+    assert "Join" not in seen.claim_lines._jdf.queryExecution().analyzed().toString()
+    assert seen.claims.count() < src.claims.count()
+
+
 def test_reset_empties_the_warehouse_without_deleting_files(spark, scratch):
     src, wh = build(spark, scratch, BASE)
     loads.load_warehouse(spark, src, wh, d("2025-03-31"))
