@@ -13,6 +13,7 @@ can be large, and their support high enough to leave out most phrases.
 Many candidates are frequent in one shard only. So their places in the bitmap are counted
 first, in all texts. A place counts at least as often as each phrase in it, so those with
 too low a count are cleared without losing any phrase, and few are left to count by name.
+A shard sends the counts of all its phrases in a few rows, dealt by hash, not in one row for each.
 """
 
 from __future__ import annotations
@@ -237,14 +238,16 @@ def _bitmap(rows: DataFrame) -> Bitmap:
     return bitmap
 
 
-def _counts(bitmap: Bitmap, least: int, longest: int, all_bytes: int):
-    """(language, hash, words, n, phrase) of the candidates in a shard, and (language, 0, 0, n, null) with its number of words.
+def _counts(bitmap: Bitmap, least: int, longest: int, all_bytes: int, parts: int):
+    """(language, part, total, hashes, counts, phrases) of the candidates in a shard, dealt by hash to ``parts`` rows.
 
-    The phrase itself is only given where it reaches the shard's part of ``least``, which a frequent one does somewhere.
+    ``total`` is the shard's number of words, given in part 0. The phrase itself is only given where it reaches the
+    shard's part of ``least``, which a frequent one does somewhere.
     """
+    names = ["language", "part", "total", "hashes", "counts", "phrases"]
 
     def finish(language: str, shard: NumberedWords, held: int) -> Iterator[pa.RecordBatch]:
-        ids, hashes = np.concatenate(shard.blocks), shard.hashes()
+        ids, words = np.concatenate(shard.blocks), shard.hashes()
 
         def hashed(length: int, first: np.ndarray, words: np.ndarray) -> np.ndarray:
             phrases = words[ids[first]]
@@ -252,27 +255,53 @@ def _counts(bitmap: Bitmap, least: int, longest: int, all_bytes: int):
                 phrases = extended(phrases, words[ids[first + i]])
             return phrases
 
-        short = hashes.astype(np.uint32)
-        names = ["language", "hash", "words", "n", "phrase"]
-
-        def rows(length: int, keys: np.ndarray, n: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
-            columns = [pa.array([language] * len(n), pa.string()), pa.array(keys.view(np.int64)), pa.array(np.full(len(n), length, np.int32)), pa.array(n), phrases]
-            return pa.RecordBatch.from_arrays(columns, names=names)
-
-        texts = pa.array(list(shard.numbers), pa.binary()).cast(pa.string())
-        yield rows(0, np.zeros(1, np.int64), np.array([np.count_nonzero(ids)]), pa.nulls(1, pa.string()))
+        short, texts = words.astype(np.uint32), pa.array(list(shard.numbers), pa.binary()).cast(pa.string())
+        hashes, counts, phrases = [], [], []
         for length, first, n in count_kept(ids, lambda k, at, _: bitmap.has(hashed(k, at, short)), longest):
             named = n * all_bytes >= least * held
-            for chosen in (first[named], n[named], True), (first[~named], n[~named], False):
-                for at in range(0, len(chosen[0]), 1 << 16):
-                    part, times = (c[at : at + (1 << 16)] for c in chosen[:2])
-                    parts = [texts.take(pa.array(ids[part + i])) for i in range(length)] if chosen[2] else []
-                    phrases = pa.compute.binary_join_element_wise(*parts, " ") if parts else pa.nulls(len(part), pa.string())
-                    yield rows(length, hashed(length, part, hashes), times, phrases)
+            hashes += [hashed(length, first[named], words), hashed(length, first[~named], words)]
+            counts += [n[named], n[~named]]
+            joined = [texts.take(pa.array(ids[first[named] + i])) for i in range(length)]
+            phrases += [pa.compute.binary_join_element_wise(*joined, " "), pa.nulls(len(n) - len(joined[0]), pa.string())]
+        hashes, counts, phrases = np.concatenate(hashes), np.concatenate(counts), pa.concat_arrays(phrases)
+        part_of = (hashes % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part_of, kind="stable")
+        for part, (start, end) in enumerate(pairwise(np.searchsorted(part_of[order], np.arange(parts + 1)))):
+            if start < end or part == 0:
+                mine = order[start:end]
+                total = 0 if part else np.count_nonzero(ids)
+                values = pa.array(hashes[mine].view(np.int64)), pa.array(counts[mine]), phrases.take(pa.array(mine))
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(mine)], pa.int32()), v) for v in values]
+                row = [pa.array([language], pa.string()), pa.array([part], pa.int32()), pa.array([total], pa.int64()), *lists]
+                yield pa.RecordBatch.from_arrays(row, names=names)
 
     return _by_shard(COUNTED_BYTES, NumberedWords, finish)
 
 
+def _frequent_phrases(least: int):
+    """(language, phrase, words, n) of the phrases of one part that occur ``least`` times in all shards together, and
+    from part 0 the language's number of words under a null phrase."""
+
+    def run(table: pa.Table) -> pa.Table:
+        hashes, counts, phrases = (pa.compute.list_flatten(table[c]) for c in ("hashes", "counts", "phrases"))
+        hashes, of = np.unique(hashes.to_numpy(), return_inverse=True)
+        n = np.bincount(of, counts.to_numpy(), len(hashes)).astype(np.int64)
+        named = np.flatnonzero(phrases.is_valid().to_numpy())
+        place = np.zeros(len(hashes), np.int64)
+        place[of[named]] = named
+        frequent = n >= least
+        found = phrases.take(pa.array(place[frequent])).combine_chunks()
+        words = pa.compute.add(pa.compute.count_substring(found, " "), 1).cast(pa.int32())
+        language = table["language"][0].as_py()
+        rows = pa.table({"language": pa.array([language] * len(found), pa.string()), "phrase": found, "words": words, "n": n[frequent]})
+        if table["part"][0].as_py():
+            return rows
+        total = pa.table([[language], [None], [0], [pa.compute.sum(table["total"]).as_py()]], schema=rows.schema)
+        return pa.concat_tables([rows, total])
+
+    return run
+
+
 def count_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
     """(language, phrase, words, n) of all phrases of up to ``longest`` words that occur ``least`` times in ``texts``
     (language, text), and of all words of a language under a null phrase."""
@@ -282,11 +311,10 @@ def count_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
     candidates = _bitmap(found.groupBy("word").agg(F.bit_or("bits").alias("bits")))
     places = shards.mapInArrow(_place_counts(candidates, longest), "part int, places binary")
     bitmap = _bitmap(places.groupBy("part").applyInArrow(_frequent_places(least), "word int, bits bigint"))
-    schema = "language string, hash bigint, words int, n bigint, phrase string"
-    parts = texts.coalesce(4 * max(SHARDS, ceil(all_bytes / SHARD_BYTES)))  # support plays no part here
-    counts = parts.mapInArrow(_counts(bitmap, least, longest, all_bytes), schema).groupBy("language", "hash", "words")
-    counts = counts.agg(F.sum("n").alias("n"), F.max("phrase").alias("phrase"))
-    return counts.where(f"words = 0 OR n >= {int(least)}").select("language", "phrase", "words", "n")
+    tasks = 4 * max(SHARDS, ceil(all_bytes / SHARD_BYTES))  # support plays no part here
+    schema = "language string, part int, total bigint, hashes array<bigint>, counts array<bigint>, phrases array<string>"
+    counts = texts.coalesce(tasks).mapInArrow(_counts(bitmap, least, longest, all_bytes, tasks), schema)
+    return counts.groupBy("language", "part").applyInArrow(_frequent_phrases(least), "language string, phrase string, words int, n bigint")
 
 
 def _words(phrase: Column, start: Column | int, length: Column | int) -> Column:

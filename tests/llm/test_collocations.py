@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from claimstar.llm import collocations
@@ -52,3 +53,15 @@ def test_phrases_equal_a_full_count(spark, monkeypatch, shard_bytes):
 
 def test_no_texts(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_a_shard_sends_few_rows_however_many_phrases_it_holds():
+    every = collocations.Bitmap()
+    every.words[:] = ~every.words
+    texts = pa.array([" ".join(f"w{i % 1000}" for i in range(start, start + 3000)) for start in range(4)])
+    batch = pa.record_batch([pa.array(["en"] * 4), texts], names=["language", "text"])
+    sent = pa.Table.from_batches(collocations._counts(every, 4, 5, sum(map(len, texts.to_pylist())), 8)(iter([batch])))
+    assert sent.num_rows <= 8
+    found = collocations._frequent_phrases(12)
+    n = {r["phrase"]: r["n"] for part in set(sent["part"].to_pylist()) for r in found(sent.filter(pa.compute.equal(sent["part"], part))).to_pylist()}
+    assert len(n) > 4900 and n[None] == 12000 and n["w5"] == n["w5 w6 w7 w8 w9"] == 12
