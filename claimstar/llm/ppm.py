@@ -9,9 +9,10 @@ successors against its count.
 A byte's score depends only on itself and the ``ORDER`` bytes before it. Contexts that
 are too common for one task are counted first, byte by byte, and sent to all tasks with
 their probabilities. The strings of every other context meet in one task, which then
-knows all that their longer contexts need. Each string travels there once, packed with the
-texts it occurs in, and one partial sum for each text comes back. No string is left out,
-whatever the size of the corpus.
+knows all that their longer contexts need. Texts are taken in blocks of fixed size: each
+distinct string of a block travels there once, with its count, and its probability comes
+back to the block, where the texts add them up. So the volume grows with the texts alone,
+however many tasks share the contexts. No string is left out, whatever the size of the corpus.
 
 Beside it stands a unigram model over words with additive smoothing. Frequent words
 are sent along with the tasks; the counts of all others are joined.
@@ -40,7 +41,8 @@ DISCOUNT = 0.5  # taken off every count and given to the escape (method D)
 START = 0x0B  # white space, as the line feed that ends a text, so neither occurs inside a normalised one
 BYTES = 255  # all values but START, which is never predicted
 WORDS, STRINGS = 0, 1  # kinds of keys in the count table
-HELD_KEYS = 1 << 22  # keys that a task counts or packs at once
+HELD_KEYS = 1 << 22  # keys that a task counts at once
+BLOCK_BYTES = 1 << 23  # of texts that share their distinct strings; the more, the fewer strings are sent for a text
 TASK_KEYS = 1 << 23  # occurrences of strings that a task scores at once, on average; it takes up to twice as many
 
 
@@ -53,19 +55,33 @@ def word_keys(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def context_keys(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts, words joined by a space and closed by an end mark: its ORDER-byte
-    context, nearest byte first, and itself as one integer. Also the number of bytes of each text.
+def text_bytes(texts: list[list[bytes]]) -> bytes:
+    """Texts in one piece: words joined by a space and closed by an end mark, with white space as context before each text."""
+    lead = bytes([START]) * ORDER
+    return b"".join(chain.from_iterable((lead, b" ".join(words), b"\n") for words in texts))
+
+
+def string_keys(data: bytes) -> np.ndarray:
+    """For every byte of :func:`text_bytes`: its ORDER-byte context, nearest byte first, and itself as one integer.
 
     In this order strings with the same near context are neighbours.
     """
-    lead = bytes([START]) * ORDER
-    joined = [b" ".join(words) for words in texts]
-    data = np.frombuffer(lead + b"".join(chain.from_iterable((t, b"\n", lead) for t in joined)), np.uint8)
+    data = np.frombuffer(data, np.uint8)
     packed = data[ORDER:].astype(np.uint64)
     for i in range(ORDER):
         packed |= data[i : i + len(packed)].astype(np.uint64) << np.uint64(8 * (i + 1))
-    return packed[data[ORDER:] != START], np.array([len(t) + 1 for t in joined], np.int64)
+    return packed[data[ORDER:] != START]
+
+
+def text_ends(keys: np.ndarray) -> np.ndarray:
+    """Where each text ends among its :func:`string_keys`."""
+    return np.flatnonzero(keys & np.uint64(255) == ord("\n")) + 1
+
+
+def context_keys(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`string_keys` of texts and the number of bytes of each."""
+    keys = string_keys(text_bytes(texts))
+    return keys, np.diff(text_ends(keys), prepend=0)
 
 
 def contexts_of(keys: np.ndarray, length: int) -> np.ndarray:
@@ -235,25 +251,31 @@ def near_contexts(texts: DataFrame, strings: DataFrame, most: int) -> tuple[list
     return levels, unit[order][1:][part[1:] != part[:-1]]
 
 
-def pack_strings(strings: np.ndarray, times: np.ndarray, texts: np.ndarray) -> bytes:
-    """Sorted distinct strings, how often each occurs, and the number of the text of each occurrence, in order."""
-    first = np.cumsum(times) - times
-    steps = np.diff(texts, prepend=texts[:1])
-    steps[first] = texts[first]
-    sizes = np.array([len(strings), len(texts)], np.int64).tobytes()
-    data = planes(np.diff(strings, prepend=np.uint64(0))) + planes(times.astype(np.uint32)) + planes(steps.astype(np.uint32))
-    return sizes + pa.compress(data, codec="zstd", asbytes=True)
+def pack(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
 
 
-def unpack_strings(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n, m = np.frombuffer(packed[:16], np.int64).tolist()
-    data = np.frombuffer(pa.decompress(packed[16:], 12 * n + 4 * m, codec="zstd"), np.uint8)
-    strings, times, steps = from_planes(data[: 8 * n], np.uint64), from_planes(data[8 * n : 12 * n], np.uint32), from_planes(data[12 * n :], np.uint32)
-    # The steps of each string start anew from its first text.
-    texts = np.cumsum(steps, dtype=np.int64)
-    first = np.cumsum(times, dtype=np.int64) - times
-    texts -= np.repeat(texts[first] - steps[first], times)
-    return np.cumsum(strings, dtype=np.uint64), times, texts.astype(np.int32)
+def pack_strings(strings: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted distinct strings and their counts in training texts."""
+    return pack(planes(np.diff(strings, prepend=np.uint64(0))) + planes(counts.astype(np.uint32)))
+
+
+def unpack_strings(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(unpack(packed), np.uint8)
+    n = len(data) // 12
+    return np.cumsum(from_planes(data[: 8 * n], np.uint64), dtype=np.uint64), from_planes(data[8 * n :], np.uint32)
+
+
+def settled(levels: list[Level], strings: np.ndarray) -> np.ndarray:
+    """Which strings have only contexts that are too common for one task, so that every task knows their probability."""
+    found = np.full(len(strings), levels[-1].length == ORDER and len(levels[-1].common) > 0)
+    for level in levels if found.any() else ():
+        found[found] = level.is_common(strings[found])
+    return found
 
 
 @dataclass
@@ -280,63 +302,54 @@ class Words:
 
 
 def _pack_batches(levels: list[Level], cuts: np.ndarray, words: Words):
-    """(part, block, trained, strings, texts) from (id, text, trained): each part's strings of a block of texts, packed.
+    """(block, part, strings, data, texts) from (id, text, trained): each part's distinct strings of a block of texts, packed.
 
-    One row of each block also holds the texts' own columns.
+    One row of each block also holds the texts: their bytes, packed, and their own columns.
     """
 
-    def packed(block: int, keys: np.ndarray, sizes: np.ndarray, columns: list[pa.Array]) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(keys)
-        keys = keys[order]
-        new = np.r_[True, keys[1:] != keys[:-1]]
-        # Sorted by string and then by text.
-        found = np.cumsum(new, dtype=np.int64) - 1 << 32 | np.repeat(np.arange(len(sizes)), sizes)[order]
-        found.sort()
-        texts, strings = found & 0xFFFFFFFF, keys[new]
-        times = np.diff(np.flatnonzero(new), append=len(keys))
-        del keys, order, found, new
-
-        score = np.zeros(len(sizes))
-        if levels[-1].length == ORDER and len(levels[-1].common):  # nothing more to learn about these
-            settled = np.ones(len(strings), bool)
-            for level in levels:
-                settled[settled] = level.is_common(strings[settled])
-            of = np.repeat(settled, times)
-            score = np.bincount(texts[of], np.repeat(np.log10(levels[-1].chance(strings[settled])), times[settled]), len(sizes))
-            texts, strings, times = texts[~of], strings[~settled], times[~settled]
-
-        own = pa.StructArray.from_arrays([*columns, pa.array(score.astype(np.float64))], names=["id", "trained", "n_words", "frequent", "n_frequent", "rare", "settled"])
-        trained = columns[1].cast(pa.uint8()).to_numpy().tobytes()
+    def packed(block: int, data: bytes, columns: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+        keys = string_keys(data)
+        # Strings take 7 of 8 bytes, so there is room to sort them together with whether their text is learned from.
+        keys <<= np.uint64(1)
+        keys |= np.repeat(columns[1].cast(pa.uint8()).to_numpy().astype(np.uint64), np.diff(text_ends(keys >> np.uint64(1)), prepend=0))
+        keys.sort()
+        strings = keys >> np.uint64(1)
+        first = np.flatnonzero(np.r_[True, strings[1:] != strings[:-1]])
+        strings, counts = strings[first], np.add.reduceat(keys & np.uint64(1), first)
+        del keys, first
+        open_ = ~settled(levels, strings)
+        strings, counts = strings[open_], counts[open_]
+
+        own = pa.StructArray.from_arrays(columns, names=["id", "trained", "n_words", "frequent", "n_frequent", "rare"])
         at = np.r_[0, np.searchsorted(strings, cuts), len(strings)]
-        places = np.r_[0, np.cumsum(times)][at]
         for part in range(len(at) - 1):
             mine, holds_texts = slice(at[part], at[part + 1]), part == block % (len(at) - 1)
             if at[part] < at[part + 1] or holds_texts:
-                data = pack_strings(strings[mine], times[mine], texts[places[part] : places[part + 1]])
-                row = [pa.array([part], pa.int32()), pa.array([block]), pa.array([trained], pa.binary()), pa.array([data], pa.binary())]
+                row = [pa.array([block]), pa.array([part], pa.int32()), pa.array([pack_strings(strings[mine], counts[mine])], pa.binary())]
+                row.append(pa.array([pack(data) if holds_texts else None], pa.binary()))
                 row.append(pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own) if holds_texts else pa.nulls(1, pa.list_(own.type)))
-                yield pa.RecordBatch.from_arrays(row, names=["part", "block", "trained", "strings", "texts"])
+                yield pa.RecordBatch.from_arrays(row, names=["block", "part", "strings", "data", "texts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         held: list[tuple] = []
-        n_keys = 0
+        size = 0
 
         def finish() -> Iterator[pa.RecordBatch]:
-            keys, sizes, *columns = zip(*held)
+            data, *columns = zip(*held)
             held.clear()
-            yield from packed(block, np.concatenate(keys), np.concatenate(sizes), [pa.concat_arrays(c) for c in columns])
+            yield from packed(block, b"".join(data), [pa.concat_arrays(c) for c in columns])
 
         for batch in batches:
             at = 0
             for texts in text_blocks(batch.column(1)):
                 split = [normalised(t) for t in texts]
-                keys, sizes = context_keys(split)
-                held.append((keys, sizes, batch.column(0).slice(at, len(texts)), batch.column(2).slice(at, len(texts)), *words.score(split)))
-                at, n_keys = at + len(texts), n_keys + len(keys)
-                if n_keys >= HELD_KEYS:
+                data = text_bytes(split)
+                held.append((data, batch.column(0).slice(at, len(texts)), batch.column(2).slice(at, len(texts)), *words.score(split)))
+                at, size = at + len(texts), size + len(data)
+                if size >= BLOCK_BYTES:
                     yield from finish()
-                    block, n_keys = block + 1, 0
+                    block, size = block + 1, 0
         if held:
             yield from finish()
 
@@ -344,17 +357,12 @@ def _pack_batches(levels: list[Level], cuts: np.ndarray, words: Words):
 
 
 def _score_part(levels: list[Level]):
-    """(block, texts, scores) of the packed strings of one part: what they add to each text of their blocks."""
+    """(block, part, chances, data, texts): log10 probabilities of the packed strings of one part, for each of their blocks."""
 
     def run(table: pa.Table) -> pa.Table:
-        learned = [np.frombuffer(t, np.uint8) for t in table["trained"].to_pylist()]
         blocks = [unpack_strings(s) for s in table["strings"].to_pylist()]
-        counts = [
-            np.diff(np.r_[0, np.cumsum(trained[texts], dtype=np.int64)][np.r_[0, np.cumsum(times, dtype=np.int64)]])
-            for trained, (_, times, texts) in zip(learned, blocks)
-        ]
         strings, of = np.unique(np.concatenate([b[0] for b in blocks]), return_inverse=True)
-        counts = np.bincount(of, np.concatenate(counts), len(strings))
+        counts = np.bincount(of, np.concatenate([b[1] for b in blocks]), len(strings))
         gain, left = np.zeros(len(strings), np.float32), np.ones(len(strings), bool)
         for level in levels:
             near = left.copy()
@@ -362,14 +370,31 @@ def _score_part(levels: list[Level]):
             chances = string_chances(strings[near], counts[near], level.chance(strings[near]), range(level.length + 1, ORDER + 1))
             gain[near] = np.log10(chances)
             left &= ~near
-        scores, start = [], 0
-        for trained, (found, times, texts) in zip(learned, blocks):
-            gains = np.repeat(gain[of[start : start + len(found)]], times)
-            scores.append(np.bincount(texts, gains, len(trained)).astype(np.float32))
-            start += len(found)
-        ends = pa.array(np.r_[0, np.cumsum([len(s) for s in scores])].astype(np.int32))
-        columns = [table["block"], table["texts"], pa.ListArray.from_arrays(ends, pa.array(np.concatenate(scores)))]
-        return pa.Table.from_arrays(columns, names=["block", "texts", "scores"])
+        found = np.split(gain[of], np.cumsum([len(b[0]) for b in blocks])[:-1])
+        packed = pa.chunked_array([pa.array([pack(planes(f)) for f in found], pa.binary())])
+        return pa.Table.from_arrays([table["block"], table["part"], packed, table["data"], table["texts"]], names=["block", "part", "chances", "data", "texts"])
+
+    return run
+
+
+def _score_block(levels: list[Level]):
+    """The texts of one block with their own columns and their score, from what all parts say of its strings."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part")
+        texts = table.filter(table["data"].is_valid())
+        keys = string_keys(unpack(texts["data"][0].as_py()))
+        strings = np.sort(keys)
+        strings = strings[np.r_[True, strings[1:] != strings[:-1]]]
+        known, gain = settled(levels, strings), np.empty(len(strings), np.float32)
+        gain[known] = np.log10(levels[-1].chance(strings[known]))
+        gain[~known] = np.concatenate([from_planes(np.frombuffer(unpack(c), np.uint8), np.float32) for c in table["chances"].to_pylist()])
+        found, gains = KeyTable(strings), np.empty(len(keys), np.float32)
+        for at in range(0, len(keys), 1 << 20):  # in steps, as this takes several times the memory of the keys
+            gains[at : at + (1 << 20)] = gain[found.find(keys[at : at + (1 << 20)])]
+        scores = np.add.reduceat(gains, np.r_[0, text_ends(keys)[:-1]], dtype=np.float64)
+        own = pa.Table.from_struct_array(pa.compute.list_flatten(texts["texts"]))
+        return own.append_column("score", pa.array(scores))
 
     return run
 
@@ -417,15 +442,13 @@ def score_documents(
     words = Words(KeyTable(frequent.column(0).to_numpy().view(np.uint64)), np.log10((frequent.column(1).to_numpy() + smoothing) / total))
     levels, cuts = near_contexts(texts, counts.where(f"kind = {STRINGS}"), task_keys)
 
-    own = f"id {docs.schema[id_column].dataType.simpleString()}, trained boolean, n_words bigint, frequent double, n_frequent bigint, rare array<bigint>, settled double"
-    own = f"texts array<struct<{own}>>"
+    own = {"id": docs.schema[id_column].dataType.simpleString(), "trained": "boolean", "n_words": "bigint", "frequent": "double", "n_frequent": "bigint", "rare": "array<bigint>"}
+    held = f"data binary, texts array<struct<{', '.join(f'{name}: {kind}' for name, kind in own.items())}>>"
     packed = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), trained)
-    packed = packed.mapInArrow(_pack_batches(levels, cuts, words), f"part int, block bigint, trained binary, strings binary, {own}")
-    parts = stored(packed.groupBy("part").applyInArrow(_score_part(levels), f"block bigint, {own}, scores array<float>"))
-    by_block = parts.repartition("block")
-    scores = by_block.select("block", F.posexplode("scores").alias("at", "score")).groupBy("block", "at").agg(F.sum("score").alias("score"))
-    rows = by_block.select("block", F.posexplode("texts").alias("at", "t")).join(scores, ["block", "at"])
-    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "t.*", (F.col("t.settled") + F.col("score")).alias("score")))
+    packed = packed.mapInArrow(_pack_batches(levels, cuts, words), f"block bigint, part int, strings binary, {held}")
+    parts = packed.groupBy("part").applyInArrow(_score_part(levels), f"block bigint, part int, chances binary, {held}")
+    rows = parts.groupBy("block").applyInArrow(_score_block(levels), ", ".join(f"{name} {kind}" for name, kind in (own | {"score": "double"}).items()))
+    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "*"))
 
     unseen = float(np.log10(smoothing / total)) if total else 0.0
     rare = (

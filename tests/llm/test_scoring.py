@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,23 @@ def test_scores_equal_a_plain_recursive_model(documents):
         assert all(math.isclose(r.score, expected[r.doc_id], rel_tol=1e-5) for r in rows if r.doc_id in expected)
 
 
+def test_more_parts_send_no_more_back_for_a_text():
+    """What a block gets back is one probability for each of its distinct strings, however many tasks share them."""
+    split = [prose(i, 40).encode().split() for i in range(300)]
+    keys, _ = ppm.context_keys(split)
+    strings, counts = np.unique(keys, return_counts=True)
+    ends, n = np.unique(ppm.ends_of(keys, ppm.ROOT), return_counts=True)
+    level = ppm.Level(ppm.ROOT, ends, ppm.string_chances(ends, n, lengths=range(ppm.ROOT + 1)), np.zeros(0, np.uint64))
+    for parts in (1, 50):
+        sent = [ppm.pack_strings(s, n) for s, n in zip(np.array_split(strings, parts), np.array_split(counts, parts))]
+        back = 0
+        for part, packed in enumerate(sent):
+            row = {"block": [0], "part": [part], "strings": [packed], "data": [None], "texts": [None]}
+            chances = ppm._score_part([level])(pa.table(row))["chances"]
+            back += sum(len(ppm.unpack(c)) for c in chances.to_pylist())
+        assert back == 4 * len(strings)
+
+
 def test_mix_reaches_targets_and_copies_rows(documents, no_documents):
     plan = mixing.mix_plan(documents).collect()
     assert len(plan) == documents.count() and all(0 <= r.copies <= 2 for r in plan)
